@@ -44,7 +44,10 @@ def coded_panel(obs: DataFrame) -> DataFrame:
 def normalize_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised label of every distinct (FREQ, TIME_PERIOD)."""
     pairs = _obs(spark, tables_dir).select("FREQ", "TIME_PERIOD").distinct()
-    return pairs.withColumn("time_period", normalize_period("FREQ", "TIME_PERIOD"))
+    # a select, not withColumn: names resolve case-insensitively, and the
+    # label must sit beside TIME_PERIOD rather than replace it
+    return pairs.select("FREQ", "TIME_PERIOD",
+                        normalize_period("FREQ", "TIME_PERIOD").alias("time_period"))
 
 
 def period_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,3 +262,299 @@ def observation_snapshot(spark: SparkSession, tables_dir: str, path: str | None
                                 start, end)
 
     return snapshot_or_load(spark, path, build, refresh)
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names).  Each statement restates what its job returns, as an independent check.
+
+#: Normalised label of a raw period, as a SQL expression over FREQ and TIME_PERIOD.
+PERIOD_LABEL_EXPR = """CASE WHEN FREQ IS NULL OR TIME_PERIOD IS NULL THEN NULL
+  ELSE substr(TIME_PERIOD, 1, 4) ||
+    CASE WHEN FREQ = 'M' AND length(TIME_PERIOD) = 6 THEN 'M0' || substr(TIME_PERIOD, 6, 1)
+         WHEN FREQ = 'M' AND length(TIME_PERIOD) = 7 THEN 'M' || substr(TIME_PERIOD, 6, 2)
+         WHEN FREQ = 'Q' THEN substr(TIME_PERIOD, 6, 2)
+         ELSE '' END END"""
+
+#: Number of a raw value text, as a SQL expression over a column ``{raw}``.
+CLEAN_VALUE_EXPR = r"""CASE WHEN {raw} IS NULL OR {raw} IN ('0', '...') THEN NULL
+  WHEN NOT isfinite(TRY_CAST(regexp_extract({raw},
+      '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE)) THEN NULL
+  ELSE TRY_CAST(regexp_extract({raw},
+      '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE) END"""
+
+NORMALIZED_PERIODS_SQL = f"""
+SELECT FREQ, TIME_PERIOD, {PERIOD_LABEL_EXPR} AS time_period
+FROM (SELECT DISTINCT FREQ, TIME_PERIOD FROM observations)
+"""
+
+PERIOD_CALENDAR_SQL = f"""
+WITH labels AS (SELECT DISTINCT {PERIOD_LABEL_EXPR} AS time_period FROM observations),
+parts AS (
+  SELECT time_period,
+         CASE WHEN time_period LIKE '%M%' THEN 'M' WHEN time_period LIKE '%Q%' THEN 'Q'
+              ELSE 'A' END AS frequency,
+         CASE WHEN regexp_full_match(substr(time_period, 1, 4), '[0-9]{{4}}')
+              THEN CAST(substr(time_period, 1, 4) AS INTEGER) END AS year
+  FROM labels)
+SELECT time_period, frequency, year,
+  CASE WHEN year IS NULL THEN NULL
+       WHEN frequency = 'A' THEN make_date(year, 1, 1)
+       WHEN frequency = 'Q' AND regexp_full_match(time_period, '[0-9]{{4}}Q[1-4]')
+         THEN make_date(year, CAST(substr(time_period, 6, 1) AS INTEGER) * 3 - 2, 1)
+       WHEN frequency = 'M' AND regexp_full_match(time_period, '[0-9]{{4}}M(0[1-9]|1[0-2])')
+         THEN make_date(year, CAST(substr(time_period, 6, 2) AS INTEGER), 1)
+  END AS period_start
+FROM parts
+"""
+
+CLEAN_VALUES_SQL = f"""
+SELECT raw, {CLEAN_VALUE_EXPR.format(raw="raw")} AS value
+FROM (SELECT DISTINCT OBS_VALUE AS raw FROM observations)
+"""
+
+UNIT_LABELS_SQL = """
+WITH units AS (SELECT DISTINCT dataset_id, UNIT_MEASURE FROM observations),
+names AS (
+  SELECT ds_code, attr_code, max(metadata_value) AS name FROM indicator_meta
+  WHERE metadata_type = 'UNIT_MEASURE' AND metadata_attribute = 'UNIT_MEASURE_NAME'
+  GROUP BY ds_code, attr_code)
+SELECT u.dataset_id, u.UNIT_MEASURE AS unit_measure,
+       CASE WHEN u.UNIT_MEASURE = 'IX' THEN 'Index (2016 = 100)' ELSE n.name END AS unit
+FROM units u LEFT JOIN names n
+  ON u.dataset_id IS NOT DISTINCT FROM n.ds_code AND u.UNIT_MEASURE IS NOT DISTINCT FROM n.attr_code
+"""
+
+WITHOUT_EXCLUDED_CODES_SQL = """
+SELECT * FROM observations
+WHERE UNIT_MEASURE NOT IN ('PC_CP_A_PT', 'PC_PP_PT') AND COMMODITY <> 'LMICS'
+"""
+
+FREQUENCY_PRESENCE_SQL = """
+SELECT dataset_id, COMMODITY, UNIT_MEASURE,
+       max(CASE WHEN FREQ = 'M' THEN 1 END) AS M, max(CASE WHEN FREQ = 'Q' THEN 1 END) AS Q,
+       max(CASE WHEN FREQ = 'A' THEN 1 END) AS A
+FROM observations GROUP BY dataset_id, COMMODITY, UNIT_MEASURE
+"""
+
+UNIT_PRESENCE_SQL = """
+SELECT dataset_id, COMMODITY,
+       max(CASE WHEN UNIT_MEASURE = 'USD' THEN 1 END) AS USD,
+       max(CASE WHEN UNIT_MEASURE = 'IX' THEN 1 END) AS IX
+FROM observations GROUP BY dataset_id, COMMODITY
+"""
+
+_ALL_FREQUENCIES = """SELECT dataset_id, COMMODITY, UNIT_MEASURE FROM observations
+  GROUP BY dataset_id, COMMODITY, UNIT_MEASURE
+  HAVING count(CASE WHEN FREQ = 'M' THEN 1 END) > 0 AND count(CASE WHEN FREQ = 'Q' THEN 1 END) > 0
+     AND count(CASE WHEN FREQ = 'A' THEN 1 END) > 0"""
+_BOTH_UNITS = """SELECT dataset_id, COMMODITY FROM observations GROUP BY dataset_id, COMMODITY
+  HAVING count(CASE WHEN UNIT_MEASURE = 'USD' THEN 1 END) > 0
+     AND count(CASE WHEN UNIT_MEASURE = 'IX' THEN 1 END) > 0"""
+
+MONTHLY_PREFERRED_SQL = f"""
+WITH full_series AS ({_ALL_FREQUENCIES})
+SELECT o.* FROM observations o
+WHERE coalesce(o.FREQ NOT IN ('Q', 'A'), true)
+   OR NOT EXISTS (SELECT 1 FROM full_series f
+                  WHERE f.dataset_id IS NOT DISTINCT FROM o.dataset_id
+                    AND f.COMMODITY IS NOT DISTINCT FROM o.COMMODITY
+                    AND f.UNIT_MEASURE IS NOT DISTINCT FROM o.UNIT_MEASURE)
+"""
+
+PRICE_UNIT_PREFERRED_SQL = f"""
+WITH both_units AS ({_BOTH_UNITS})
+SELECT o.* FROM observations o
+WHERE coalesce(o.UNIT_MEASURE <> 'IX', true)
+   OR NOT EXISTS (SELECT 1 FROM both_units b
+                  WHERE b.dataset_id IS NOT DISTINCT FROM o.dataset_id
+                    AND b.COMMODITY IS NOT DISTINCT FROM o.COMMODITY)
+"""
+
+SELECTED_SERIES_SQL = f"""
+WITH full_series AS ({_ALL_FREQUENCIES}), both_units AS ({_BOTH_UNITS})
+SELECT o.* FROM observations o
+WHERE (coalesce(o.FREQ NOT IN ('Q', 'A'), true)
+       OR NOT EXISTS (SELECT 1 FROM full_series f
+                      WHERE f.dataset_id IS NOT DISTINCT FROM o.dataset_id
+                        AND f.COMMODITY IS NOT DISTINCT FROM o.COMMODITY
+                        AND f.UNIT_MEASURE IS NOT DISTINCT FROM o.UNIT_MEASURE))
+  AND (coalesce(o.UNIT_MEASURE <> 'IX', true)
+       OR NOT EXISTS (SELECT 1 FROM both_units b
+                      WHERE b.dataset_id IS NOT DISTINCT FROM o.dataset_id
+                        AND b.COMMODITY IS NOT DISTINCT FROM o.COMMODITY))
+  AND o.UNIT_MEASURE NOT IN ('PC_CP_A_PT', 'PC_PP_PT') AND o.COMMODITY <> 'LMICS'
+"""
+
+INDICATOR_CATALOGUE_SQL = """
+SELECT DISTINCT ds_code AS database_id, attr_code AS indicator_code
+FROM indicator_meta WHERE metadata_type = 'COMMODITY'
+"""
+
+_REPAIRED_META = """SELECT ds_code, metadata_type, attr_code, metadata_value,
+    CASE WHEN metadata_attribute = 'INDICATOR_UINT' THEN 'INDICATOR_UNIT'
+         ELSE metadata_attribute END AS attr
+  FROM indicator_meta"""
+
+COMMODITY_ATTRIBUTES_SQL = f"""
+WITH m AS ({_REPAIRED_META})
+SELECT ds_code, attr_code,
+       max(CASE WHEN attr = 'COMMODITY_SHORT_NAME' THEN metadata_value END) AS COMMODITY_SHORT_NAME,
+       max(CASE WHEN attr = 'COMMODITY_FULL_NAME' THEN metadata_value END) AS COMMODITY_FULL_NAME,
+       max(CASE WHEN attr = 'COMMODITY_DEFINITION' THEN metadata_value END) AS COMMODITY_DEFINITION
+FROM m
+WHERE metadata_type = 'COMMODITY'
+  AND regexp_matches(attr, 'COMMODITY_FULL_NAME|COMMODITY_SHORT_NAME|COMMODITY_DEFINITION|INDICATOR_FULL_NAME|INDICATOR_SHORT_NAME|INDICATOR_UNIT|TYPE_FULL_NAME|TYPE_NAME|UNIT_MEASURE_NAME')
+GROUP BY ds_code, attr_code
+"""
+
+UNIT_ATTRIBUTES_SQL = f"""
+WITH m AS ({_REPAIRED_META})
+SELECT ds_code, attr_code,
+       max(CASE WHEN attr = 'UNIT_MEASURE_NAME' THEN metadata_value END) AS UNIT_MEASURE_NAME,
+       max(CASE WHEN attr = 'INDICATOR_UNIT' THEN metadata_value END) AS INDICATOR_UNIT
+FROM m
+WHERE metadata_type = 'UNIT_MEASURE'
+  AND (contains(attr, 'UNIT_MEASURE_NAME') OR contains(attr, 'INDICATOR_UNIT'))
+GROUP BY ds_code, attr_code
+"""
+
+DATASET_PROVENANCE_SQL = """
+SELECT dataset_id, 'IMF' AS source, 'IMF: ' || dataset_name AS source_full FROM datasets
+"""
+
+DECODED_OBSERVATIONS_SQL = """
+WITH ds AS (SELECT dataset_id, max(dataset_name) AS dataset_name FROM datasets GROUP BY dataset_id),
+c AS (SELECT ds_code, attr_code,
+             max(CASE WHEN metadata_attribute = 'COMMODITY_SHORT_NAME' THEN metadata_value END) AS n,
+             max(CASE WHEN metadata_attribute = 'COMMODITY_DEFINITION' THEN metadata_value END) AS d
+      FROM indicator_meta WHERE metadata_type = 'COMMODITY' GROUP BY ds_code, attr_code),
+u AS (SELECT ds_code, attr_code,
+             max(CASE WHEN metadata_attribute = 'UNIT_MEASURE_NAME' THEN metadata_value END) AS n
+      FROM indicator_meta WHERE metadata_type = 'UNIT_MEASURE' GROUP BY ds_code, attr_code)
+SELECT o.dataset_id, o.COMMODITY, o.UNIT_MEASURE, o.FREQ, o.TIME_PERIOD, o.OBS_VALUE,
+       'IMF' AS source, 'IMF: ' || ds.dataset_name AS source_full,
+       c.n AS commodity_name, c.d AS commodity_definition, u.n AS unit_measure_name
+FROM observations o
+LEFT JOIN ds ON o.dataset_id IS NOT DISTINCT FROM ds.dataset_id
+LEFT JOIN c ON o.dataset_id IS NOT DISTINCT FROM c.ds_code AND o.COMMODITY IS NOT DISTINCT FROM c.attr_code
+LEFT JOIN u ON o.dataset_id IS NOT DISTINCT FROM u.ds_code AND o.UNIT_MEASURE IS NOT DISTINCT FROM u.attr_code
+"""
+
+_PANEL = f"""SELECT dataset_id, COMMODITY AS commodity_code, UNIT_MEASURE AS unit_measure,
+    {PERIOD_LABEL_EXPR} AS time_period, {CLEAN_VALUE_EXPR.format(raw="OBS_VALUE")} AS value
+  FROM observations"""
+
+
+def _base_sql(year: int) -> str:
+    return f"""SELECT dataset_id, commodity_code, unit_measure,
+      CASE WHEN count(*) = count(value) THEN avg(value) END AS base
+    FROM panel WHERE substr(time_period, 1, 4) = '{year}'
+    GROUP BY dataset_id, commodity_code, unit_measure"""
+
+
+_SAME_SERIES = """{a}.dataset_id IS NOT DISTINCT FROM {b}.dataset_id
+    AND {a}.commodity_code IS NOT DISTINCT FROM {b}.commodity_code
+    AND {a}.unit_measure IS NOT DISTINCT FROM {b}.unit_measure"""
+
+BASE_YEAR_MEANS_SQL = f"""
+WITH panel AS ({_PANEL})
+{_base_sql(2010)}
+"""
+
+INDEX_2010_SQL = f"""
+WITH panel AS ({_PANEL}), base AS ({_base_sql(2010)})
+SELECT p.dataset_id, p.commodity_code, p.unit_measure, p.time_period, p.value,
+       p.value / nullif(b.base, 0) * 100 AS value_2010index
+FROM panel p LEFT JOIN base b ON {_SAME_SERIES.format(a="p", b="b")}
+"""
+
+_YOY = """WITH dated AS (
+  SELECT *,
+    CASE WHEN time_period LIKE '%M%' THEN 'M' WHEN time_period LIKE '%Q%' THEN 'Q' ELSE 'A' END AS freq,
+    CASE WHEN regexp_full_match(substr(time_period, 1, 4), '[0-9]{4}')
+         THEN CAST(substr(time_period, 1, 4) AS INTEGER) END AS yr
+  FROM panel),
+started AS (
+  SELECT *,
+    CASE WHEN yr IS NULL THEN NULL
+         WHEN freq = 'A' THEN make_date(yr, 1, 1)
+         WHEN freq = 'Q' AND regexp_full_match(time_period, '[0-9]{4}Q[1-4]')
+           THEN make_date(yr, CAST(substr(time_period, 6, 1) AS INTEGER) * 3 - 2, 1)
+         WHEN freq = 'M' AND regexp_full_match(time_period, '[0-9]{4}M(0[1-9]|1[0-2])')
+           THEN make_date(yr, CAST(substr(time_period, 6, 2) AS INTEGER), 1)
+    END AS start
+  FROM dated),
+yoy AS (
+  SELECT *,
+    CASE WHEN start IS NULL THEN NULL
+         WHEN freq = 'A' THEN CASE WHEN yr - lag(yr, 1) OVER w <= 1
+                                   THEN (value / nullif(lag(value, 1) OVER w, 0) - 1) * 100 END
+         WHEN freq = 'Q' THEN CASE WHEN date_diff('day', lag(start, 4) OVER w, start) <= 367
+                                   THEN (value / nullif(lag(value, 4) OVER w, 0) - 1) * 100 END
+         ELSE CASE WHEN date_diff('day', lag(start, 12) OVER w, start) <= 367
+                   THEN (value / nullif(lag(value, 12) OVER w, 0) - 1) * 100 END
+    END AS pct_change
+  FROM started
+  WINDOW w AS (PARTITION BY dataset_id, commodity_code, unit_measure, freq, start IS NULL
+               ORDER BY start, value NULLS LAST, time_period))"""
+
+YEAR_ON_YEAR_SQL = f"""
+WITH panel AS ({_PANEL}),
+{_YOY[len("WITH "):]}
+SELECT dataset_id, commodity_code, unit_measure, time_period, value, pct_change FROM yoy
+"""
+
+MEASURES_SQL = f"""
+WITH panel AS ({_PANEL}),
+b10 AS ({_base_sql(2010)}), b16 AS ({_base_sql(2016)}),
+{_YOY[len("WITH "):]}
+SELECT y.dataset_id, y.commodity_code, y.unit_measure, y.time_period, y.value, y.pct_change,
+       y.value / nullif(b10.base, 0) * 100 AS value_2010index,
+       y.value / nullif(b16.base, 0) * 100 AS value_2016index
+FROM yoy y
+LEFT JOIN b10 ON {_SAME_SERIES.format(a="y", b="b10")}
+LEFT JOIN b16 ON {_SAME_SERIES.format(a="y", b="b16")}
+"""
+
+YOY_MISMATCHES_SQL = f"""
+WITH m AS (
+  SELECT dataset_id, COMMODITY, UNIT_MEASURE,
+         substr(TIME_PERIOD, 1, 4) || 'M' || lpad(substr(TIME_PERIOD, 6, 2), 2, '0') AS period,
+         {CLEAN_VALUE_EXPR.format(raw="OBS_VALUE")} AS value
+  FROM observations
+  WHERE FREQ = 'M' AND length(TIME_PERIOD) IN (6, 7) AND COMMODITY <> 'LMICS'),
+usd AS (SELECT DISTINCT dataset_id, COMMODITY FROM m WHERE UNIT_MEASURE = 'USD'),
+chosen AS (
+  SELECT m.*,
+    CASE WHEN regexp_full_match(period, '[0-9]{{4}}M(0[1-9]|1[0-2])')
+         THEN make_date(CAST(substr(period, 1, 4) AS INTEGER), CAST(substr(period, 6, 2) AS INTEGER), 1)
+    END AS start
+  FROM m
+  WHERE UNIT_MEASURE = 'USD'
+     OR (UNIT_MEASURE = 'IX' AND NOT EXISTS (
+           SELECT 1 FROM usd WHERE usd.dataset_id = m.dataset_id AND usd.COMMODITY = m.COMMODITY))),
+ours AS (
+  SELECT dataset_id, COMMODITY, period,
+    CASE WHEN date_diff('day', lag(start, 12) OVER w, start) <= 367 AND value <> 0
+         THEN (value / nullif(lag(value, 12) OVER w, 0) - 1) * 100 END AS pct_change
+  FROM chosen
+  WINDOW w AS (PARTITION BY dataset_id, COMMODITY ORDER BY period, value NULLS LAST)),
+published AS (SELECT dataset_id, COMMODITY, period, value AS published FROM m
+              WHERE UNIT_MEASURE = 'PC_CP_A_PT')
+SELECT o.dataset_id, o.COMMODITY AS commodity_code, o.period AS time_period, o.pct_change,
+       p.published
+FROM ours o JOIN published p
+  ON o.dataset_id = p.dataset_id AND o.COMMODITY = p.COMMODITY AND o.period = p.period
+WHERE o.pct_change IS NOT NULL AND p.published IS NOT NULL
+  AND ((round_even(o.pct_change, 2) <> 0
+        AND (round_even(o.pct_change, 2) - round_even(p.published, 2)) / round_even(o.pct_change, 2) >= 0.01)
+    OR (round_even(o.pct_change, 2) = 0 AND round_even(p.published, 2) < 0))
+"""
+
+CATALOGUED_SNAPSHOT_SQL = """
+SELECT o.* FROM observations o
+WHERE EXISTS (SELECT 1 FROM indicator_catalogue c
+              WHERE c.database_id = o.dataset_id AND c.indicator_code = o.COMMODITY)
+  AND regexp_full_match(substr(o.TIME_PERIOD, 1, 4), '[0-9]{4}')
+  AND TRY_CAST(substr(o.TIME_PERIOD, 1, 4) AS INTEGER) BETWEEN 1992 AND year(current_date)
+"""

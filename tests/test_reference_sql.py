@@ -1,0 +1,42 @@
+"""Each job against its reference SQL on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from indexlab.plans import coded
+from tests.compare import assert_same, duck
+
+CASES = [
+    (coded.normalize_period_job, coded.NORMALIZED_PERIODS_SQL),
+    (coded.period_calendar, coded.PERIOD_CALENDAR_SQL),
+    (coded.clean_value_job, coded.CLEAN_VALUES_SQL),
+    (coded.unit_label_job, coded.UNIT_LABELS_SQL),
+    (coded.exclude_codes, coded.WITHOUT_EXCLUDED_CODES_SQL),
+    (coded.frequency_presence, coded.FREQUENCY_PRESENCE_SQL),
+    (coded.unit_presence, coded.UNIT_PRESENCE_SQL),
+    (coded.prefer_monthly, coded.MONTHLY_PREFERRED_SQL),
+    (coded.prefer_price_unit, coded.PRICE_UNIT_PREFERRED_SQL),
+    (coded.select_coded_series, coded.SELECTED_SERIES_SQL),
+    (coded.indicator_catalogue, coded.INDICATOR_CATALOGUE_SQL),
+    (coded.commodity_attributes, coded.COMMODITY_ATTRIBUTES_SQL),
+    (coded.unit_attributes, coded.UNIT_ATTRIBUTES_SQL),
+    (coded.dataset_provenance, coded.DATASET_PROVENANCE_SQL),
+    (coded.decoded_observations, coded.DECODED_OBSERVATIONS_SQL),
+    (coded.base_year_mean, coded.BASE_YEAR_MEANS_SQL),
+    (coded.rebase_index, coded.INDEX_2010_SQL),
+    (coded.yoy_change, coded.YEAR_ON_YEAR_SQL),
+    (coded.add_measures, coded.MEASURES_SQL),
+    (coded.yoy_reconciliation, coded.YOY_MISMATCHES_SQL),
+    (coded.observation_snapshot, coded.CATALOGUED_SNAPSHOT_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def con(tables):
+    return duck(tables)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, tables, con, job, sql):
+    assert_same(job(spark, tables), con, sql)
