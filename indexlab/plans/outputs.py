@@ -124,3 +124,26 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str, folder: str |
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names).  Each statement restates what its job returns, as an independent check.
+
+INFERRED_NODES_SQL = f"""
+SELECT source, '{meta_ops.WB_SOURCE_FULL}' AS source_full, commodity_code, commodity_name,
+       definition AS commodity_definition, CAST(NULL AS VARCHAR) AS unit
+FROM wb_definitions WHERE starts_with(commodity_code, 'INFERRED')
+UNION ALL
+SELECT 'IMF', 'IMF: Primary Commodity Price System', 'INFERRED_OTHERFOOD', 'Other Food, Inferred',
+       '{meta_ops.INFERRED_IMF_ROWS[0]["commodity_definition"]}', CAST(NULL AS VARCHAR)
+"""
+
+WB_DEFINITIONS_BY_ITEM_SQL = """
+SELECT n.wb_item_code AS commodity_code, n.item_name AS commodity_name,
+       d.definition AS commodity_definition
+FROM item_names n LEFT JOIN wb_definitions d
+  ON d.source = 'WB' AND d.commodity_code = n.wb_item_code
+WHERE n.wb_item_code IS NOT NULL
+"""
+
+DEFINITIONS_SQL = "SELECT * FROM wb_definitions"

@@ -105,3 +105,102 @@ def workbook_prices(spark: SparkSession, tables_dir: str,
         F.lit(WB_SOURCE).alias("source"), F.lit(WB_SOURCE_FULL).alias("source_full"),
         "commodity_code", "commodity_name", F.lit("").alias("commodity_definition"), "unit",
         "time_period", "value", "pct_change", *[f"value_{y}index" for y in base_years])
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names).  Each statement restates what its job returns, as an independent check.
+
+_UNIT_EXPR = """CASE WHEN raw_unit = '(2010=100)' THEN 'Index (2010=100)'
+    ELSE replace(replace(raw_unit, '(', ''), ')', '') END"""
+_VALUE_EXPR = r"""CASE WHEN d.text IS NULL OR d.text IN ('0', '...') THEN NULL
+  WHEN NOT isfinite(TRY_CAST(regexp_extract(d.text,
+      '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE)) THEN NULL
+  ELSE TRY_CAST(regexp_extract(d.text,
+      '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE) END"""
+
+SHEET_UNITS_SQL = """
+SELECT raw, CASE WHEN raw = '(2010=100)' THEN 'Index (2010=100)'
+                 ELSE replace(replace(raw, '(', ''), ')', '') END AS unit
+FROM (SELECT DISTINCT text AS raw FROM workbook_cells
+      WHERE sheet = 'Monthly Prices' AND row = 6 AND col >= 2 AND text IS NOT NULL)
+"""
+
+_PRICE_COLUMNS = """SELECT file, col, max(CASE WHEN row = 5 THEN text END) AS header,
+         max(CASE WHEN row = 6 THEN text END) AS raw_unit
+  FROM workbook_cells WHERE sheet = 'Monthly Prices' AND row IN (5, 6) AND col >= 2
+  GROUP BY file, col"""
+_INDEX_HEADERS = """SELECT file, col, arg_min(text, row) AS header FROM workbook_cells
+  WHERE sheet = 'Monthly Indices' AND row BETWEEN 6 AND 9 AND col >= 2 AND text IS NOT NULL
+  GROUP BY file, col"""
+
+PRICE_COLUMNS_SQL = _PRICE_COLUMNS
+INDEX_HEADERS_SQL = _INDEX_HEADERS
+
+HEADER_LOOKUP_SQL = """
+SELECT 'Monthly Prices' AS sheet, import_name_wb AS header, item_name, wb_item_code
+FROM item_names WHERE import_name_wb IS NOT NULL
+UNION ALL
+SELECT 'Monthly Indices', import_name_wb_index, item_name, wb_item_code
+FROM item_names WHERE import_name_wb_index IS NOT NULL
+"""
+
+_SHEET_AND_EXPECTED = f"""sheet AS (SELECT file, header, raw_unit FROM ({_PRICE_COLUMNS})
+             WHERE header IS NOT NULL),
+expected AS (SELECT import_name_wb AS header, wb_item_code AS code FROM item_names
+             WHERE import_name_wb IS NOT NULL),
+files AS (SELECT DISTINCT file FROM sheet)"""
+
+HEADER_RECONCILIATION_SQL = f"""
+WITH {_SHEET_AND_EXPECTED}
+SELECT s.file, s.header, e.code, s.raw_unit FROM sheet s LEFT JOIN expected e ON e.header = s.header
+UNION ALL
+SELECT f.file, e.header, e.code, CAST(NULL AS VARCHAR) FROM files f CROSS JOIN expected e
+WHERE NOT EXISTS (SELECT 1 FROM sheet s WHERE s.file = f.file AND s.header = e.header)
+"""
+
+UNCODED_PRICE_HEADERS_SQL = f"""
+WITH {_SHEET_AND_EXPECTED}
+SELECT DISTINCT file, header, reason FROM (
+  SELECT s.file, s.header,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM expected e WHERE e.header = s.header) THEN 'unmapped'
+         WHEN EXISTS (SELECT 1 FROM expected e WHERE e.header = s.header AND e.code IS NULL)
+           THEN 'no_code' END AS reason
+  FROM sheet s
+  UNION ALL
+  SELECT f.file, e.header, 'no_code' FROM files f CROSS JOIN expected e
+  WHERE e.code IS NULL
+    AND NOT EXISTS (SELECT 1 FROM sheet s WHERE s.file = f.file AND s.header = e.header))
+WHERE reason IS NOT NULL
+"""
+
+UNCODED_INDEX_HEADERS_SQL = f"""
+WITH h AS ({_INDEX_HEADERS}),
+l AS (SELECT import_name_wb_index AS header, wb_item_code AS code FROM item_names
+      WHERE import_name_wb_index IS NOT NULL)
+SELECT DISTINCT h.file, h.header FROM h LEFT JOIN l ON l.header = h.header WHERE l.code IS NULL
+"""
+
+
+def _sheet_panel_sql(sheet: str, series: str, data_row: int, unit: str, header_col: str) -> str:
+    return f"""
+WITH series AS ({series}),
+periods AS (SELECT file, row, text AS time_period FROM workbook_cells
+            WHERE sheet = '{sheet}' AND row >= {data_row} AND col = 1
+              AND regexp_full_match(substr(text, 1, 4), '[0-9]{{4}}')
+              AND TRY_CAST(substr(text, 1, 4) AS INTEGER) >= 1992),
+cells AS (SELECT * FROM workbook_cells WHERE sheet = '{sheet}'),
+names AS (SELECT {header_col} AS header, item_name, wb_item_code FROM item_names
+          WHERE {header_col} IS NOT NULL)
+SELECT p.file, s.header, n.item_name AS commodity_name, n.wb_item_code AS commodity_code,
+       {unit} AS unit, p.time_period, {_VALUE_EXPR} AS value
+FROM periods p JOIN series s ON s.file = p.file
+LEFT JOIN cells d ON d.file = p.file AND d.row = p.row AND d.col = s.col
+LEFT JOIN names n ON n.header = s.header
+"""
+
+
+PRICE_PANEL_SQL = _sheet_panel_sql(
+    "Monthly Prices", f"SELECT * FROM ({_PRICE_COLUMNS}) WHERE header IS NOT NULL", 7,
+    _UNIT_EXPR.replace("raw_unit", "s.raw_unit"), "import_name_wb")
+INDEX_PANEL_SQL = _sheet_panel_sql(
+    "Monthly Indices", _INDEX_HEADERS, 10, "'Index (2010 = 100)'", "import_name_wb_index")

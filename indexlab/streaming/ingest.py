@@ -119,3 +119,14 @@ def observation_stream_ingest(spark: SparkSession, tables_dir: str,
     if query.exception() is not None:
         raise query.exception()
     return spark.read.parquet(f"{folder}/table").select(*LATEST_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): the latest-row table after every extract is in.
+LATEST_ROWS_SQL = """
+SELECT dataset_id, COMMODITY, UNIT_MEASURE, FREQ, TIME_PERIOD, OBS_VALUE, extracted_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY dataset_id, COMMODITY, UNIT_MEASURE, FREQ, TIME_PERIOD
+        ORDER BY extracted_at DESC, OBS_VALUE DESC NULLS LAST) AS rn
+      FROM observations)
+WHERE rn = 1
+"""

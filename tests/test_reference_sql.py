@@ -1,10 +1,14 @@
-"""Each job against its reference SQL on the sf0.01 tables."""
+"""Each job against its reference SQL, on the sf0.01 tables and on the small
+tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from indexlab.plans import coded
+from indexlab.plans import coded, composition, outputs, workbook
+from indexlab.streaming import ingest
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -29,14 +33,40 @@ CASES = [
     (coded.add_measures, coded.MEASURES_SQL),
     (coded.yoy_reconciliation, coded.YOY_MISMATCHES_SQL),
     (coded.observation_snapshot, coded.CATALOGUED_SNAPSHOT_SQL),
+    (composition.item_crosswalk, composition.CROSSWALK_SQL),
+    (composition.tagged_edges, composition.TAGGED_EDGES_SQL),
+    (composition.ancestor_shares, composition.ANCESTOR_SHARES_SQL),
+    (composition.downward_paths, composition.DOWNWARD_PATHS_SQL),
+    (composition.descendant_levels, composition.DESCENDANT_LEVELS_SQL),
+    (composition.index_composition, composition.INDEX_COMPOSITION_SQL),
+    (composition.descendant_levels_full_depth, composition.FULL_DEPTH_DESCENDANTS_SQL),
+    (workbook.clean_unit, workbook.SHEET_UNITS_SQL),
+    (workbook.price_sheet_columns, workbook.PRICE_COLUMNS_SQL),
+    (workbook.index_sheet_headers, workbook.INDEX_HEADERS_SQL),
+    (workbook.header_lookup, workbook.HEADER_LOOKUP_SQL),
+    (workbook.price_header_reconciliation, workbook.HEADER_RECONCILIATION_SQL),
+    (workbook.price_header_check, workbook.UNCODED_PRICE_HEADERS_SQL),
+    (workbook.index_header_check, workbook.UNCODED_INDEX_HEADERS_SQL),
+    (workbook.price_sheet_panel, workbook.PRICE_PANEL_SQL),
+    (workbook.index_sheet_panel, workbook.INDEX_PANEL_SQL),
+    (outputs.inferred_node_metadata, outputs.INFERRED_NODES_SQL),
+    (outputs.wb_definition_lookup, outputs.WB_DEFINITIONS_BY_ITEM_SQL),
+    (outputs.csv_round_trip, outputs.DEFINITIONS_SQL),
+    (ingest.observation_stream_ingest, ingest.LATEST_ROWS_SQL),
 ]
 
+FOLDERS = ["sf0.01", "odd"]
+
 
-@pytest.fixture(scope="module")
-def con(tables):
-    return duck(tables)
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, con, job, sql):
-    assert_same(job(spark, tables), con, sql)
+def test_job_matches_reference_sql(spark, folder, job, sql):
+    path, con = folder
+    assert_same(job(spark, path), con, sql)
