@@ -42,10 +42,11 @@ def clean_value(raw: Column | str, numeric: bool = False,
     if numeric:
         v = c.cast("double")
         return F.when((v != 0) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-    number = F.regexp_extract(c, DECIMAL_PATTERN, 1)
-    parsed = F.when(number != "", number.cast("double"))
-    valid = c.isNotNull() & ~c.isin(*sentinels)
-    return F.when(valid & (F.abs(parsed) != F.lit(float("inf"))), parsed)
+    # validate with one regex, then let the cast (which trims white space)
+    # parse; a valid decimal always casts, and overflow gives infinity
+    parsed = F.when(c.isNotNull() & ~c.isin(*sentinels) & c.rlike(DECIMAL_PATTERN),
+                    c.cast("double"))
+    return F.when(F.abs(parsed) != F.lit(float("inf")), parsed)
 
 
 def clean_unit(raw: Column | str) -> Column:

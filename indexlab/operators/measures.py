@@ -150,14 +150,16 @@ def add_measures(df: DataFrame, base_years: Sequence[int] = (2010, 2016),
                 F.datediff(F.col(_START), earlier["start"]) <= MAX_GAP_DAYS)
             return F.when(gap_ok, (F.try_divide(v, earlier["value"]) - 1) * 100)
 
-        def special(k: Column) -> Column:
+        def earlier_row(k: Column) -> Column:
             target = F.col("__cum") + k - lag
-            hit = F.get(F.filter(F.col("__prev"),
-                                 lambda e: (e["cum"] <= target) & (target < e["cum"] + e["n"])), 0)
-            return F.struct(change(hit).alias("pct"), F.lit(1).cast("long").alias("copies"))
+            return F.get(F.filter(F.col("__prev"),
+                                  lambda e: (e["cum"] <= target) & (target < e["cum"] + e["n"])), 0)
 
         ks = F.filter(F.sequence(F.lit(0), F.lit(max_lag - 1)), lambda k: k < specials)
-        special_parts = F.transform(ks, special)
+        # look each earlier row up once, then derive its change
+        g = g.withColumn("__hits", F.transform(ks, earlier_row))
+        special_parts = F.transform(F.col("__hits"), lambda h: F.struct(
+            change(h).alias("pct"), F.lit(1).cast("long").alias("copies")))
         rest = F.col(_N) - specials
         same = F.struct(F.col(_START).alias("start"), F.col(_YEAR).alias("year"), v.alias("value"))
         rest_pct = F.when(F.col(_VALID), change(same))
