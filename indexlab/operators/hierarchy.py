@@ -169,10 +169,10 @@ def index_composition(edges: DataFrame, names: DataFrame, max_level: int = 5) ->
     return out.select(*cols)
 
 
-def expand_up(edges: DataFrame, max_level: int = 6) -> DataFrame:
+def expand_up(edges: DataFrame, levels: int = 6) -> DataFrame:
     """Each node's ancestors and its compounded share in each.
 
-    Exactly ``max_level`` rows per distinct (source, item_code):
+    Exactly ``levels`` rows per distinct (source, item_code):
     ``(source, item0, level, item, weight)``.  The level-1 ancestor is the
     parent with the node's own weight; each further level multiplies by the
     weight of the edge of the ancestor below.  An ancestor without an edge of
@@ -185,12 +185,12 @@ def expand_up(edges: DataFrame, max_level: int = 6) -> DataFrame:
     cur = own.select("source", F.col("item_code").alias("item0"),
                      F.col("parent_code").alias("up_1"),
                      F.col("weight_within_parent_index").alias("w_1"))
-    for k in range(2, max_level + 1):
+    for k in range(2, levels + 1):
         j = cur.join(up, (cur["source"] == up["__s"]) & (F.col(f"up_{k - 1}") == up["__i"]), "left")
         cur = (j.withColumns({f"up_{k}": F.col("__p"), f"w_{k}": F.col(f"w_{k - 1}") * F.col("__w")})
                .drop("__s", "__i", "__p", "__w"))
     parts = [F.struct(F.lit(k).alias("level"), F.col(f"up_{k}").alias("item"),
-                      F.col(f"w_{k}").alias("weight")) for k in range(1, max_level + 1)]
+                      F.col(f"w_{k}").alias("weight")) for k in range(1, levels + 1)]
     return cur.select("source", "item0", F.inline(F.array(*parts)))
 
 
