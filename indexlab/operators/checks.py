@@ -58,3 +58,29 @@ def check_yoy(ours: DataFrame, published: DataFrame, keys: list[str],
     report = (F.when(o != 0, rounded_gap("pct_change", "published") >= tolerance)
               .otherwise(p < 0))
     return pairs.where(o.isNotNull() & p.isNotNull() & report)
+
+
+def revised_observations(obs: DataFrame,
+                         keys: tuple[str, ...] = ("dataset_id", "COMMODITY", "UNIT_MEASURE",
+                                                  "FREQ", "TIME_PERIOD")) -> DataFrame:
+    """Series periods delivered with more than one value (null counted as a value).
+
+    One row per revised key: deliveries, distinct values, and the first and
+    latest delivered value with their times.  First is the earliest delivery
+    (ties: lowest value, null lowest); latest the last delivery (ties:
+    greatest value).  All aggregates combine map-side, so a hot key costs one
+    row per task before the shuffle.
+    """
+    v = F.col("OBS_VALUE")
+    first = F.min(F.struct("extracted_at", "OBS_VALUE")).alias("__first")
+    latest = F.max(F.struct("extracted_at", "OBS_VALUE")).alias("__latest")
+    grouped = obs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        (F.count_distinct(v) + F.max(v.isNull().cast("int"))).alias("distinct_values"),
+        first, latest)
+    return grouped.where(F.col("distinct_values") > 1).select(
+        *keys, "deliveries", "distinct_values",
+        F.col("__first.OBS_VALUE").alias("first_value"),
+        F.col("__first.extracted_at").alias("first_extracted_at"),
+        F.col("__latest.OBS_VALUE").alias("latest_value"),
+        F.col("__latest.extracted_at").alias("latest_extracted_at"))

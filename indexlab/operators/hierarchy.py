@@ -252,3 +252,29 @@ def descendants_full_depth(edges: DataFrame, max_iterations: int = 1000) -> Data
     if walked is not None:
         out = walked.select("source", "item0", "level", "item_x", "weight").unionByName(out)
     return out.distinct()
+
+
+#: Tolerances for classifying the scale of sibling weights.
+FRACTION_TOLERANCE, PERCENT_TOLERANCE = 0.01, 1.0
+
+
+def sibling_weight_sums(edges: DataFrame) -> DataFrame:
+    """Sum of the children's weights per (source, parent_code), with its scale.
+
+    Publishers mix fractions (siblings sum to 1) and percentages (sum to 100)
+    and some parents miss either; downstream weights are multiplied as given,
+    so this check lists each parent's sum.  ``scale`` is ``fraction`` within
+    0.01 of 1, ``percent`` within 1 of 100, ``unweighted`` when no child has a
+    weight, else ``off``.  Copies of a node count once.
+    """
+    nodes = edges.dropDuplicates(["source", "item_code"]).where(F.col("parent_code").isNotNull())
+    w = F.col("weight_within_parent_index")
+    sums = nodes.groupBy("source", "parent_code").agg(
+        F.count(F.lit(1)).alias("children"), F.count(w).alias("weighted_children"),
+        F.sum(w).alias("weight_sum"))
+    s = F.col("weight_sum")
+    scale = (F.when(s.isNull(), F.lit("unweighted"))
+             .when(F.abs(s - 1) <= FRACTION_TOLERANCE, F.lit("fraction"))
+             .when(F.abs(s - 100) <= PERCENT_TOLERANCE, F.lit("percent"))
+             .otherwise(F.lit("off")))
+    return sums.withColumn("scale", scale)

@@ -215,3 +215,27 @@ def yoy_monthly(df: DataFrame, keys: Sequence[str] | None = None,
                 period: str = "time_period", value: str = "value") -> DataFrame:
     """Monthly rows with ``pct_change`` on the row twelve rows back."""
     return _one_frequency(df, "M", keys, period, value)
+
+
+def series_coverage(df: DataFrame, keys: Sequence[str] | None = None,
+                    period: str = "time_period", value: str = "value") -> DataFrame:
+    """Coverage of each series and frequency: span, periods present and gaps.
+
+    ``rows`` counts every row; ``periods`` the distinct valid periods;
+    ``first_start`` and ``last_start`` bound them; ``missing_periods`` is the
+    number of periods of that frequency inside the span with no row.  Gaps
+    matter because the year-over-year change counts rows, not periods.
+    """
+    keys = _keys(df, keys, period, value)
+    start = period_start(period)
+    freq = period_frequency(period)
+    g = df.withColumns({_FREQ: freq, _START: start}).groupBy(*keys, _FREQ).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(_START).alias("periods"),
+        F.min(_START).alias("first_start"), F.max(_START).alias("last_start"))
+    months = (F.year("last_start") - F.year("first_start")) * 12 + (
+        F.month("last_start") - F.month("first_start"))
+    span = (F.when(F.col(_FREQ) == "M", months + 1)
+            .when(F.col(_FREQ) == "Q", F.floor(months / 3) + 1)
+            .otherwise(F.year("last_start") - F.year("first_start") + 1))
+    return g.select(*keys, F.col(_FREQ).alias("frequency"), "rows", "periods", "first_start",
+                    "last_start", (span - F.col("periods")).cast("long").alias("missing_periods"))

@@ -468,7 +468,7 @@ SELECT p.dataset_id, p.commodity_code, p.unit_measure, p.time_period, p.value,
 FROM panel p LEFT JOIN base b ON {_SAME_SERIES.format(a="p", b="b")}
 """
 
-_YOY = """WITH dated AS (
+_STARTED = """dated AS (
   SELECT *,
     CASE WHEN time_period LIKE '%M%' THEN 'M' WHEN time_period LIKE '%Q%' THEN 'Q' ELSE 'A' END AS freq,
     CASE WHEN regexp_full_match(substr(time_period, 1, 4), '[0-9]{4}')
@@ -483,7 +483,9 @@ started AS (
          WHEN freq = 'M' AND regexp_full_match(time_period, '[0-9]{4}M(0[1-9]|1[0-2])')
            THEN make_date(yr, CAST(substr(time_period, 6, 2) AS INTEGER), 1)
     END AS start
-  FROM dated),
+  FROM dated)"""
+
+_YOY = "WITH " + _STARTED + """,
 yoy AS (
   SELECT *,
     CASE WHEN start IS NULL THEN NULL
@@ -558,3 +560,53 @@ WHERE EXISTS (SELECT 1 FROM indicator_catalogue c
   AND regexp_full_match(substr(o.TIME_PERIOD, 1, 4), '[0-9]{4}')
   AND TRY_CAST(substr(o.TIME_PERIOD, 1, 4) AS INTEGER) BETWEEN 1992 AND year(current_date)
 """
+
+
+def observation_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series periods that were delivered with different values over time."""
+    from indexlab.operators.checks import revised_observations
+
+    return revised_observations(_obs(spark, tables_dir))
+
+
+def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Span, periods present and gaps of every coded series and frequency."""
+    return measures.series_coverage(coded_panel(_obs(spark, tables_dir)), SERIES)
+
+
+REVISIONS_SQL = """
+WITH g AS (
+  SELECT dataset_id, COMMODITY, UNIT_MEASURE, FREQ, TIME_PERIOD, count(*) AS deliveries,
+         count(DISTINCT OBS_VALUE) + max(CASE WHEN OBS_VALUE IS NULL THEN 1 ELSE 0 END)
+           AS distinct_values
+  FROM observations GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, COMMODITY, UNIT_MEASURE, FREQ, TIME_PERIOD
+                               ORDER BY extracted_at, OBS_VALUE NULLS FIRST) AS first_rank,
+            row_number() OVER (PARTITION BY dataset_id, COMMODITY, UNIT_MEASURE, FREQ, TIME_PERIOD
+                               ORDER BY extracted_at DESC, OBS_VALUE DESC NULLS LAST) AS last_rank
+  FROM observations)
+SELECT g.dataset_id, g.COMMODITY, g.UNIT_MEASURE, g.FREQ, g.TIME_PERIOD, g.deliveries,
+       g.distinct_values, f.OBS_VALUE AS first_value, f.extracted_at AS first_extracted_at,
+       l.OBS_VALUE AS latest_value, l.extracted_at AS latest_extracted_at
+FROM g
+JOIN ranked f ON f.first_rank = 1 AND f.dataset_id IS NOT DISTINCT FROM g.dataset_id
+  AND f.COMMODITY IS NOT DISTINCT FROM g.COMMODITY AND f.UNIT_MEASURE IS NOT DISTINCT FROM g.UNIT_MEASURE
+  AND f.FREQ IS NOT DISTINCT FROM g.FREQ AND f.TIME_PERIOD IS NOT DISTINCT FROM g.TIME_PERIOD
+JOIN ranked l ON l.last_rank = 1 AND l.dataset_id IS NOT DISTINCT FROM g.dataset_id
+  AND l.COMMODITY IS NOT DISTINCT FROM g.COMMODITY AND l.UNIT_MEASURE IS NOT DISTINCT FROM g.UNIT_MEASURE
+  AND l.FREQ IS NOT DISTINCT FROM g.FREQ AND l.TIME_PERIOD IS NOT DISTINCT FROM g.TIME_PERIOD
+WHERE g.distinct_values > 1
+"""
+
+SERIES_COVERAGE_SQL = f"""
+WITH panel AS ({_PANEL}),
+{_STARTED}
+SELECT dataset_id, commodity_code, unit_measure, freq AS frequency, count(*) AS rows,
+       count(DISTINCT start) AS periods, min(start) AS first_start, max(start) AS last_start,
+       CAST(CASE WHEN freq = 'M' THEN date_diff('month', min(start), max(start)) + 1
+                 WHEN freq = 'Q' THEN floor(date_diff('month', min(start), max(start)) / 3) + 1
+                 ELSE year(max(start)) - year(min(start)) + 1 END
+            - count(DISTINCT start) AS BIGINT) AS missing_periods
+FROM started GROUP BY dataset_id, commodity_code, unit_measure, freq
+"""

@@ -215,3 +215,22 @@ carried AS (SELECT c.source, c.item0, unnest(generate_series(c.level + 1, d.l))
 SELECT DISTINCT source, item0, level, item_x, weight FROM walk WHERE level >= 1
 UNION SELECT source, item0, level, item_x, weight FROM carried
 """
+
+
+def sibling_weight_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parent of both trees, the sum of its children's weights and its scale."""
+    return hierarchy.sibling_weight_sums(edges(spark, tables_dir))
+
+
+SIBLING_WEIGHT_SUMS_SQL = f"""
+WITH n AS (SELECT DISTINCT ON (source, item_code) * FROM ({_EDGES}) WHERE parent_code IS NOT NULL),
+s AS (SELECT source, parent_code, count(*) AS children,
+             count(weight_within_parent_index) AS weighted_children,
+             sum(weight_within_parent_index) AS weight_sum
+      FROM n GROUP BY source, parent_code)
+SELECT *, CASE WHEN weight_sum IS NULL THEN 'unweighted'
+               WHEN abs(weight_sum - 1) <= 0.01 THEN 'fraction'
+               WHEN abs(weight_sum - 100) <= 1.0 THEN 'percent'
+               ELSE 'off' END AS scale
+FROM s
+"""

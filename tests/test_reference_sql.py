@@ -53,6 +53,9 @@ CASES = [
     (outputs.wb_definition_lookup, outputs.WB_DEFINITIONS_BY_ITEM_SQL),
     (outputs.csv_round_trip, outputs.DEFINITIONS_SQL),
     (ingest.observation_stream_ingest, ingest.LATEST_ROWS_SQL),
+    (coded.observation_revisions, coded.REVISIONS_SQL),
+    (coded.series_coverage, coded.SERIES_COVERAGE_SQL),
+    (composition.sibling_weight_sums, composition.SIBLING_WEIGHT_SUMS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
