@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indexlab.operators import hierarchy
 from indexlab.operators import metadata as meta_ops
+from indexlab.operators.reshape import unpivot_crosswalk
 from indexlab.operators.relational import lookup_join
 from indexlab.plans import coded, composition, workbook
 from indexlab.session import fresh_folder
@@ -18,20 +20,41 @@ PRICE_COLUMNS = ["source", "commodity_code", "unit", "time_period", "value", "pc
                  "value_2010index", "value_2016index"]
 
 
+DESCRIPTOR_COLUMNS = ["source", "source_full", "commodity_code", "commodity_name",
+                      "commodity_definition", "unit"]
+
+
+def _stacked_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both branches stacked (not merged), with descriptors and measures."""
+    cols = DESCRIPTOR_COLUMNS + PRICE_COLUMNS[3:]
+    return (coded.coded_prices(spark, tables_dir).select(*cols)
+            .unionByName(workbook.workbook_prices(spark, tables_dir).select(*cols)))
+
+
+def _save_prices(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Compute both branches once, save them with descriptors, return the saved table."""
+    _stacked_prices(spark, tables_dir).write.mode("overwrite").parquet(f"{path}/panel")
+    return spark.read.parquet(f"{path}/panel")
+
+
 def combined_prices(spark: SparkSession, tables_dir: str, write_to: str | None = None) -> DataFrame:
     """Both publishers' prices stacked (not merged) and written.
 
-    The result is written once as parquet and returned from those files, so
-    the CSV copy for the dashboard (nulls empty) is made from the saved
-    table instead of a second run of both branches.
+    The branches run once: their result is saved as parquet and the prices
+    table, and its CSV copy for the dashboard (nulls empty), are read from
+    the saved files.
     """
-    stacked = (coded.coded_prices(spark, tables_dir).select(*PRICE_COLUMNS)
-               .unionByName(workbook.workbook_prices(spark, tables_dir).select(*PRICE_COLUMNS)))
     path = write_to or fresh_folder(spark, "commodity-prices")
-    stacked.write.mode("overwrite").parquet(f"{path}/table")
-    saved = spark.read.parquet(f"{path}/table")
-    write_csv_table(saved, f"{path}/csv", null_token="")
-    return saved
+    prices = _save_prices(spark, tables_dir, path).select(*PRICE_COLUMNS)
+    write_csv_table(prices, f"{path}/csv", null_token="")
+    return prices
+
+
+def metadata_from_panel(spark: SparkSession, panel: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Series metadata from a stacked panel: distinct descriptors, World Bank
+    definitions (null where missing) and inferred nodes."""
+    info = meta_ops.override_definitions(panel.select(*DESCRIPTOR_COLUMNS).distinct(), definitions)
+    return meta_ops.append_inferred(info, meta_ops.inferred_metadata(spark, definitions))
 
 
 def _descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,9 +85,8 @@ def _descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series metadata: distinct descriptors, World Bank definitions, inferred nodes."""
-    definitions = read_table(spark, tables_dir, "wb_definitions")
-    info = meta_ops.override_definitions(_descriptors(spark, tables_dir), definitions)
-    return meta_ops.append_inferred(info, meta_ops.inferred_metadata(spark, definitions))
+    return metadata_from_panel(spark, _descriptors(spark, tables_dir),
+                               read_table(spark, tables_dir, "wb_definitions"))
 
 
 def inferred_node_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,18 +125,21 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str, folder: str |
     Tables: item crosswalk, index composition, prices and series metadata,
     each a parquet folder under ``folder`` (a new folder under the checkpoint
     folder by default), split into one folder per publisher when asked.
-    Returns a manifest ``(table, source, rows)`` counted from the written
-    files.
+    Both price branches run once; prices and metadata are read from their
+    saved result.  Returns a manifest ``(table, source, rows)`` counted from
+    the written files.
     """
     folder = folder or fresh_folder(spark, "dashboard")
     split = ["source"] if split_by_publisher else None
-    crosswalk = composition.item_crosswalk(spark, tables_dir, f"{folder}/staging/crosswalk")
+    crosswalk = unpivot_crosswalk(read_table(spark, tables_dir, "item_names"))
     publish_table(crosswalk, f"{folder}/item_crosswalk", composition.CROSSWALK_DISPLAY, split)
-    comp = composition.index_composition(spark, tables_dir, f"{folder}/index_composition")
-    prices = combined_prices(spark, tables_dir, f"{folder}/staging/prices")
-    publish_table(prices, f"{folder}/commodity_prices", PRICES_DISPLAY, split)
-    publish_table(series_metadata(spark, tables_dir), f"{folder}/commodity_metadata",
-                  METADATA_DISPLAY, split)
+    comp = hierarchy.index_composition(composition.edges(spark, tables_dir),
+                                       read_table(spark, tables_dir, "item_names"))
+    publish_table(comp, f"{folder}/index_composition", composition.COMPOSITION_DISPLAY, split)
+    panel = _save_prices(spark, tables_dir, f"{folder}/staging")
+    publish_table(panel.select(*PRICE_COLUMNS), f"{folder}/commodity_prices", PRICES_DISPLAY, split)
+    metadata = metadata_from_panel(spark, panel, read_table(spark, tables_dir, "wb_definitions"))
+    publish_table(metadata, f"{folder}/commodity_metadata", METADATA_DISPLAY, split)
     parts = []
     for table in ("item_crosswalk", "index_composition", "commodity_prices", "commodity_metadata"):
         counts = (spark.read.parquet(f"{folder}/{table}").groupBy("source")
