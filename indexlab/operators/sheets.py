@@ -110,26 +110,47 @@ PANEL_COLUMNS = ("file", "header", "commodity_name", "commodity_code", "unit", "
                  "value")
 
 
-def price_sheet_panel(cells: DataFrame, names: DataFrame, start_year: int = START_YEAR) -> DataFrame:
+def _with_sheet_codes(panel: DataFrame, cells: DataFrame, code_row: int) -> DataFrame:
+    """Older layout: the code sits in a sheet row and the header is also the name."""
+    codes = column_attributes(cells, {"commodity_code": code_row}).select(
+        F.col("file").alias("__f"), F.col("col").alias("__c"), "commodity_code")
+    out = panel.join(codes, (panel["file"] == codes["__f"]) & (panel["col"] == codes["__c"]), "left")
+    return out.withColumn("commodity_name", F.col("header"))
+
+
+def price_sheet_panel(cells: DataFrame, names: DataFrame, start_year: int = START_YEAR,
+                      code_row: int | None = None) -> DataFrame:
     """Price sheet as ``(file, header, commodity_name, commodity_code, unit, time_period, value)``.
 
-    Series are the columns with a header text; codes and names come from the
-    crosswalk by exact header; several matches repeat the row.
+    Series are the columns with a header text.  Codes and names come from
+    the crosswalk by exact header (several matches repeat the row), or, in
+    the older layout with ``code_row`` (data then starts below it), from that
+    sheet row, with the header as the name.
     """
     prices = sheet_cells(cells, PRICE_SHEET)
     headers = (price_sheet_columns(cells).where(F.col("header").isNotNull())
                .withColumn("unit", clean_unit("raw_unit")).drop("raw_unit"))
-    grid = promote_header_row(prices, headers, PRICE_DATA_ROW, start_year)
+    data_row = PRICE_DATA_ROW if code_row is None else code_row + 1
+    grid = promote_header_row(prices, headers, data_row, start_year)
     panel = grid.withColumn("value", clean_value("text"))
+    if code_row is not None:
+        return _with_sheet_codes(panel, prices, code_row).select(*PANEL_COLUMNS)
     return _with_names(panel, names, PRICE_SHEET).select(*PANEL_COLUMNS)
 
 
-def index_sheet_panel(cells: DataFrame, names: DataFrame, start_year: int = START_YEAR) -> DataFrame:
-    """Index sheet in the same shape, with the fixed unit ``Index (2010 = 100)``."""
+def index_sheet_panel(cells: DataFrame, names: DataFrame, start_year: int = START_YEAR,
+                      code_row: int | None = None) -> DataFrame:
+    """Index sheet in the same shape, with the fixed unit ``Index (2010 = 100)``.
+
+    ``code_row`` selects the older layout, as for :func:`price_sheet_panel`.
+    """
     indices = sheet_cells(cells, INDEX_SHEET)
     headers = index_sheet_headers(cells).withColumn("unit", F.lit(INDEX_SHEET_UNIT))
-    grid = promote_header_row(indices, headers, INDEX_DATA_ROW, start_year)
+    data_row = INDEX_DATA_ROW if code_row is None else code_row + 1
+    grid = promote_header_row(indices, headers, data_row, start_year)
     panel = grid.withColumn("value", clean_value("text"))
+    if code_row is not None:
+        return _with_sheet_codes(panel, indices, code_row).select(*PANEL_COLUMNS)
     return _with_names(panel, names, INDEX_SHEET).select(*PANEL_COLUMNS)
 
 

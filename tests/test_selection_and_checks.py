@@ -57,3 +57,19 @@ def test_definitions_and_inferred_rows(spark):
     inferred = metadata.inferred_metadata(spark, defs).collect()
     assert sorted(r.commodity_code for r in inferred) == ["INFERRED_OTHERFOOD", "INFERRED_X"]
     assert all(r.unit is None for r in inferred)
+
+
+def test_enrich_discovers_dimensions(spark):
+    facts = spark.createDataFrame([("D", "C1", "USD"), ("D", "C2", "IX")],
+                                  "dataset_id string, COMMODITY string, UNIT_MEASURE string")
+    meta = spark.createDataFrame([
+        ("D", "COMMODITY", "C1", "COMMODITY_SHORT_NAME", "Copper"),
+        ("D", "COMMODITY", "C1", "COMMODITY_TOPIC", "unlisted"),
+        ("D", "UNIT_MEASURE", "USD", "INDICATOR_UINT", "dollars"),
+        ("D", "FREQ", "M", "TYPE_NAME", "monthly")],
+        "ds_code string, metadata_type string, attr_code string, metadata_attribute string, "
+        "metadata_value string")
+    out = metadata.enrich_from_metadata(facts, meta)
+    assert "COMMODITY_TOPIC" not in out.columns and "TYPE_NAME" not in out.columns
+    got = {r.COMMODITY: (r.COMMODITY_SHORT_NAME, r.INDICATOR_UNIT) for r in out.collect()}
+    assert got == {"C1": ("Copper", "dollars"), "C2": (None, None)}

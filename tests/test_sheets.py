@@ -53,3 +53,15 @@ def test_index_headers(inputs):
     assert got == [("f", 2, "Energy"), ("f", 3, "Metals")]
     assert sorted(tuple(r) for r in checks.check_index_headers(cells, names).collect()) == [
         ("f", "Energy"), ("f", "Metals")]
+
+
+def test_older_layout_takes_codes_from_a_sheet_row(spark):
+    p = "Monthly Prices"
+    cells = spark.createDataFrame([
+        ("f", p, 5, 2, "Copper"), ("f", p, 6, 2, "($/mt)"), ("f", p, 7, 2, "COPPER"),
+        ("f", p, 7, 1, "code"), ("f", p, 8, 1, "1995M01"), ("f", p, 8, 2, "2.5"),
+        ("f", p, 9, 1, "1995M02")], CELLS)
+    names = spark.createDataFrame([], NAMES)
+    rows = sheets.price_sheet_panel(cells, names, code_row=7).collect()
+    assert sorted((r.commodity_name, r.commodity_code, r.time_period, r.value) for r in rows) == [
+        ("Copper", "COPPER", "1995M01", 2.5), ("Copper", "COPPER", "1995M02", None)]
