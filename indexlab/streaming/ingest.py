@@ -6,10 +6,11 @@ text (binary order, null lowest).  A later delivery replaces an earlier one
 even when its value is null, and late rows count whatever their delay.
 
 Each micro-batch is reduced to its latest rows (a partial aggregation) and
-merged into the target.  The target is partitioned by a hash bucket of the
-key; a batch rewrites only the buckets it touches, with dynamic partition
-overwrite, after checkpointing the merged rows to the shared checkpoint
-folder (which cuts their lineage from the files being replaced).  The merge
+merged into the target.  The target is partitioned by the period's year and
+a hash bucket of the key: new deliveries mostly touch recent periods, so a
+batch rewrites only the (year, bucket) partitions it touches, with dynamic
+partition overwrite, after checkpointing the merged rows to the shared
+checkpoint folder (which cuts their lineage from the files being replaced).  The merge
 is a maximum, so replaying a batch after a failure changes nothing; with
 the stream's checkpoint location, a restart neither loses nor repeats rows.
 No streaming state is kept: the target table is the state.
@@ -29,6 +30,8 @@ from indexlab.tables import OBSERVATIONS, table_path
 SERIES_PERIOD_KEYS = ("dataset_id", "COMMODITY", "UNIT_MEASURE", "FREQ", "TIME_PERIOD")
 LATEST_COLUMNS = (*SERIES_PERIOD_KEYS, "OBS_VALUE", "extracted_at")
 BUCKET = "key_bucket"
+YEAR = "period_year"
+PARTITIONS = (YEAR, BUCKET)
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str] = SERIES_PERIOD_KEYS) -> DataFrame:
@@ -39,8 +42,26 @@ def latest_rows(df: DataFrame, keys: Sequence[str] = SERIES_PERIOD_KEYS) -> Data
         F.col("__best.extracted_at").alias("extracted_at"))
 
 
-def _bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _partitioned(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return df.withColumns({
+        YEAR: F.substring("TIME_PERIOD", 1, 4),
+        BUCKET: F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")})
+
+
+def _target_schema() -> T.StructType:
+    fields = [f for f in OBSERVATIONS.fields if f.name in LATEST_COLUMNS]
+    fields = sorted(fields, key=lambda f: LATEST_COLUMNS.index(f.name))
+    return T.StructType(fields + [T.StructField(YEAR, T.StringType()),
+                                  T.StructField(BUCKET, T.IntegerType())])
+
+
+def read_target(spark: SparkSession, target: str) -> DataFrame:
+    """The latest-row table, partition columns typed as written (no inference)."""
+    return spark.read.schema(_target_schema()).parquet(target)
+
+
+def _partition_id():
+    return F.concat_ws("/", F.coalesce(F.col(YEAR), F.lit("")), F.col(BUCKET).cast("string"))
 
 
 def _path_status(spark: SparkSession, path: str) -> tuple[bool, bool]:
@@ -59,21 +80,19 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 def merge_latest(batch: DataFrame, target: str, buckets: int,
                  keys: Sequence[str] = SERIES_PERIOD_KEYS) -> None:
-    """Merge one batch into the target table, rewriting only touched buckets."""
+    """Merge one batch into the target table, rewriting only touched partitions."""
     spark = batch.sparkSession
-    incoming = latest_rows(batch, keys).withColumn(BUCKET, _bucket(keys, buckets))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    incoming = _partitioned(latest_rows(batch, keys), keys, buckets)
+    touched = [r[0] for r in incoming.select(_partition_id()).distinct().collect()]
     if not touched:
         return
     rows = incoming
     if _table_exists(spark, target):
-        current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
+        current = read_target(spark, target).where(_partition_id().isin(touched))
         rows = current.select(*incoming.columns).unionByName(incoming)
-    merged = (latest_rows(rows.drop(BUCKET), keys)
-              .withColumn(BUCKET, _bucket(keys, buckets))
-              .checkpoint())
+    merged = _partitioned(latest_rows(rows.drop(*PARTITIONS), keys), keys, buckets).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+     .partitionBy(*PARTITIONS).parquet(target))
 
 
 def read_observation_stream(spark: SparkSession, path: str,
@@ -94,7 +113,7 @@ def read_observation_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int = 64,
+def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int = 16,
                   available_now: bool = True):
     """Start upserting ``stream`` into ``target``; progress is kept at ``progress``.
 
@@ -110,7 +129,7 @@ def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int =
 
 
 def observation_stream_ingest(spark: SparkSession, tables_dir: str,
-                              folder: str | None = None, buckets: int = 64) -> DataFrame:
+                              folder: str | None = None, buckets: int = 16) -> DataFrame:
     """Ingest the observations as a stream and return the latest-row table."""
     folder = folder or fresh_folder(spark, "observation-latest")
     stream = read_observation_stream(spark, table_path(tables_dir, "observations"))
@@ -118,7 +137,7 @@ def observation_stream_ingest(spark: SparkSession, tables_dir: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(f"{folder}/table").select(*LATEST_COLUMNS)
+    return read_target(spark, f"{folder}/table").select(*LATEST_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect): the latest-row table after every extract is in.
