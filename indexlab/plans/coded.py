@@ -264,7 +264,7 @@ def observation_snapshot(spark: SparkSession, tables_dir: str, path: str | None
     return snapshot_or_load(spark, path, build, refresh)
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Check SQL (DuckDB dialect, input tables registered as views under their
 # names).  Each statement restates what its job returns, as an independent check.
 
 #: Normalised label of a raw period, as a SQL expression over FREQ and TIME_PERIOD.

@@ -86,7 +86,7 @@ def ancestor_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.expand_up(edges(spark, tables_dir), UP_LEVELS)
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Check SQL (DuckDB dialect, input tables registered as views under their
 # names).  Each statement restates what its job returns, as an independent check.
 
 _EDGES = """SELECT 'WB' AS source, * FROM wb_parent_child

@@ -151,7 +151,7 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str, folder: str |
     return out
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Check SQL (DuckDB dialect, input tables registered as views under their
 # names).  Each statement restates what its job returns, as an independent check.
 
 INFERRED_NODES_SQL = f"""

@@ -107,7 +107,7 @@ def workbook_prices(spark: SparkSession, tables_dir: str,
         "time_period", "value", "pct_change", *[f"value_{y}index" for y in base_years])
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Check SQL (DuckDB dialect, input tables registered as views under their
 # names).  Each statement restates what its job returns, as an independent check.
 
 _UNIT_EXPR = """CASE WHEN raw_unit = '(2010=100)' THEN 'Index (2010=100)'

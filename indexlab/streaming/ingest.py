@@ -140,7 +140,7 @@ def observation_stream_ingest(spark: SparkSession, tables_dir: str,
     return read_target(spark, f"{folder}/table").select(*LATEST_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect): the latest-row table after every extract is in.
+# Check SQL (DuckDB dialect): the latest-row table after every extract is in.
 LATEST_ROWS_SQL = """
 SELECT dataset_id, COMMODITY, UNIT_MEASURE, FREQ, TIME_PERIOD, OBS_VALUE, extracted_at
 FROM (SELECT *, row_number() OVER (

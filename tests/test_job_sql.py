@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the sf0.01 tables and on the small
+"""Each job against its check SQL, on the sf0.01 tables and on the small
 tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -70,6 +70,6 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_its_sql(spark, folder, job, sql):
     path, con = folder
     assert_same(job(spark, path), con, sql)

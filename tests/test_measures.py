@@ -121,3 +121,19 @@ def test_properties(spark, values, scale, drop):
     in_base = [r.value_2010index for r in out if r.time_period.startswith("2010")]
     if in_base and all(v is not None for v in in_base):
         assert math.isclose(sum(in_base) / len(in_base), 100.0, rel_tol=1e-9)
+
+
+def test_many_copies_rebuild_in_chunks(spark):
+    """A heavily copied row is rebuilt from counts in many small chunks."""
+    rows = [("h", "2010M01", 8.0)] * 50 + [("h", "2011M01", 10.0)] * 30 + [("h", "2011M02", None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = add_measures(df, (2010,), copy_chunk=4).collect()
+    assert len(out) == len(rows)
+    jan10 = [r.pct_change for r in out if r.time_period == "2010M01"]
+    assert jan10.count(None) == 12 and jan10.count(0.0) == 38
+    jan11 = [r.pct_change for r in out if r.time_period == "2011M01"]
+    # the first twelve look back twelve ranks into the 2010 copies, the rest
+    # into earlier copies of their own period
+    assert jan11.count(25.0) == 12 and jan11.count(0.0) == 18
+    assert all(r.value_2010index == 100.0 for r in out if r.time_period == "2010M01")
+    assert all(r.value_2010index == 125.0 for r in out if r.time_period == "2011M01")

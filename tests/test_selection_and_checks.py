@@ -44,6 +44,7 @@ def test_yoy_check(spark):
 
 
 def test_definitions_and_inferred_rows(spark):
+    # series and definitions made up for the test
     info = spark.createDataFrame(
         [("WB", "W1", "", "$/kg"), ("WB", "W2", "", "$/kg"), ("IMF", "I1", "own", "USD")],
         "source string, commodity_code string, commodity_definition string, unit string")

@@ -13,6 +13,7 @@ NAMES = ("item_name string, wb_item_code string, imf_item_code string, import_na
 
 @pytest.fixture(scope="module")
 def inputs(spark):
+    # a sheet and crosswalk made up for the test
     p = "Monthly Prices"
     cells = [("f", p, r, 1, f"banner {r}") for r in range(1, 5)] + [
         ("f", p, 5, 2, "Ore, A.1 **"), ("f", p, 5, 3, "New"),

@@ -13,6 +13,7 @@ from indexlab.tables import DEFINITIONS
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
+    # definitions made up for the test, with awkward text on purpose
     rows = [("WB", "A", "plain", "", None),
             ("WB", "B", "spaces", "  lead and trail \n", "x"),
             ("WB", "C", 'quote " and, comma', "accents é – ü\r\nsecond line", None),

@@ -9,6 +9,7 @@ from indexlab.tables import OBSERVATIONS
 
 
 def _rows(items):
+    """Observation rows made up for the test."""
     out = []
     for i, (key, value, hour) in enumerate(items):
         out.append(("D", i, key, "USD", "M", "2010-01", value, None, None, None,
