@@ -90,7 +90,10 @@ def merge_latest(batch: DataFrame, target: str, buckets: int,
     if _table_exists(spark, target):
         current = read_target(spark, target).where(_partition_id().isin(touched))
         rows = current.select(*incoming.columns).unionByName(incoming)
-    merged = _partitioned(latest_rows(rows.drop(*PARTITIONS), keys), keys, buckets).checkpoint()
+    # one task per (year, bucket): one file per rewritten partition; the rows
+    # are already one per key, so copies cannot skew this exchange
+    merged = (_partitioned(latest_rows(rows.drop(*PARTITIONS), keys), keys, buckets)
+              .repartition(*PARTITIONS).checkpoint())
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(target))
 
@@ -113,7 +116,7 @@ def read_observation_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int = 16,
+def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int = 8,
                   available_now: bool = True):
     """Start upserting ``stream`` into ``target``; progress is kept at ``progress``.
 
@@ -129,7 +132,7 @@ def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int =
 
 
 def observation_stream_ingest(spark: SparkSession, tables_dir: str,
-                              folder: str | None = None, buckets: int = 16) -> DataFrame:
+                              folder: str | None = None, buckets: int = 8) -> DataFrame:
     """Ingest the observations as a stream and return the latest-row table."""
     folder = folder or fresh_folder(spark, "observation-latest")
     stream = read_observation_stream(spark, table_path(tables_dir, "observations"))
