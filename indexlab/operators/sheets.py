@@ -5,10 +5,12 @@ from 1.  Column 1 holds period labels, the other columns are series, and a
 few rows above the data hold each column's header and unit.  Cells are
 addressed by row and column, never by DataFrame order.
 
-Series columns of a file are a small table (one row per column), so the
-grid of data rows and series is a join on the file against that table,
-which adaptive execution broadcasts when its measured size allows.  Absent
-cells still give rows: the grid is left-joined to the cells.
+The grid of data rows and series columns is a join of the period cells
+(column 1, bounded by the calendar) with the series columns on the file.  A
+file is a hot key, since one workbook holds all its cells, so the join key is
+the file plus a spread bucket: each series column falls in one bucket by its
+number and the period cells are repeated in every bucket.  Absent cells
+still give rows: the grid is left-joined to the cells on (file, row, col).
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ INDEX_HEADER_ROWS, INDEX_DATA_ROW = (6, 9), 10
 INDEX_SHEET_UNIT = "Index (2010 = 100)"
 #: First year of data kept from the workbook.
 START_YEAR = 1992
+#: Buckets that spread the series columns of one file over tasks in the grid
+#: join; the period cells (one per data row) are repeated in each bucket.
+GRID_BUCKETS = 64
 
 
 def sheet_cells(cells: DataFrame, sheet: str) -> DataFrame:
@@ -82,7 +87,10 @@ def promote_header_row(cells: DataFrame, headers: DataFrame, data_row: int,
         "file", "row", F.col("text").alias("time_period"))
     if start_year is not None:
         periods = periods.where(period_year("time_period") >= start_year)
-    grid = periods.join(headers, "file")
+    periods = periods.withColumn("__bucket", F.explode(F.sequence(F.lit(0),
+                                                                  F.lit(GRID_BUCKETS - 1))))
+    headers = headers.withColumn("__bucket", F.pmod(F.col("col"), F.lit(GRID_BUCKETS)))
+    grid = periods.join(headers, ["file", "__bucket"]).drop("__bucket")
     body = cells.where((F.col("row") >= data_row) & (F.col("col") >= 2)).select(
         "file", "row", "col", "text")
     return grid.join(body, ["file", "row", "col"], "left")
