@@ -66,3 +66,34 @@ def test_older_layout_takes_codes_from_a_sheet_row(spark):
     rows = sheets.price_sheet_panel(cells, names, code_row=7).collect()
     assert sorted((r.commodity_name, r.commodity_code, r.time_period, r.value) for r in rows) == [
         ("Copper", "COPPER", "1995M01", 2.5), ("Copper", "COPPER", "1995M02", None)]
+
+
+def test_wide_sheet_grid_is_whole(spark):
+    # a made-up wide sheet: more series columns than grid buckets, two files,
+    # some data cells absent; every (file, period row, series column) appears once
+    p = "Monthly Prices"
+    width = sheets.GRID_BUCKETS * 2 + 5
+    cells = []
+    for f in ("a", "b"):
+        for c in range(2, width + 2):
+            cells += [(f, p, 5, c, f"S{c}"), (f, p, 6, c, "($/kg)")]
+        for r, label in enumerate(["1992M01", "1992M02", "1993M07"], start=7):
+            cells.append((f, p, r, 1, label))
+            cells += [(f, p, r, c, str(r * 1000 + c)) for c in range(2, width + 2) if c % 7]
+    df = spark.createDataFrame(cells, CELLS)
+    got = sorted((r.file, r.header, r.time_period, r.value)
+                 for r in sheets.price_sheet_panel(df, spark.createDataFrame([], NAMES)).collect())
+    want = sorted((f, f"S{c}", label, float(r * 1000 + c) if c % 7 else None)
+                  for f in ("a", "b") for c in range(2, width + 2)
+                  for r, label in enumerate(["1992M01", "1992M02", "1993M07"], start=7))
+    assert got == want
+
+
+def test_grid_join_is_keyed_by_file_and_bucket(spark, data_root):
+    import os
+
+    from indexlab.plans import workbook
+
+    df = workbook.price_sheet_panel(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "__bucket" in plan
