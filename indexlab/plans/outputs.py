@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from indexlab.operators import hierarchy
 from indexlab.operators import metadata as meta_ops
+from indexlab.operators.comparison import compare_publishers
 from indexlab.operators.reshape import unpivot_crosswalk
 from indexlab.operators.relational import lookup_join
 from indexlab.plans import coded, composition, workbook
@@ -113,6 +114,17 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, path: str | None = None
     return read_csv_table(spark, path, DEFINITIONS)
 
 
+def publisher_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both publishers' monthly indices and changes per shared item, side by side.
+
+    Items are those the crosswalk codes at both publishers; each side is the
+    mean over that publisher's series of the item in the month.  Months priced
+    by one publisher only keep their row with the other side null.
+    """
+    panel = _stacked_prices(spark, tables_dir).select(*PRICE_COLUMNS)
+    return compare_publishers(panel, read_table(spark, tables_dir, "item_names"))
+
+
 #: Display names of the dashboard tables.
 PRICES_DISPLAY = {c: c for c in PRICE_COLUMNS}
 METADATA_DISPLAY = {c: c for c in meta_ops.METADATA_COLUMNS}
