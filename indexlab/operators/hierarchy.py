@@ -15,7 +15,11 @@ Each level is one join of the paths with the edge table.  The edge table is
 a dimension (one row per node); the planner broadcasts it when its size
 estimate is under the broadcast threshold and uses sort-merge joins
 otherwise.  Names ride along the edges, so no level needs a separate name
-lookup.
+lookup.  A parent with very many children would put all of them in one task
+of a sort-merge join (the join keeps paths without children, so adaptive
+skew handling cannot split the children's side); such hot parents are found
+by counting children, and their children are spread over buckets that the
+paths reaching them are copied into.
 """
 
 from __future__ import annotations
@@ -28,6 +32,11 @@ from indexlab.session import checkpoint_dir
 
 #: Parent code of nodes that are attached to no tree; it is not a node.
 UNATTACHED_PARENT = "Unknown/None"
+#: Parents with more children than this are spread over CHILD_BUCKETS buckets
+#: in the downward expansion.  There are at most (edges / HOT_CHILDREN) such
+#: parents, which bounds the broadcast list of them.
+HOT_CHILDREN = 10_000
+CHILD_BUCKETS = 64
 
 
 def tag_edges(**edges_by_source: DataFrame) -> DataFrame:
@@ -80,25 +89,53 @@ def _nodes(edges: DataFrame) -> DataFrame:
             .groupBy("source", "item0").agg(F.max("item0_name").alias("item0_name")))
 
 
-def expand_down(edges: DataFrame, max_level: int = 5) -> DataFrame:
+def _hot_parents(kids: DataFrame, hot_children: int) -> DataFrame:
+    """``(__hs, __hp)``: parents with more than ``hot_children`` children, broadcast.
+
+    Their number is at most the number of edges over ``hot_children``.
+    """
+    fanout = kids.groupBy("__s", "__p").agg(F.count(F.lit(1)).alias("__fan"))
+    hot = fanout.where(F.col("__fan") > hot_children).select(
+        F.col("__s").alias("__hs"), F.col("__p").alias("__hp"))
+    return F.broadcast(hot)
+
+
+def expand_down(edges: DataFrame, max_level: int = 5, hot_children: int = HOT_CHILDREN,
+                buckets: int = CHILD_BUCKETS) -> DataFrame:
     """Every downward path of ``max_level`` levels from every node.
 
     Output: ``source, item0, item0_name`` and, for k = 1..max_level,
     ``item_dk, name_dk, weight_dk``.  Names are null unless ``edges`` has an
-    ``item_name`` column (see :func:`named_edges`).
+    ``item_name`` column (see :func:`named_edges`).  Children of parents with
+    more than ``hot_children`` children are spread over ``buckets``.
     """
     kids = _children(edges)
+    hot = _hot_parents(kids, hot_children)
+    kids = (kids.join(hot, (kids["__s"] == hot["__hs"]) & (kids["__p"] == hot["__hp"]), "left")
+            .withColumn("__kb", F.when(F.col("__hp").isNotNull(),
+                                       F.pmod(F.xxhash64("__c"), F.lit(buckets)))
+                        .otherwise(F.lit(0)))
+            .drop("__hs", "__hp"))
     cur = _nodes(edges)
     prev_item, prev_name, prev_w = F.col("item0"), F.col("item0_name"), F.lit(1.0)
     for k in range(1, max_level + 1):
-        j = cur.join(kids, (cur["source"] == kids["__s"]) & (prev_item == kids["__p"]), "left")
+        # a path at a hot parent is copied into every bucket of its children
+        cur = cur.join(hot, (cur["source"] == hot["__hs"]) & (prev_item == hot["__hp"]), "left")
+        spread = F.col("__hp").isNotNull()
+        cur = cur.withColumn("__b", F.explode(
+            F.when(spread, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
+            .otherwise(F.array(F.lit(0).cast("long")))))
+        j = cur.join(kids, (cur["source"] == kids["__s"]) & (prev_item == kids["__p"])
+                     & (cur["__b"] == kids["__kb"]), "left")
         leaf = F.col("__c").isNull()
+        # a hot parent always has children: a copy that met none in its bucket goes
+        j = j.where(~(spread & leaf))
         j = j.withColumns({
             f"item_d{k}": F.when(leaf, prev_item).otherwise(F.col("__c")),
             f"name_d{k}": F.when(leaf, prev_name).otherwise(F.col("__cn")),
             f"weight_d{k}": F.when(leaf, prev_w).otherwise(prev_w * F.col("__w")),
         })
-        cur = j.drop("__s", "__p", "__c", "__cn", "__w")
+        cur = j.drop("__s", "__p", "__c", "__cn", "__w", "__kb", "__b", "__hs", "__hp")
         prev_item, prev_name, prev_w = (F.col(f"item_d{k}"), F.col(f"name_d{k}"),
                                         F.col(f"weight_d{k}"))
     return cur

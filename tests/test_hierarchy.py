@@ -73,3 +73,20 @@ def test_up_and_down_agree_on_ancestor_pairs(spark, edges):
             continue
         if r.item is not None and r.weight is not None:
             assert down[(r.item, r.level, r.item0)] == pytest.approx(r.weight)
+
+
+def test_spreading_hot_parents_keeps_every_path(spark, edges, data_root):
+    import os
+
+    from indexlab.plans import composition
+
+    from collections import Counter
+
+    # every parent with two or more children counts as hot; paths must not change
+    spread_small = Counter(h.expand_down(edges, 4, hot_children=1, buckets=3).collect())
+    assert spread_small and spread_small == Counter(h.expand_down(edges, 4).collect())
+    real = composition.edges(spark, os.path.join(data_root, "sf0.01"))
+    plain = h.expand_down(real, 5)
+    spread = h.expand_down(real, 5, hot_children=3, buckets=8)
+    assert plain.count() == spread.count()
+    assert plain.exceptAll(spread).isEmpty() and spread.exceptAll(plain).isEmpty()
