@@ -239,3 +239,36 @@ def series_coverage(df: DataFrame, keys: Sequence[str] | None = None,
             .otherwise(F.year("last_start") - F.year("first_start") + 1))
     return g.select(*keys, F.col(_FREQ).alias("frequency"), "rows", "periods", "first_start",
                     "last_start", (span - F.col("periods")).cast("long").alias("missing_periods"))
+
+
+def annual_means(df: DataFrame, keys: Sequence[str] | None = None,
+                 period: str = "time_period", value: str = "value",
+                 index: str | None = "value_2010index") -> DataFrame:
+    """Calendar-year means of the monthly rows of each series.
+
+    Rows of one month (repeat deliveries and revisions) are averaged first,
+    so each month weighs one.  One row per series and year with at least one
+    valid monthly label (``YYYYMmm``): ``months`` counts the months with a
+    value, ``mean_value`` (and ``mean_index`` when ``index`` is given)
+    average the monthly means, and ``annual_change`` is the percent change of
+    ``mean_value`` on the series' mean of the year before; null when that
+    year has no row, either mean is null, or the earlier mean is 0.  Both
+    aggregations combine map-side; the window then sees one row per year.
+    """
+    if keys is None:
+        keys = [c for c in df.columns if c not in (period, value, index)]
+    keys = list(keys)
+    monthly = df.where((period_frequency(period) == "M") & period_start(period).isNotNull())
+    month_aggs = [F.avg(value).alias("__v")]
+    if index is not None:
+        month_aggs.append(F.avg(index).alias("__i"))
+    months = monthly.groupBy(*keys, F.col(period).alias("__p")).agg(*month_aggs)
+    aggs = [F.count("__v").alias("months"), F.avg("__v").alias("mean_value")]
+    if index is not None:
+        aggs.append(F.avg("__i").alias("mean_index"))
+    years = months.groupBy(*keys, period_year("__p").alias("year")).agg(*aggs)
+    w = Window.partitionBy(*keys).orderBy("year")
+    before = F.lag(F.struct("year", "mean_value"), 1).over(w)
+    change = F.when(before["year"] == F.col("year") - 1,
+                    (F.try_divide(F.col("mean_value"), before["mean_value"]) - 1) * 100)
+    return years.withColumn("annual_change", change)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexlab.operators import hierarchy
+from indexlab.operators import hierarchy, measures
 from indexlab.operators import metadata as meta_ops
 from indexlab.operators.comparison import compare_publishers
 from indexlab.operators.reshape import unpivot_crosswalk
@@ -125,6 +125,19 @@ def publisher_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_publishers(panel, read_table(spark, tables_dir, "item_names"))
 
 
+def annual_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar-year means of both publishers' monthly prices and 2010 indices.
+
+    Series are (source, provenance, code, name, unit) of the stacked prices;
+    each year carries the months present and the change of the annual mean.
+    """
+    keys = ["source", "source_full", "commodity_code", "commodity_name", "unit"]
+    panel = _stacked_prices(spark, tables_dir).select(*keys, "time_period", "value",
+                                                      "value_2010index")
+    return measures.annual_means(panel, keys).select(
+        *keys, "year", "months", "mean_value", "mean_index", "annual_change")
+
+
 #: Display names of the dashboard tables.
 PRICES_DISPLAY = {c: c for c in PRICE_COLUMNS}
 METADATA_DISPLAY = {c: c for c in meta_ops.METADATA_COLUMNS}

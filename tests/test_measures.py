@@ -137,3 +137,48 @@ def test_many_copies_rebuild_in_chunks(spark):
     assert jan11.count(25.0) == 12 and jan11.count(0.0) == 18
     assert all(r.value_2010index == 100.0 for r in out if r.time_period == "2010M01")
     assert all(r.value_2010index == 125.0 for r in out if r.time_period == "2011M01")
+
+
+def test_annual_means_match_brute_force(spark):
+    from collections import defaultdict
+
+    from indexlab.operators.measures import annual_means
+
+    # made-up monthly prices: a gap year, a null value, a zero mean year, a
+    # month delivered three times, a quarterly row that must be ignored and a
+    # malformed label
+    rows = [("S", f"{y}M{m:02d}", v, i) for y, m, v, i in [
+        (2000, 1, 10.0, 100.0), (2000, 2, 20.0, 200.0), (2000, 2, 26.0, 260.0),
+        (2000, 2, 26.0, 260.0), (2001, 1, 30.0, None),
+        (2001, 2, None, 50.0), (2003, 5, 8.0, 80.0), (2004, 1, 0.0, 0.0),
+        (2005, 1, 4.0, 40.0)]] + [("S", "2001Q1", 99.0, 99.0), ("S", "2002M13", 5.0, 5.0),
+                                  ("T", "2000M01", 1.0, None)]
+    df = spark.createDataFrame(rows, "code string, time_period string, value double, "
+                                     "value_2010index double")
+    got = {(r.code, r.year): (r.months, r.mean_value, r.mean_index, r.annual_change)
+           for r in annual_means(df, ["code"]).collect()}
+
+    def mean(xs):
+        xs = [x for x in xs if x is not None]
+        return sum(xs) / len(xs) if xs else None
+
+    per_month = defaultdict(list)
+    for code, tp, v, i in rows:
+        if "M" in tp and 1 <= int(tp[5:]) <= 12:
+            per_month[(code, tp)].append((v, i))
+    by = defaultdict(list)
+    for (code, tp), vs in per_month.items():
+        by[(code, int(tp[:4]))].append((mean([v for v, _ in vs]), mean([i for _, i in vs])))
+
+    want = {}
+    for (code, year), vs in by.items():
+        mv = mean([v for v, _ in vs])
+        prev = by.get((code, year - 1))
+        pm = mean([v for v, _ in prev]) if prev else None
+        change = (mv / pm - 1) * 100 if mv is not None and pm not in (None, 0) else None
+        want[(code, year)] = (sum(v is not None for v, _ in vs), mv, mean([i for _, i in vs]),
+                              change)
+    assert got.keys() == want.keys()
+    for k, expected in want.items():
+        for g, w in zip(got[k], expected):
+            assert g is None if w is None else g == pytest.approx(w)
