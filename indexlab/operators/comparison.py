@@ -24,7 +24,7 @@ COMPARED = ("value_2010index", "value_2016index", "pct_change")
 
 def monthly_by_code(panel: DataFrame, source: str, measures: Sequence[str] = COMPARED,
                     prefix: str | None = None) -> DataFrame:
-    """One row per (code, month) of one publisher: mean of each measure over its series.
+    """One row per (code, month) of one publisher: mean of each measure over its rows.
 
     Only valid monthly labels (``YYYYMmm``) are kept.  ``series`` counts the
     rows averaged.  The aggregation is partial on the map side.

@@ -118,7 +118,8 @@ def publisher_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both publishers' monthly indices and changes per shared item, side by side.
 
     Items are those the crosswalk codes at both publishers; each side is the
-    mean over that publisher's series of the item in the month.  Months priced
+    mean over that publisher's rows of the item in the month (all its series,
+    repeat deliveries included).  Months priced
     by one publisher only keep their row with the other side null.
     """
     panel = _stacked_prices(spark, tables_dir).select(*PRICE_COLUMNS)
