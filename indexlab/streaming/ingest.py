@@ -83,17 +83,20 @@ def merge_latest(batch: DataFrame, target: str, buckets: int,
     """Merge one batch into the target table, rewriting only touched partitions."""
     spark = batch.sparkSession
     incoming = _partitioned(latest_rows(batch, keys), keys, buckets)
-    touched = [r[0] for r in incoming.select(_partition_id()).distinct().collect()]
-    if not touched:
-        return
-    rows = incoming
     if _table_exists(spark, target):
+        touched = [r[0] for r in incoming.select(_partition_id()).distinct().collect()]
+        if not touched:
+            return
         current = read_target(spark, target).where(_partition_id().isin(touched))
         rows = current.select(*incoming.columns).unionByName(incoming)
+        # checkpointed, since the write below replaces the files it reads
+        merged = (_partitioned(latest_rows(rows.drop(*PARTITIONS), keys), keys, buckets)
+                  .repartition(*PARTITIONS).checkpoint())
+    else:
+        # the first batch: its latest rows are the table
+        merged = incoming.repartition(*PARTITIONS)
     # one task per (year, bucket): one file per rewritten partition; the rows
     # are already one per key, so copies cannot skew this exchange
-    merged = (_partitioned(latest_rows(rows.drop(*PARTITIONS), keys), keys, buckets)
-              .repartition(*PARTITIONS).checkpoint())
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(target))
 
