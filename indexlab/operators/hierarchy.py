@@ -19,7 +19,9 @@ lookup.  A parent with very many children would put all of them in one task
 of a sort-merge join (the join keeps paths without children, so adaptive
 skew handling cannot split the children's side); such hot parents are found
 by counting children, and their children are spread over buckets that the
-paths reaching them are copied into.
+paths reaching them are copied into.  The hot parents are found by one small
+aggregation, and their codes, at most (edges / HOT_CHILDREN), are passed to
+the plan as literals.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from indexlab.session import checkpoint_dir
 UNATTACHED_PARENT = "Unknown/None"
 #: Parents with more children than this are spread over CHILD_BUCKETS buckets
 #: in the downward expansion.  There are at most (edges / HOT_CHILDREN) such
-#: parents, which bounds the broadcast list of them.
+#: parents, which bounds the list of their codes taken into the plan.
 HOT_CHILDREN = 10_000
 CHILD_BUCKETS = 64
 
@@ -89,15 +91,26 @@ def _nodes(edges: DataFrame) -> DataFrame:
             .groupBy("source", "item0").agg(F.max("item0_name").alias("item0_name")))
 
 
-def _hot_parents(kids: DataFrame, hot_children: int) -> DataFrame:
-    """``(__hs, __hp)``: parents with more than ``hot_children`` children, broadcast.
+def _hot_parents(kids: DataFrame, hot_children: int) -> dict[str, list[str]]:
+    """Codes of parents with more than ``hot_children`` children, per source.
 
-    Their number is at most the number of edges over ``hot_children``.
+    A small aggregation; at most (edges / ``hot_children``) codes reach the
+    driver, and usually none.
     """
-    fanout = kids.groupBy("__s", "__p").agg(F.count(F.lit(1)).alias("__fan"))
-    hot = fanout.where(F.col("__fan") > hot_children).select(
-        F.col("__s").alias("__hs"), F.col("__p").alias("__hp"))
-    return F.broadcast(hot)
+    rows = (kids.where(F.col("__p").isNotNull()).groupBy("__s", "__p")
+            .agg(F.count(F.lit(1)).alias("__fan"))
+            .where(F.col("__fan") > hot_children).select("__s", "__p").collect())
+    hot: dict[str, list[str]] = {}
+    for source, parent in rows:
+        hot.setdefault(source, []).append(parent)
+    return hot
+
+
+def _is_hot(hot: dict[str, list[str]], source: Column, parent: Column) -> Column:
+    cond = F.lit(False)
+    for src, parents in hot.items():
+        cond = cond | ((source == src) & parent.isin(*parents))
+    return cond
 
 
 def expand_down(edges: DataFrame, max_level: int = 5, hot_children: int = HOT_CHILDREN,
@@ -111,31 +124,33 @@ def expand_down(edges: DataFrame, max_level: int = 5, hot_children: int = HOT_CH
     """
     kids = _children(edges)
     hot = _hot_parents(kids, hot_children)
-    kids = (kids.join(hot, (kids["__s"] == hot["__hs"]) & (kids["__p"] == hot["__hp"]), "left")
-            .withColumn("__kb", F.when(F.col("__hp").isNotNull(),
-                                       F.pmod(F.xxhash64("__c"), F.lit(buckets)))
-                        .otherwise(F.lit(0)))
-            .drop("__hs", "__hp"))
+    if hot:
+        kids = kids.withColumn("__kb", F.when(_is_hot(hot, F.col("__s"), F.col("__p")),
+                                              F.pmod(F.xxhash64("__c"), F.lit(buckets)))
+                               .otherwise(F.lit(0)))
     cur = _nodes(edges)
     prev_item, prev_name, prev_w = F.col("item0"), F.col("item0_name"), F.lit(1.0)
     for k in range(1, max_level + 1):
-        # a path at a hot parent is copied into every bucket of its children
-        cur = cur.join(hot, (cur["source"] == hot["__hs"]) & (prev_item == hot["__hp"]), "left")
-        spread = F.col("__hp").isNotNull()
-        cur = cur.withColumn("__b", F.explode(
-            F.when(spread, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
-            .otherwise(F.array(F.lit(0).cast("long")))))
-        j = cur.join(kids, (cur["source"] == kids["__s"]) & (prev_item == kids["__p"])
-                     & (cur["__b"] == kids["__kb"]), "left")
         leaf = F.col("__c").isNull()
-        # a hot parent always has children: a copy that met none in its bucket goes
-        j = j.where(~(spread & leaf))
+        if hot:
+            # a path at a hot parent is copied into every bucket of its children
+            spread = _is_hot(hot, F.col("source"), prev_item)
+            cur = cur.withColumns({"__hot": spread, "__b": F.explode(
+                F.when(spread, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
+                .otherwise(F.array(F.lit(0).cast("long"))))})
+        on = (cur["source"] == kids["__s"]) & (prev_item == kids["__p"])
+        if hot:
+            j = cur.join(kids, on & (cur["__b"] == kids["__kb"]), "left")
+            # a hot parent always has children: a copy that met none in its bucket goes
+            j = j.where(~(F.col("__hot") & leaf))
+        else:
+            j = cur.join(kids, on, "left")
         j = j.withColumns({
             f"item_d{k}": F.when(leaf, prev_item).otherwise(F.col("__c")),
             f"name_d{k}": F.when(leaf, prev_name).otherwise(F.col("__cn")),
             f"weight_d{k}": F.when(leaf, prev_w).otherwise(prev_w * F.col("__w")),
         })
-        cur = j.drop("__s", "__p", "__c", "__cn", "__w", "__kb", "__b", "__hs", "__hp")
+        cur = j.drop("__s", "__p", "__c", "__cn", "__w", "__kb", "__b", "__hot")
         prev_item, prev_name, prev_w = (F.col(f"item_d{k}"), F.col(f"name_d{k}"),
                                         F.col(f"weight_d{k}"))
     return cur
