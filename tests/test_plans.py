@@ -28,7 +28,8 @@ JOBS = [coded.normalize_period_job, coded.period_calendar, coded.unit_label_job,
         composition.downward_paths, composition.descendant_levels, composition.ancestor_shares,
         workbook.price_sheet_panel, workbook.index_sheet_panel, workbook.workbook_prices,
         workbook.price_header_reconciliation, workbook.price_header_check,
-        outputs.wb_definition_lookup, outputs.series_metadata]
+        outputs.wb_definition_lookup, outputs.series_metadata, outputs.publisher_comparison,
+        outputs.annual_averages]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
