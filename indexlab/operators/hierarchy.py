@@ -17,11 +17,10 @@ estimate is under the broadcast threshold and uses sort-merge joins
 otherwise.  Names ride along the edges, so no level needs a separate name
 lookup.  A parent with very many children would put all of them in one task
 of a sort-merge join (the join keeps paths without children, so adaptive
-skew handling cannot split the children's side); such hot parents are found
-by counting children, and their children are spread over buckets that the
-paths reaching them are copied into.  The hot parents are found by one small
-aggregation, and their codes, at most (edges / HOT_CHILDREN), are passed to
-the plan as literals.
+skew handling cannot split the children's side).  Such hot parents are found
+by one small count of children; their codes, at most (edges / HOT_CHILDREN),
+enter the plan as literals, and their children are spread over buckets that
+the paths reaching them are copied into.
 """
 
 from __future__ import annotations
