@@ -13,6 +13,8 @@ partition overwrite, after checkpointing the merged rows to the shared
 checkpoint folder (which cuts their lineage from the files being replaced).  The merge
 is a maximum, so replaying a batch after a failure changes nothing; with
 the stream's checkpoint location, a restart neither loses nor repeats rows.
+The bucket count is recorded in the table folder on the first write, and a
+merge with another count is refused, since a key must stay in its bucket.
 No streaming state is kept: the target table is the state.
 """
 
@@ -78,12 +80,51 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return _path_status(spark, path)[0]
 
 
+#: File in the table folder recording its bucket count; Spark's readers skip
+#: names that start with an underscore.
+LAYOUT_FILE = "_layout"
+
+
+def _layout_path(spark: SparkSession, target: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{LAYOUT_FILE}")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def recorded_buckets(spark: SparkSession, target: str) -> int | None:
+    """The bucket count a latest-row table was written with, if recorded."""
+    fs, hpath = _layout_path(spark, target)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    return int(line.split("=", 1)[1])
+
+
+def _record_buckets(spark: SparkSession, target: str, buckets: int) -> None:
+    fs, hpath = _layout_path(spark, target)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(f"buckets={buckets}\n".encode()))
+    finally:
+        out.close()
+
+
 def merge_latest(batch: DataFrame, target: str, buckets: int,
                  keys: Sequence[str] = SERIES_PERIOD_KEYS) -> None:
     """Merge one batch into the target table, rewriting only touched partitions."""
     spark = batch.sparkSession
     incoming = _partitioned(latest_rows(batch, keys), keys, buckets)
-    if _table_exists(spark, target):
+    exists = _table_exists(spark, target)
+    if exists:
+        # a key must fall in the bucket it was first written to
+        recorded = recorded_buckets(spark, target)
+        if recorded is not None and recorded != buckets:
+            raise ValueError(f"{target} is bucketed {recorded} ways, not {buckets}")
         touched = [r[0] for r in incoming.select(_partition_id()).distinct().collect()]
         if not touched:
             return
@@ -99,6 +140,8 @@ def merge_latest(batch: DataFrame, target: str, buckets: int,
     # are already one per key, so copies cannot skew this exchange
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(target))
+    if not exists:
+        _record_buckets(spark, target, buckets)
 
 
 def read_observation_stream(spark: SparkSession, path: str,

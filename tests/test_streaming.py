@@ -39,3 +39,22 @@ def test_increments_restart_and_late_rows(spark, tmp_path):
     # a restart with nothing new changes nothing and repeats nothing
     assert _run(spark, landing, target, progress) == result
     assert spark.read.parquet(target).count() == 5
+
+
+def test_bucket_count_is_recorded_and_enforced(spark, tmp_path):
+    import pytest
+
+    from indexlab.streaming.ingest import merge_latest, recorded_buckets
+
+    target = str(tmp_path / "table")
+    rows = spark.createDataFrame(_rows([("A", "1", 5), ("B", "2", 5)]), OBSERVATIONS)
+    merge_latest(rows, target, 4)
+    assert recorded_buckets(spark, target) == 4
+    # the layout file is not read as data
+    assert spark.read.parquet(target).count() == 2
+    later = spark.createDataFrame(_rows([("A", "3", 6)]), OBSERVATIONS)
+    with pytest.raises(ValueError, match="bucketed 4 ways"):
+        merge_latest(later, target, 8)
+    merge_latest(later, target, 4)
+    assert {r.COMMODITY: r.OBS_VALUE for r in spark.read.parquet(target).collect()} == {
+        "A": "3", "B": "2"}
