@@ -32,6 +32,8 @@ from indexlab.tables import OBSERVATIONS, table_path
 SERIES_PERIOD_KEYS = ("dataset_id", "COMMODITY", "UNIT_MEASURE", "FREQ", "TIME_PERIOD")
 LATEST_COLUMNS = (*SERIES_PERIOD_KEYS, "OBS_VALUE", "extracted_at")
 BUCKET = "key_bucket"
+#: Key buckets of a new latest-row table; grow it with the table's size.
+DEFAULT_BUCKETS = 8
 YEAR = "period_year"
 PARTITIONS = (YEAR, BUCKET)
 
@@ -114,17 +116,24 @@ def _record_buckets(spark: SparkSession, target: str, buckets: int) -> None:
         out.close()
 
 
-def merge_latest(batch: DataFrame, target: str, buckets: int,
+def merge_latest(batch: DataFrame, target: str, buckets: int | None = None,
                  keys: Sequence[str] = SERIES_PERIOD_KEYS) -> None:
-    """Merge one batch into the target table, rewriting only touched partitions."""
+    """Merge one batch into the target table, rewriting only touched partitions.
+
+    ``buckets`` defaults to the count recorded with an existing table, or
+    :data:`DEFAULT_BUCKETS` for a new one; another count than the recorded
+    one is refused.
+    """
     spark = batch.sparkSession
-    incoming = _partitioned(latest_rows(batch, keys), keys, buckets)
     exists = _table_exists(spark, target)
-    if exists:
+    recorded = recorded_buckets(spark, target) if exists else None
+    if buckets is None:
+        buckets = recorded or DEFAULT_BUCKETS
+    elif recorded is not None and recorded != buckets:
         # a key must fall in the bucket it was first written to
-        recorded = recorded_buckets(spark, target)
-        if recorded is not None and recorded != buckets:
-            raise ValueError(f"{target} is bucketed {recorded} ways, not {buckets}")
+        raise ValueError(f"{target} is bucketed {recorded} ways, not {buckets}")
+    incoming = _partitioned(latest_rows(batch, keys), keys, buckets)
+    if exists:
         touched = [r[0] for r in incoming.select(_partition_id()).distinct().collect()]
         if not touched:
             return
@@ -162,7 +171,7 @@ def read_observation_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int = 8,
+def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int | None = None,
                   available_now: bool = True):
     """Start upserting ``stream`` into ``target``; progress is kept at ``progress``.
 
@@ -178,7 +187,7 @@ def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int =
 
 
 def observation_stream_ingest(spark: SparkSession, tables_dir: str,
-                              folder: str | None = None, buckets: int = 8) -> DataFrame:
+                              folder: str | None = None, buckets: int | None = None) -> DataFrame:
     """Ingest the observations as a stream and return the latest-row table."""
     folder = folder or fresh_folder(spark, "observation-latest")
     stream = read_observation_stream(spark, table_path(tables_dir, "observations"))

@@ -55,6 +55,7 @@ def test_bucket_count_is_recorded_and_enforced(spark, tmp_path):
     later = spark.createDataFrame(_rows([("A", "3", 6)]), OBSERVATIONS)
     with pytest.raises(ValueError, match="bucketed 4 ways"):
         merge_latest(later, target, 8)
-    merge_latest(later, target, 4)
+    # without a count, the recorded one is used
+    merge_latest(later, target)
     assert {r.COMMODITY: r.OBS_VALUE for r in spark.read.parquet(target).collect()} == {
         "A": "3", "B": "2"}
