@@ -102,6 +102,28 @@ def test_collect_extracts_and_snapshot(spark, tmp_path):
     assert sorted(first.collect()) == sorted(again.collect())
 
 
+def test_extracts_with_different_columns_read_alike(spark, tmp_path):
+    import datetime as dt
+
+    from indexlab.sources.extracts import read_extracts
+    from indexlab.tables import OBSERVATIONS
+
+    # two made-up extracts: the older one lacks UNIT_MULT and REF_AREA
+    at = dt.datetime(2026, 11, 2)
+    old = spark.createDataFrame(
+        [("D", 1, "C", "USD", "M", "2010-01", "1.5", "P1M", at)],
+        "dataset_id string, rownum bigint, COMMODITY string, UNIT_MEASURE string, FREQ string, "
+        "TIME_PERIOD string, OBS_VALUE string, TIME_FORMAT string, extracted_at timestamp")
+    new = spark.createDataFrame(
+        [("D", 2, "C", "USD", "M", "2010-02", "2.5", "0", "P1M", "W00", at)], OBSERVATIONS)
+    old.write.parquet(str(tmp_path / "landed" / "a"))
+    new.write.parquet(str(tmp_path / "landed" / "b"))
+    got = read_extracts(spark, str(tmp_path / "landed" / "*"))
+    assert got.schema == OBSERVATIONS
+    rows = {r.rownum: (r.UNIT_MULT, r.REF_AREA, r.OBS_VALUE) for r in got.collect()}
+    assert rows == {1: (None, None, "1.5"), 2: ("0", "W00", "2.5")}
+
+
 def test_publish_split_by_publisher(spark, tmp_path):
     df = spark.createDataFrame([("n", "WB", "c1"), ("n", "IMF", "c2")],
                                "item_name string, source string, item_code string")
