@@ -43,3 +43,16 @@ def test_scans_prune_columns(spark, data_root):
     plan = _plan(coded.frequency_presence(spark, os.path.join(data_root, "sf0.001")))
     read = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert read and all("OBS_VALUE" not in line for line in read)
+
+
+def test_price_branch_reads_only_the_columns_it_uses(spark, data_root):
+    import re
+
+    plan = _plan(coded.coded_prices(spark, os.path.join(data_root, "sf0.001")))
+    scans = [line for line in plan.splitlines()
+             if "FileScan" in line and "observations.parquet" in line]
+    assert scans
+    for line in scans:
+        cols = re.search(r"FileScan \w+ \[([^\]]*)\]", line).group(1)
+        names = {c.split("#")[0] for c in cols.split(",")}
+        assert not names & {"rownum", "UNIT_MULT", "TIME_FORMAT", "REF_AREA", "extracted_at"}
