@@ -77,11 +77,13 @@ def latest_delivery(panel: DataFrame) -> DataFrame:
 
     Workbooks are monthly deliveries whose histories overlap and whose
     recent months are revised; the latest file (greatest name, since names
-    end in the delivery month) wins.  A partial aggregation, so a hot series
-    costs one row per task before the shuffle.
+    end in the delivery month) wins; should one file carry the series twice,
+    its greatest value wins, so the choice never depends on row order.  A
+    partial aggregation, so a hot series costs one row per task before the
+    shuffle.
     """
     keys = ["header", "commodity_name", "commodity_code", "unit", "time_period"]
-    return panel.groupBy(*keys).agg(F.max_by("value", "file").alias("value"))
+    return panel.groupBy(*keys).agg(F.max_by("value", F.struct("file", "value")).alias("value"))
 
 
 def workbook_panel(cells: DataFrame, names: DataFrame) -> DataFrame:

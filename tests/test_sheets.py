@@ -97,3 +97,19 @@ def test_grid_join_is_keyed_by_file_and_bucket(spark, data_root):
     df = workbook.price_sheet_panel(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "__bucket" in plan
+
+
+def test_latest_delivery_wins_and_ties_are_stable(spark):
+    from indexlab.plans.workbook import latest_delivery
+
+    # made-up panel rows: two deliveries, and one header twice in the later file
+    rows = [("prices_202501.xlsx", "H", "N", "C", "u", "2020M01", 1.0),
+            ("prices_202502.xlsx", "H", "N", "C", "u", "2020M01", None),
+            ("prices_202502.xlsx", "H", "N", "C", "u", "2020M01", 3.0),
+            ("prices_202502.xlsx", "H", "N", "C", "u", "2020M01", 2.0),
+            ("prices_202501.xlsx", "H", "N", "C", "u", "2020M02", 5.0)]
+    panel = spark.createDataFrame(rows, "file string, header string, commodity_name string, "
+                                        "commodity_code string, unit string, "
+                                        "time_period string, value double")
+    got = {r.time_period: r.value for r in latest_delivery(panel).collect()}
+    assert got == {"2020M01": 3.0, "2020M02": 5.0}
