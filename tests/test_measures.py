@@ -182,3 +182,20 @@ def test_annual_means_match_brute_force(spark):
     for k, expected in want.items():
         for g, w in zip(got[k], expected):
             assert g is None if w is None else g == pytest.approx(w)
+
+
+def test_one_hot_group_is_rebuilt_by_several_tasks(spark):
+    # a made-up series whose one period was delivered 2,000 times
+    rows = [("S", "2011M01", 5.0)] * 2000 + [("S", "2010M01", 4.0)]
+    df = spark.createDataFrame(rows, "k string, time_period string, value double")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = add_measures(df, (2010,), keys=["k"], copy_chunk=100)
+        sizes = out.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sum(sizes) == len(rows)
+    # twenty chunks of 100 copies, hashed over the shuffle partitions
+    assert sum(1 for s in sizes if s) > 1 and max(sizes) < 2000
