@@ -2,8 +2,9 @@
 
 The package turns publisher extracts (coded observations with attribute
 metadata, and decoded spreadsheet cells) into one harmonised panel, adds
-year-over-year change and base-year indices, expands weighted index trees and
-reports data-quality problems.  Every operator is a function from DataFrames
+year-over-year change and base-year indices, compares the two publishers and
+averages by year, expands weighted index trees and reports data-quality
+problems.  Every operator is a function from DataFrames
 to a DataFrame (or a Column), so it composes with ``DataFrame.transform`` and
 leaves planning to Catalyst.
 
@@ -11,7 +12,7 @@ Subpackages:
 
 * ``functions``  - column expressions (period labels, value cleaning, units)
 * ``operators``  - table operators (filters, reshaping, joins, measures,
-  hierarchies, sheet decoding, checks)
+  publisher comparison, hierarchies, sheet decoding, checks)
 * ``sources``    - readers and writers (CSV, parquet tables, workbooks,
   extract snapshots, dashboard publishing)
 * ``plans``      - end-to-end jobs that read the input tables and return the
