@@ -250,11 +250,11 @@ def descendants_full_depth(edges: DataFrame, max_iterations: int = 1000) -> Data
 
     ``(source, item0, level, item_x, weight)``.  The depth ``L`` of a source
     is its longest downward path, at least 1; paths that reach a leaf earlier
-    repeat the leaf through level ``L``.  Expansion proceeds one level per
-    iteration from a frontier of open paths; each frontier is checkpointed to
-    the session's shared checkpoint folder, which cuts lineage and survives
-    executor loss.  The loop ends when no path can be extended (edges are
-    assumed acyclic; ``max_iterations`` stops a cyclic input).
+    repeat the leaf through level ``L``.  Expansion proceeds two levels per
+    iteration from a frontier of open paths; each iteration's frontier is
+    checkpointed to the session's shared checkpoint folder, which cuts lineage
+    and survives executor loss.  The loop ends when no path can be extended
+    (edges are assumed acyclic; ``max_iterations`` stops a cyclic input).
     """
     checkpoint_dir(edges.sparkSession)
     kids = edges.select(F.col("source").alias("__s"), F.col("parent_code").alias("__p"),
@@ -266,18 +266,29 @@ def descendants_full_depth(edges: DataFrame, max_iterations: int = 1000) -> Data
                         F.lit(1.0).alias("weight"), F.lit(0).alias("level")))
     emitted: list[DataFrame] = []
     closed: list[DataFrame] = []
+    def ended(paths: DataFrame) -> DataFrame:
+        is_parent = (paths["source"] == parents["__s"]) & (paths["item_x"] == parents["__p"])
+        return paths.join(parents, is_parent, "left_anti")
+
+    def step(paths: DataFrame) -> DataFrame:
+        return (paths.join(kids, (paths["source"] == kids["__s"])
+                           & (paths["item_x"] == kids["__p"]), "inner")
+                .select("source", "item0", F.col("__c").alias("item_x"),
+                        (F.col("weight") * F.col("__w")).alias("weight"),
+                        (F.col("level") + 1).alias("level")))
+
+    # two levels per iteration: only every second frontier is written out;
+    # the level between is one join away from the last checkpoint
     for _ in range(max_iterations):
-        is_parent = (frontier["source"] == parents["__s"]) & (frontier["item_x"] == parents["__p"])
-        closed.append(frontier.join(parents, is_parent, "left_anti"))
-        nxt = (frontier.join(kids, (frontier["source"] == kids["__s"])
-                             & (frontier["item_x"] == kids["__p"]), "inner")
-               .select("source", "item0", F.col("__c").alias("item_x"),
-                       (F.col("weight") * F.col("__w")).alias("weight"),
-                       (F.col("level") + 1).alias("level"))
-               .checkpoint())
+        closed.append(ended(frontier))
+        middle = step(frontier)
+        closed.append(ended(middle))
+        nxt = step(middle).checkpoint()
         if nxt.isEmpty():
+            if not middle.isEmpty():
+                emitted.append(middle)
             break
-        emitted.append(nxt)
+        emitted += [middle, nxt]
         frontier = nxt
     else:
         raise RuntimeError("tree deeper than max_iterations; is there a cycle?")

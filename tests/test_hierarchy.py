@@ -90,3 +90,28 @@ def test_spreading_hot_parents_keeps_every_path(spark, edges, data_root):
     spread = h.expand_down(real, 5, hot_children=3, buckets=8)
     assert plain.count() == spread.count()
     assert plain.exceptAll(spread).isEmpty() and spread.exceptAll(plain).isEmpty()
+
+
+def test_full_depth_walk_stops_on_a_cycle(spark):
+    # made-up edges where P and Q are each other's parent
+    cyclic = h.tag_edges(T=spark.createDataFrame(
+        [("Q", None, "P", None, 0.5), ("P", None, "Q", None, 0.5)], EDGE_SCHEMA))
+    with pytest.raises(RuntimeError, match="cycle"):
+        h.descendants_full_depth(cyclic, max_iterations=3)
+
+
+def test_full_depth_walk_of_odd_and_even_depths(spark, edges):
+    # the forest is three edges deep from ROOT; a chain adds an even depth
+    got = {(r.item0, r.level, r.item_x) for r in h.descendants_full_depth(edges).collect()}
+    assert ("ROOT", 3, "X") in got and ("ROOT", 3, "K") in got
+    assert max(level for _, level, _ in got) == 3
+    chain = h.tag_edges(T=spark.createDataFrame(
+        [(None, None, "A", None, None), ("A", None, "B", None, 2.0),
+         ("B", None, "C", None, 3.0), ("C", None, "D", None, 5.0), ("D", None, "E", None, 7.0)],
+        EDGE_SCHEMA))
+    rows = {(r.item0, r.level, r.item_x): r.weight
+            for r in h.descendants_full_depth(chain).collect()}
+    assert max(level for _, level, _ in rows) == 4
+    assert rows[("A", 4, "E")] == pytest.approx(210.0)
+    assert rows[("C", 4, "E")] == pytest.approx(35.0)
+    assert rows[("E", 4, "E")] == 1.0
