@@ -506,8 +506,14 @@ WITH panel AS ({_PANEL}),
 SELECT dataset_id, commodity_code, unit_measure, time_period, value, pct_change FROM yoy
 """
 
-MEASURES_SQL = f"""
-WITH panel AS ({_PANEL}),
+def measures_sql(panel: str) -> str:
+    """SQL adding ``pct_change`` and the 2010 and 2016 indices to a panel query.
+
+    ``panel`` returns ``(dataset_id, commodity_code, unit_measure,
+    time_period, value)``; the first three columns are the series key.
+    """
+    return f"""
+WITH panel AS ({panel}),
 b10 AS ({_base_sql(2010)}), b16 AS ({_base_sql(2016)}),
 {_YOY[len("WITH "):]}
 SELECT y.dataset_id, y.commodity_code, y.unit_measure, y.time_period, y.value, y.pct_change,
@@ -518,6 +524,33 @@ LEFT JOIN b10 ON {_SAME_SERIES.format(a="y", b="b10")}
 LEFT JOIN b16 ON {_SAME_SERIES.format(a="y", b="b16")}
 """
 
+
+MEASURES_SQL = measures_sql(_PANEL)
+
+#: The IMF branch: selected series, measures, then provenance, names and units.
+CODED_PRICES_SQL = f"""
+WITH measured AS ({measures_sql(
+    _PANEL.replace("FROM observations", f"FROM ({SELECTED_SERIES_SQL})"))}),
+ds AS (SELECT dataset_id, max(dataset_name) AS dataset_name FROM datasets GROUP BY dataset_id),
+c AS (SELECT ds_code, attr_code,
+             max(CASE WHEN metadata_attribute = 'COMMODITY_SHORT_NAME' THEN metadata_value END) AS n,
+             max(CASE WHEN metadata_attribute = 'COMMODITY_DEFINITION' THEN metadata_value END) AS d
+      FROM indicator_meta WHERE metadata_type = 'COMMODITY' GROUP BY ds_code, attr_code),
+u AS (SELECT ds_code, attr_code,
+             max(CASE WHEN metadata_attribute = 'UNIT_MEASURE_NAME' THEN metadata_value END) AS n
+      FROM indicator_meta WHERE metadata_type = 'UNIT_MEASURE' GROUP BY ds_code, attr_code)
+SELECT 'IMF' AS source, 'IMF: ' || ds.dataset_name AS source_full, m.dataset_id,
+       m.commodity_code, c.n AS commodity_name, c.d AS commodity_definition,
+       CASE WHEN m.unit_measure = 'IX' THEN 'Index (2016 = 100)' ELSE u.n END AS unit,
+       m.time_period, m.value, m.pct_change, m.value_2010index, m.value_2016index
+FROM measured m
+LEFT JOIN ds ON m.dataset_id IS NOT DISTINCT FROM ds.dataset_id
+LEFT JOIN c ON m.dataset_id IS NOT DISTINCT FROM c.ds_code
+  AND m.commodity_code IS NOT DISTINCT FROM c.attr_code
+LEFT JOIN u ON m.dataset_id IS NOT DISTINCT FROM u.ds_code
+  AND m.unit_measure IS NOT DISTINCT FROM u.attr_code
+"""
+
 YOY_MISMATCHES_SQL = f"""
 WITH m AS (
   SELECT dataset_id, COMMODITY, UNIT_MEASURE,

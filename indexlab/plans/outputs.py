@@ -198,3 +198,62 @@ WHERE n.wb_item_code IS NOT NULL
 """
 
 DEFINITIONS_SQL = "SELECT * FROM wb_definitions"
+
+#: Both branches stacked, with the descriptor columns.
+_STACKED_SQL = f"""
+SELECT source, source_full, commodity_code, commodity_name, commodity_definition, unit,
+       time_period, value, pct_change, value_2010index, value_2016index
+FROM ({coded.CODED_PRICES_SQL})
+UNION ALL
+SELECT source, source_full, commodity_code, commodity_name, commodity_definition, unit,
+       time_period, value, pct_change, value_2010index, value_2016index
+FROM ({workbook.WORKBOOK_PRICES_SQL})"""
+
+COMBINED_PRICES_SQL = f"""
+SELECT {", ".join(PRICE_COLUMNS)} FROM ({_STACKED_SQL})
+"""
+
+_VALID_MONTH = "regexp_full_match(time_period, '[0-9]{4}M(0[1-9]|1[0-2])')"
+
+ANNUAL_AVERAGES_SQL = f"""
+WITH months AS (
+  SELECT source, source_full, commodity_code, commodity_name, unit, time_period,
+         avg(value) AS v, avg(value_2010index) AS i
+  FROM ({_STACKED_SQL}) WHERE {_VALID_MONTH} GROUP BY ALL),
+years AS (
+  SELECT source, source_full, commodity_code, commodity_name, unit,
+         CAST(substr(time_period, 1, 4) AS INTEGER) AS year,
+         count(v) AS months, avg(v) AS mean_value, avg(i) AS mean_index
+  FROM months GROUP BY ALL)
+SELECT *,
+  CASE WHEN lag(year) OVER w = year - 1
+       THEN (mean_value / nullif(lag(mean_value) OVER w, 0) - 1) * 100 END AS annual_change
+FROM years
+WINDOW w AS (PARTITION BY source, source_full, commodity_code, commodity_name, unit ORDER BY year)
+"""
+
+
+def _side_sql(source: str) -> str:
+    return f"""SELECT commodity_code AS code, time_period, avg(value_2010index) AS i10,
+         avg(value_2016index) AS i16, avg(pct_change) AS pc, count(*) AS n
+  FROM ({_STACKED_SQL}) WHERE source = '{source}' AND {_VALID_MONTH}
+  GROUP BY commodity_code, time_period"""
+
+
+PUBLISHER_COMPARISON_SQL = f"""
+WITH pairs AS (SELECT item_name, wb_item_code, imf_item_code FROM item_names
+               WHERE wb_item_code IS NOT NULL AND imf_item_code IS NOT NULL),
+l AS (SELECT p.*, s.* FROM pairs p JOIN ({_side_sql("WB")}) s ON s.code = p.wb_item_code),
+r AS (SELECT p.*, s.* FROM pairs p JOIN ({_side_sql("IMF")}) s ON s.code = p.imf_item_code)
+SELECT coalesce(l.item_name, r.item_name) AS item_name,
+       coalesce(l.wb_item_code, r.wb_item_code) AS wb_item_code,
+       coalesce(l.imf_item_code, r.imf_item_code) AS imf_item_code,
+       coalesce(l.time_period, r.time_period) AS time_period,
+       l.i10 AS wb_value_2010index, l.i16 AS wb_value_2016index, l.pc AS wb_pct_change,
+       r.i10 AS imf_value_2010index, r.i16 AS imf_value_2016index, r.pc AS imf_pct_change,
+       r.i10 - l.i10 AS index_gap_2010, r.i16 - l.i16 AS index_gap_2016,
+       l.n AS wb_series, r.n AS imf_series
+FROM l FULL OUTER JOIN r
+  ON l.item_name = r.item_name AND l.wb_item_code = r.wb_item_code
+ AND l.imf_item_code = r.imf_item_code AND l.time_period = r.time_period
+"""

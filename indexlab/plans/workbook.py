@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from indexlab.functions.values import clean_unit as unit_of
 from indexlab.operators import checks, measures, sheets
 from indexlab.operators.metadata import WB_SOURCE, WB_SOURCE_FULL
+from indexlab.plans import coded
 from indexlab.tables import read_table
 
 BASE_YEARS = (2010, 2016)
@@ -206,3 +207,30 @@ PRICE_PANEL_SQL = _sheet_panel_sql(
     _UNIT_EXPR.replace("raw_unit", "s.raw_unit"), "import_name_wb")
 INDEX_PANEL_SQL = _sheet_panel_sql(
     "Monthly Indices", _INDEX_HEADERS, 10, "'Index (2010 = 100)'", "import_name_wb_index")
+
+#: The World Bank branch: both sheet panels, the latest delivery per series,
+#: header and period (ties in one file: the greater value), then measures
+#: keyed by (code, name, unit).
+WORKBOOK_PRICES_SQL = f"""
+WITH both_sheets AS (SELECT * FROM ({PRICE_PANEL_SQL})
+                     UNION ALL SELECT * FROM ({INDEX_PANEL_SQL})),
+latest_file AS (
+  SELECT header, commodity_name, commodity_code, unit, time_period, max(file) AS file
+  FROM both_sheets GROUP BY ALL),
+latest AS (
+  SELECT b.header, b.commodity_name, b.commodity_code, b.unit, b.time_period,
+         max(b.value) AS value
+  FROM both_sheets b JOIN latest_file l
+    ON b.file = l.file AND b.header IS NOT DISTINCT FROM l.header
+   AND b.commodity_name IS NOT DISTINCT FROM l.commodity_name
+   AND b.commodity_code IS NOT DISTINCT FROM l.commodity_code
+   AND b.unit IS NOT DISTINCT FROM l.unit AND b.time_period IS NOT DISTINCT FROM l.time_period
+  GROUP BY ALL),
+measured AS ({coded.measures_sql(
+    "SELECT commodity_name AS dataset_id, commodity_code, unit AS unit_measure, time_period, "
+    "value FROM latest")})
+SELECT '{WB_SOURCE}' AS source, '{WB_SOURCE_FULL}' AS source_full, commodity_code,
+       dataset_id AS commodity_name, '' AS commodity_definition, unit_measure AS unit,
+       time_period, value, pct_change, value_2010index, value_2016index
+FROM measured
+"""

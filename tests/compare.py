@@ -49,3 +49,25 @@ def assert_same(df, con, sql: str) -> None:
     assert not only_ours and not only_theirs, (
         f"{sum(only_ours.values())} rows only in Spark, e.g. {list(only_ours)[:3]}; "
         f"{sum(only_theirs.values())} only in SQL, e.g. {list(only_theirs)[:3]}")
+
+
+def assert_close_by_key(df, con, sql: str, nkeys: int, rel: float = 1e-9) -> None:
+    """Rows matched on their first ``nkeys`` columns (a unique key), other values
+    equal, numbers within ``rel`` relative difference.
+
+    For results averaged in stages, where summation order differs between
+    engines in the last bits.
+    """
+    ours = [tuple(r) for r in df.collect()]
+    theirs = con.execute(sql).fetchall()
+    assert len(df.columns) == len(con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description)
+    mine = {r[:nkeys]: r[nkeys:] for r in ours}
+    other = {tuple(r[:nkeys]): tuple(r[nkeys:]) for r in theirs}
+    assert len(mine) == len(ours) and len(other) == len(theirs), "key is not unique"
+    assert mine.keys() == other.keys()
+    for key, values in mine.items():
+        for a, b in zip(values, other[key]):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-12), (key, a, b)
+            else:
+                assert a == b, (key, a, b)

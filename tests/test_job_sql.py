@@ -9,7 +9,7 @@ import pytest
 
 from indexlab.plans import coded, composition, outputs, workbook
 from indexlab.streaming import ingest
-from tests.compare import assert_same, duck
+from tests.compare import assert_close_by_key, assert_same, duck
 
 CASES = [
     (coded.normalize_period_job, coded.NORMALIZED_PERIODS_SQL),
@@ -33,6 +33,9 @@ CASES = [
     (coded.add_measures, coded.MEASURES_SQL),
     (coded.yoy_reconciliation, coded.YOY_MISMATCHES_SQL),
     (coded.observation_snapshot, coded.CATALOGUED_SNAPSHOT_SQL),
+    (coded.coded_prices, coded.CODED_PRICES_SQL),
+    (workbook.workbook_prices, workbook.WORKBOOK_PRICES_SQL),
+    (outputs.combined_prices, outputs.COMBINED_PRICES_SQL),
     (composition.item_crosswalk, composition.CROSSWALK_SQL),
     (composition.tagged_edges, composition.TAGGED_EDGES_SQL),
     (composition.ancestor_shares, composition.ANCESTOR_SHARES_SQL),
@@ -73,3 +76,16 @@ def folder(request, data_root):
 def test_job_matches_its_sql(spark, folder, job, sql):
     path, con = folder
     assert_same(job(spark, path), con, sql)
+
+
+#: Jobs that average in stages, with the number of leading key columns.
+KEYED = [
+    (outputs.annual_averages, outputs.ANNUAL_AVERAGES_SQL, 6),
+    (outputs.publisher_comparison, outputs.PUBLISHER_COMPARISON_SQL, 4),
+]
+
+
+@pytest.mark.parametrize("job,sql,nkeys", KEYED, ids=[c[0].__name__ for c in KEYED])
+def test_averaging_job_matches_its_sql(spark, folder, job, sql, nkeys):
+    path, con = folder
+    assert_close_by_key(job(spark, path), con, sql, nkeys)
