@@ -527,18 +527,23 @@ LEFT JOIN b16 ON {_SAME_SERIES.format(a="y", b="b16")}
 
 MEASURES_SQL = measures_sql(_PANEL)
 
-#: The IMF branch: selected series, measures, then provenance, names and units.
-CODED_PRICES_SQL = f"""
-WITH measured AS ({measures_sql(
-    _PANEL.replace("FROM observations", f"FROM ({SELECTED_SERIES_SQL})"))}),
-ds AS (SELECT dataset_id, max(dataset_name) AS dataset_name FROM datasets GROUP BY dataset_id),
+#: Common table expressions ``ds`` (dataset name), ``c`` (commodity name ``n``
+#: and definition ``d``) and ``u`` (unit name ``n``) for decoding IMF series.
+DESCRIPTOR_LOOKUP_CTES = """ds AS (SELECT dataset_id, max(dataset_name) AS dataset_name FROM datasets
+       GROUP BY dataset_id),
 c AS (SELECT ds_code, attr_code,
              max(CASE WHEN metadata_attribute = 'COMMODITY_SHORT_NAME' THEN metadata_value END) AS n,
              max(CASE WHEN metadata_attribute = 'COMMODITY_DEFINITION' THEN metadata_value END) AS d
       FROM indicator_meta WHERE metadata_type = 'COMMODITY' GROUP BY ds_code, attr_code),
 u AS (SELECT ds_code, attr_code,
              max(CASE WHEN metadata_attribute = 'UNIT_MEASURE_NAME' THEN metadata_value END) AS n
-      FROM indicator_meta WHERE metadata_type = 'UNIT_MEASURE' GROUP BY ds_code, attr_code)
+      FROM indicator_meta WHERE metadata_type = 'UNIT_MEASURE' GROUP BY ds_code, attr_code)"""
+
+#: The IMF branch: selected series, measures, then provenance, names and units.
+CODED_PRICES_SQL = f"""
+WITH measured AS ({measures_sql(
+    _PANEL.replace("FROM observations", f"FROM ({SELECTED_SERIES_SQL})"))}),
+{DESCRIPTOR_LOOKUP_CTES}
 SELECT 'IMF' AS source, 'IMF: ' || ds.dataset_name AS source_full, m.dataset_id,
        m.commodity_code, c.n AS commodity_name, c.d AS commodity_definition,
        CASE WHEN m.unit_measure = 'IX' THEN 'Index (2016 = 100)' ELSE u.n END AS unit,

@@ -257,3 +257,32 @@ FROM l FULL OUTER JOIN r
   ON l.item_name = r.item_name AND l.wb_item_code = r.wb_item_code
  AND l.imf_item_code = r.imf_item_code AND l.time_period = r.time_period
 """
+
+SERIES_METADATA_SQL = f"""
+WITH {coded.DESCRIPTOR_LOOKUP_CTES},
+imf_series AS (SELECT DISTINCT dataset_id, COMMODITY AS commodity_code,
+                      UNIT_MEASURE AS unit_measure FROM ({coded.SELECTED_SERIES_SQL})),
+imf AS (
+  SELECT 'IMF' AS source, 'IMF: ' || ds.dataset_name AS source_full, s.commodity_code,
+         c.n AS commodity_name, c.d AS commodity_definition,
+         CASE WHEN s.unit_measure = 'IX' THEN 'Index (2016 = 100)' ELSE u.n END AS unit
+  FROM imf_series s
+  LEFT JOIN ds ON s.dataset_id IS NOT DISTINCT FROM ds.dataset_id
+  LEFT JOIN c ON s.dataset_id IS NOT DISTINCT FROM c.ds_code
+    AND s.commodity_code IS NOT DISTINCT FROM c.attr_code
+  LEFT JOIN u ON s.dataset_id IS NOT DISTINCT FROM u.ds_code
+    AND s.unit_measure IS NOT DISTINCT FROM u.attr_code),
+wb AS (
+  SELECT DISTINCT '{meta_ops.WB_SOURCE}' AS source, '{meta_ops.WB_SOURCE_FULL}' AS source_full,
+         commodity_code, commodity_name, '' AS commodity_definition, unit
+  FROM (SELECT * FROM ({workbook.PRICE_PANEL_SQL})
+        UNION ALL SELECT * FROM ({workbook.INDEX_PANEL_SQL}))),
+descriptors AS (SELECT DISTINCT * FROM (SELECT * FROM imf UNION ALL SELECT * FROM wb))
+SELECT d.source, d.source_full, d.commodity_code, d.commodity_name,
+       CASE WHEN d.source = '{meta_ops.WB_SOURCE}' THEN w.definition
+            ELSE d.commodity_definition END AS commodity_definition, d.unit
+FROM descriptors d LEFT JOIN wb_definitions w
+  ON w.source IS NOT DISTINCT FROM d.source AND w.commodity_code IS NOT DISTINCT FROM d.commodity_code
+UNION ALL
+SELECT * FROM ({INFERRED_NODES_SQL})
+"""

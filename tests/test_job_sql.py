@@ -36,6 +36,7 @@ CASES = [
     (coded.coded_prices, coded.CODED_PRICES_SQL),
     (workbook.workbook_prices, workbook.WORKBOOK_PRICES_SQL),
     (outputs.combined_prices, outputs.COMBINED_PRICES_SQL),
+    (outputs.series_metadata, outputs.SERIES_METADATA_SQL),
     (composition.item_crosswalk, composition.CROSSWALK_SQL),
     (composition.tagged_edges, composition.TAGGED_EDGES_SQL),
     (composition.ancestor_shares, composition.ANCESTOR_SHARES_SQL),
