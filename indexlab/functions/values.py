@@ -8,9 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A decimal number: optional sign, digits with an optional point and
-#: fraction (or a point and fraction), and an optional exponent, with white
-#: space around it allowed.
-DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
+#: fraction, and an optional exponent, with white space around it allowed.
+DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?)([eE][+-]?[0-9]+)?)\s*$"
 
 #: Texts that publishers use for "no value": the exact text ``0`` and ``...``.
 VALUE_SENTINELS = ("0", "...")

@@ -15,12 +15,9 @@ Each level is one join of the paths with the edge table.  The edge table is
 a dimension (one row per node); the planner broadcasts it when its size
 estimate is under the broadcast threshold and uses sort-merge joins
 otherwise.  Names ride along the edges, so no level needs a separate name
-lookup.  A parent with very many children would put all of them in one task
-of a sort-merge join (the join keeps paths without children, so adaptive
-skew handling cannot split the children's side).  Such hot parents are found
-by one small count of children; their codes, at most (edges / HOT_CHILDREN),
-enter the plan as literals, and their children are spread over buckets that
-the paths reaching them are copied into.
+lookup.  A node without children gets itself as its only child, at weight 1, so
+every level is a plain inner join, which adaptive execution can split on both
+sides when one parent has very many children.
 """
 
 from __future__ import annotations
@@ -33,11 +30,6 @@ from indexlab.session import checkpoint_dir
 
 #: Parent code of nodes that are attached to no tree; it is not a node.
 UNATTACHED_PARENT = "Unknown/None"
-#: Parents with more children than this are spread over CHILD_BUCKETS buckets
-#: in the downward expansion.  There are at most (edges / HOT_CHILDREN) such
-#: parents, which bounds the list of their codes taken into the plan.
-HOT_CHILDREN = 10_000
-CHILD_BUCKETS = 64
 
 
 def tag_edges(**edges_by_source: DataFrame) -> DataFrame:
@@ -90,68 +82,26 @@ def _nodes(edges: DataFrame) -> DataFrame:
             .groupBy("source", "item0").agg(F.max("item0_name").alias("item0_name")))
 
 
-def _hot_parents(kids: DataFrame, hot_children: int) -> dict[str, list[str]]:
-    """Codes of parents with more than ``hot_children`` children, per source.
-
-    A small aggregation; at most (edges / ``hot_children``) codes reach the
-    driver, and usually none.
-    """
-    rows = (kids.where(F.col("__p").isNotNull()).groupBy("__s", "__p")
-            .agg(F.count(F.lit(1)).alias("__fan"))
-            .where(F.col("__fan") > hot_children).select("__s", "__p").collect())
-    hot: dict[str, list[str]] = {}
-    for source, parent in rows:
-        hot.setdefault(source, []).append(parent)
-    return hot
-
-
-def _is_hot(hot: dict[str, list[str]], source: Column, parent: Column) -> Column:
-    cond = F.lit(False)
-    for src, parents in hot.items():
-        cond = cond | ((source == src) & parent.isin(*parents))
-    return cond
-
-
-def expand_down(edges: DataFrame, max_level: int = 5, hot_children: int = HOT_CHILDREN,
-                buckets: int = CHILD_BUCKETS) -> DataFrame:
+def expand_down(edges: DataFrame, max_level: int = 5) -> DataFrame:
     """Every downward path of ``max_level`` levels from every node.
 
     Output: ``source, item0, item0_name`` and, for k = 1..max_level,
     ``item_dk, name_dk, weight_dk``.  Names are null unless ``edges`` has an
-    ``item_name`` column (see :func:`named_edges`).  Children of parents with
-    more than ``hot_children`` children are spread over ``buckets``.
+    ``item_name`` column (see :func:`named_edges`).
     """
-    kids = _children(edges)
-    hot = _hot_parents(kids, hot_children)
-    if hot:
-        kids = kids.withColumn("__kb", F.when(_is_hot(hot, F.col("__s"), F.col("__p")),
-                                              F.pmod(F.xxhash64("__c"), F.lit(buckets)))
-                               .otherwise(F.lit(0)))
-    cur = _nodes(edges)
-    prev_item, prev_name, prev_w = F.col("item0"), F.col("item0_name"), F.lit(1.0)
+    kids, cur = _children(edges), _nodes(edges)
+    is_parent = (cur["source"] == kids["__s"]) & (cur["item0"] == kids["__p"])
+    ends = cur.join(kids, is_parent, "left_anti").select(
+        F.col("source").alias("__s"), F.col("item0").alias("__p"), F.col("item0").alias("__c"),
+        F.col("item0_name").alias("__cn"), F.lit(1.0).alias("__w"))
+    kids = kids.unionByName(ends)
+    prev_item, prev_w = F.col("item0"), F.lit(1.0)
     for k in range(1, max_level + 1):
-        leaf = F.col("__c").isNull()
-        if hot:
-            # a path at a hot parent is copied into every bucket of its children
-            spread = _is_hot(hot, F.col("source"), prev_item)
-            cur = cur.withColumns({"__hot": spread, "__b": F.explode(
-                F.when(spread, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
-                .otherwise(F.array(F.lit(0).cast("long"))))})
-        on = (cur["source"] == kids["__s"]) & (prev_item == kids["__p"])
-        if hot:
-            j = cur.join(kids, on & (cur["__b"] == kids["__kb"]), "left")
-            # a hot parent always has children: a copy that met none in its bucket goes
-            j = j.where(~(F.col("__hot") & leaf))
-        else:
-            j = cur.join(kids, on, "left")
-        j = j.withColumns({
-            f"item_d{k}": F.when(leaf, prev_item).otherwise(F.col("__c")),
-            f"name_d{k}": F.when(leaf, prev_name).otherwise(F.col("__cn")),
-            f"weight_d{k}": F.when(leaf, prev_w).otherwise(prev_w * F.col("__w")),
-        })
-        cur = j.drop("__s", "__p", "__c", "__cn", "__w", "__kb", "__b", "__hot")
-        prev_item, prev_name, prev_w = (F.col(f"item_d{k}"), F.col(f"name_d{k}"),
-                                        F.col(f"weight_d{k}"))
+        on = (F.col("source") == F.col("__s")) & (prev_item == F.col("__p"))
+        cur = (cur.join(kids, on).withColumn("__w", prev_w * F.col("__w"))
+               .withColumnsRenamed({"__c": f"item_d{k}", "__cn": f"name_d{k}", "__w": f"weight_d{k}"})
+               .drop("__s", "__p"))
+        prev_item, prev_w = F.col(f"item_d{k}"), F.col(f"weight_d{k}")
     return cur
 
 
@@ -245,7 +195,7 @@ def expand_up(edges: DataFrame, levels: int = 6) -> DataFrame:
     return cur.select("source", "item0", F.inline(F.array(*parts)))
 
 
-def descendants_full_depth(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def descendants_full_depth(edges: DataFrame) -> DataFrame:
     """Every node's descendants at every level down to its tree's full depth.
 
     ``(source, item0, level, item_x, weight)``.  The depth ``L`` of a source
@@ -254,7 +204,7 @@ def descendants_full_depth(edges: DataFrame, max_iterations: int = 1000) -> Data
     iteration from a frontier of open paths; each iteration's frontier is
     checkpointed to the session's shared checkpoint folder, which cuts lineage
     and survives executor loss.  The loop ends when no path can be extended
-    (edges are assumed acyclic; ``max_iterations`` stops a cyclic input).
+    A start that comes back as its own descendant is on a cycle, which raises.
     """
     checkpoint_dir(edges.sparkSession)
     kids = edges.select(F.col("source").alias("__s"), F.col("parent_code").alias("__p"),
@@ -279,7 +229,7 @@ def descendants_full_depth(edges: DataFrame, max_iterations: int = 1000) -> Data
 
     # two levels per iteration: only every second frontier is written out;
     # the level between is one join away from the last checkpoint
-    for _ in range(max_iterations):
+    while True:
         closed.append(ended(frontier))
         middle = step(frontier)
         closed.append(ended(middle))
@@ -288,10 +238,11 @@ def descendants_full_depth(edges: DataFrame, max_iterations: int = 1000) -> Data
             if not middle.isEmpty():
                 emitted.append(middle)
             break
+        # around a cycle of n nodes a start is back after n levels, and again after 2 n
+        if not nxt.where("item_x = item0").isEmpty():
+            raise RuntimeError("a node is its own descendant: the edges hold a cycle")
         emitted += [middle, nxt]
         frontier = nxt
-    else:
-        raise RuntimeError("tree deeper than max_iterations; is there a cycle?")
 
     walked = emitted[0] if emitted else None
     for df in emitted[1:]:
@@ -306,7 +257,7 @@ def descendants_full_depth(edges: DataFrame, max_iterations: int = 1000) -> Data
     ended = closed[0]
     for df in closed[1:]:
         ended = ended.unionByName(df)
-    carried = (ended.join(depth, ended["source"] == depth["__ds"])
+    carried = (ended.join(F.broadcast(depth), ended["source"] == depth["__ds"])
                .where(F.col("level") < F.col("__depth"))
                .select("source", "item0", "item_x", "weight",
                        F.explode(F.sequence(F.col("level") + 1, F.col("__depth"))).alias("level")))

@@ -22,6 +22,7 @@ from indexlab.operators.relational import lookup_join
 from indexlab.operators.reshape import pivot_attributes
 from indexlab.session import fresh_folder
 from indexlab.sources.extracts import collect_extracts, read_extracts, snapshot_or_load
+from indexlab.streaming.ingest import latest_rows
 from indexlab.tables import read_table, table_path
 
 #: Base years of the published indices.
@@ -150,6 +151,7 @@ def decode(obs: DataFrame, datasets: DataFrame, meta: DataFrame) -> DataFrame:
     out = lookup_join(obs, datasets, ["dataset_id"])
     out = lookup_join(out, commodity, {"dataset_id": "ds_code", "COMMODITY": "attr_code"})
     out = lookup_join(out, units, {"dataset_id": "ds_code", "UNIT_MEASURE": "attr_code"})
+    out = out.withColumn("source", F.lit(meta_ops.IMF_SOURCE))  # also for datasets not listed
     return out.withColumnsRenamed({"COMMODITY_SHORT_NAME": "commodity_name",
                                    "COMMODITY_DEFINITION": "commodity_definition",
                                    "UNIT_MEASURE_NAME": "unit_measure_name"})
@@ -215,11 +217,22 @@ def yoy_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "time_period", "pct_change", "published")
 
 
+def latest_periods(obs: DataFrame) -> DataFrame:
+    """The latest delivered row of every series and period.
+
+    Months written with one digit and with two are the same period.
+    """
+    month = F.regexp_replace("TIME_PERIOD", "^([0-9]{4})-([0-9])$", "$1-0$2")
+    return latest_rows(obs.withColumn("TIME_PERIOD", F.when(F.col("FREQ") == "M", month)
+                                      .otherwise(F.col("TIME_PERIOD"))))
+
+
 def coded_prices(spark: SparkSession, tables_dir: str,
                  base_years: tuple[int, ...] = BASE_YEARS) -> DataFrame:
     """IMF branch of the prices table.
 
-    Chooses the non-redundant series, labels periods and units, cleans
+    Chooses the non-redundant series, keeps the latest delivery of every period
+    (a superseded row would shift the comparison with a year earlier), labels periods and units, cleans
     values and adds measures over the narrow series key (dataset, commodity,
     unit).  Names, definitions and unit labels are looked up afterwards on
     the small per-series dimension tables, so the long descriptor texts are
@@ -227,7 +240,7 @@ def coded_prices(spark: SparkSession, tables_dir: str,
     """
     obs = _obs(spark, tables_dir)
     kept = selection.select_coded_series(obs)
-    panel = coded_panel(kept)
+    panel = coded_panel(latest_periods(kept))
     measured = measures.add_measures(panel, base_years, SERIES)
     meta = read_table(spark, tables_dir, "indicator_meta")
     commodity = pivot_attributes(meta, "COMMODITY", ["COMMODITY_SHORT_NAME",
@@ -236,7 +249,7 @@ def coded_prices(spark: SparkSession, tables_dir: str,
     out = lookup_join(out, commodity, {"dataset_id": "ds_code", "commodity_code": "attr_code"})
     out = lookup_join(out, unit_names(meta), {"dataset_id": "ds_code",
                                               "unit_measure": "attr_code"})
-    return out.select("source", "source_full", "dataset_id", "commodity_code",
+    return out.select(F.lit(meta_ops.IMF_SOURCE).alias("source"), "source_full", "dataset_id", "commodity_code",
                       F.col("COMMODITY_SHORT_NAME").alias("commodity_name"),
                       F.col("COMMODITY_DEFINITION").alias("commodity_definition"),
                       unit_label("unit_measure", "UNIT_MEASURE_NAME").alias("unit"),
@@ -278,9 +291,9 @@ PERIOD_LABEL_EXPR = """CASE WHEN FREQ IS NULL OR TIME_PERIOD IS NULL THEN NULL
 #: Number of a raw value text, as a SQL expression over a column ``{raw}``.
 CLEAN_VALUE_EXPR = r"""CASE WHEN {raw} IS NULL OR {raw} IN ('0', '...') THEN NULL
   WHEN NOT isfinite(TRY_CAST(regexp_extract({raw},
-      '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE)) THEN NULL
+      '^\s*([+-]?([0-9]+(\.[0-9]*)?)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE)) THEN NULL
   ELSE TRY_CAST(regexp_extract({raw},
-      '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE) END"""
+      '^\s*([+-]?([0-9]+(\.[0-9]*)?)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE) END"""
 
 NORMALIZED_PERIODS_SQL = f"""
 SELECT FREQ, TIME_PERIOD, {PERIOD_LABEL_EXPR} AS time_period
@@ -540,9 +553,19 @@ u AS (SELECT ds_code, attr_code,
       FROM indicator_meta WHERE metadata_type = 'UNIT_MEASURE' GROUP BY ds_code, attr_code)"""
 
 #: The IMF branch: selected series, measures, then provenance, names and units.
+_LATEST_SELECTED = f"""SELECT * REPLACE (
+    CASE WHEN FREQ = 'M' THEN regexp_replace(TIME_PERIOD, '^([0-9]{{4}})-([0-9])$', '\\1-0\\2')
+         ELSE TIME_PERIOD END AS TIME_PERIOD)
+  FROM ({SELECTED_SERIES_SQL})
+  QUALIFY row_number() OVER (
+    PARTITION BY dataset_id, COMMODITY, UNIT_MEASURE, FREQ,
+      CASE WHEN FREQ = 'M' THEN regexp_replace(TIME_PERIOD, '^([0-9]{{4}})-([0-9])$', '\\1-0\\2')
+           ELSE TIME_PERIOD END
+    ORDER BY extracted_at DESC, OBS_VALUE DESC NULLS LAST) = 1"""
+
 CODED_PRICES_SQL = f"""
 WITH measured AS ({measures_sql(
-    _PANEL.replace("FROM observations", f"FROM ({SELECTED_SERIES_SQL})"))}),
+    _PANEL.replace("FROM observations", f"FROM ({_LATEST_SELECTED})"))}),
 {DESCRIPTOR_LOOKUP_CTES}
 SELECT 'IMF' AS source, 'IMF: ' || ds.dataset_name AS source_full, m.dataset_id,
        m.commodity_code, c.n AS commodity_name, c.d AS commodity_definition,

@@ -12,8 +12,8 @@ from indexlab.plans import coded
 from indexlab.tables import read_table
 
 BASE_YEARS = (2010, 2016)
-#: Series key of the workbook panel.
-WB_SERIES = ["commodity_code", "commodity_name", "unit"]
+#: Series key of the workbook panel; only the header tells unmapped series apart.
+WB_SERIES = ["header", "commodity_code", "commodity_name", "unit"]
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def latest_delivery(panel: DataFrame) -> DataFrame:
 
 
 def workbook_panel(cells: DataFrame, names: DataFrame) -> DataFrame:
-    """Both sheets as one panel ``(commodity_code, commodity_name, unit, time_period, value)``."""
+    """Both sheets as one panel ``(header, commodity_code, commodity_name, unit, time_period, value)``."""
     both = (sheets.price_sheet_panel(cells, names)
             .unionByName(sheets.index_sheet_panel(cells, names)))
     return latest_delivery(both).select(*WB_SERIES, "time_period", "value")
@@ -98,7 +98,7 @@ def workbook_prices(spark: SparkSession, tables_dir: str,
                     base_years: tuple[int, ...] = BASE_YEARS) -> DataFrame:
     """World Bank branch of the prices table, with measures.
 
-    Measures are keyed by (code, name, unit); the publisher columns are
+    Measures are keyed by (header, code, name, unit); the publisher columns are
     constants added afterwards, and the definition is left empty for the
     metadata job to fill in.
     """
@@ -227,10 +227,10 @@ latest AS (
    AND b.unit IS NOT DISTINCT FROM l.unit AND b.time_period IS NOT DISTINCT FROM l.time_period
   GROUP BY ALL),
 measured AS ({coded.measures_sql(
-    "SELECT commodity_name AS dataset_id, commodity_code, unit AS unit_measure, time_period, "
+    "SELECT {'header': header, 'name': commodity_name} AS dataset_id, commodity_code, unit AS unit_measure, time_period, "
     "value FROM latest")})
 SELECT '{WB_SOURCE}' AS source, '{WB_SOURCE_FULL}' AS source_full, commodity_code,
-       dataset_id AS commodity_name, '' AS commodity_definition, unit_measure AS unit,
+       dataset_id.name AS commodity_name, '' AS commodity_definition, unit_measure AS unit,
        time_period, value, pct_change, value_2010index, value_2016index
 FROM measured
 """

@@ -34,7 +34,7 @@ def test_clean_value_text(spark):
            "+.5", "1e400", "5."]
     df = spark.createDataFrame([(r,) for r in raw], "r string")
     got = [r[0] for r in df.select(clean_value("r")).collect()]
-    assert got == [None, None, None, None, None, None, None, 0.0, 1000.0, -2.5, 0.0, 0.5,
+    assert got == [None, None, None, None, None, None, None, 0.0, 1000.0, -2.5, 0.0, None,
                    None, 5.0]
 
 

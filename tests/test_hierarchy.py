@@ -75,21 +75,14 @@ def test_up_and_down_agree_on_ancestor_pairs(spark, edges):
             assert down[(r.item, r.level, r.item0)] == pytest.approx(r.weight)
 
 
-def test_spreading_hot_parents_keeps_every_path(spark, edges, data_root):
-    import os
-
-    from indexlab.plans import composition
-
-    from collections import Counter
-
-    # every parent with two or more children counts as hot; paths must not change
-    spread_small = Counter(h.expand_down(edges, 4, hot_children=1, buckets=3).collect())
-    assert spread_small and spread_small == Counter(h.expand_down(edges, 4).collect())
-    real = composition.edges(spark, os.path.join(data_root, "sf0.01"))
-    plain = h.expand_down(real, 5)
-    spread = h.expand_down(real, 5, hot_children=3, buckets=8)
-    assert plain.count() == spread.count()
-    assert plain.exceptAll(spread).isEmpty() and spread.exceptAll(plain).isEmpty()
+def test_parent_with_many_children(spark):
+    # made-up edges: 3,000 children under one root, one of them with a child of its own
+    wide = [(None, None, "R", None, None), ("C7", None, "D", None, 0.5)]
+    wide += [("R", None, f"C{i}", None, 0.25) for i in range(3000)]
+    got = h.expand_down(h.tag_edges(T=spark.createDataFrame(wide, EDGE_SCHEMA)), 2).where("item0 = 'R'").collect()
+    assert {(r.item_d1, r.weight_d1, r.item_d2, r.weight_d2) for r in got} == {
+        (f"C{i}", 0.25, "D" if i == 7 else f"C{i}", 0.125 if i == 7 else 0.25) for i in range(3000)}
+    assert len(got) == 3000
 
 
 def test_full_depth_walk_stops_on_a_cycle(spark):
@@ -97,7 +90,7 @@ def test_full_depth_walk_stops_on_a_cycle(spark):
     cyclic = h.tag_edges(T=spark.createDataFrame(
         [("Q", None, "P", None, 0.5), ("P", None, "Q", None, 0.5)], EDGE_SCHEMA))
     with pytest.raises(RuntimeError, match="cycle"):
-        h.descendants_full_depth(cyclic, max_iterations=3)
+        h.descendants_full_depth(cyclic)
 
 
 def test_full_depth_walk_of_odd_and_even_depths(spark, edges):
