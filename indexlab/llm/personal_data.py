@@ -35,6 +35,10 @@ LOOSE = {
     "phone": r"(?<![0-9A-Za-z+.-])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z-])",
     "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Dr|Herr|Frau|Señora?|Monsieur|Madame)\.? \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?+",
 }
+#: What a text must hold for any match; texts without it need no further search.
+NEEDED = {BASE["email"]: "@", BASE["ip"]: r"[0-9]\.[0-9]", BASE["card"]: "[0-9][ -]?[0-9]",
+          BASE["phone"]: r"\+[0-9]", LOOSE["email"]: r"[(\[]at[)\]]", LOOSE["phone"]: "[0-9][0-9]",
+          LOOSE["name"]: r"(?:M|Dr|Herr|Frau|Señor)[a-z.]* \p{Lu}"}
 #: Given names and top-level domains that speak for a span.
 GIVEN_NAMES = ("Anna", "Carlos", "Claire", "David", "Elena", "Hans", "James", "Jean", "John", "José", "Juan",
                "Julia", "Karl", "Laura", "Louis", "Maria", "Marie", "Mary", "Michael", "Paul", "Peter", "Pierre",
@@ -64,8 +68,10 @@ def matches(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
     pairs = F.zip_with(gaps, found, lambda g, m: F.struct(F.length(g).alias("gap"), m.alias("text")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
-                       add, lambda seen: seen["spans"])
+    none = F.array().cast(_SPAN)
+    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")),
+                        add, lambda seen: seen["spans"])
+    return F.when(text.rlike(NEEDED[pattern]), spans).otherwise(none)
 
 
 def _digits(text: Column) -> Column:
