@@ -5,28 +5,28 @@ the row with the greatest delivery time, ties broken by the greatest value
 text (binary order, null lowest).  A later delivery replaces an earlier one
 even when its value is null, and late rows count whatever their delay.
 
-Each micro-batch is reduced to its latest rows (a partial aggregation) and
-merged into the target.  The target is partitioned by the period's year and
-a hash bucket of the key: new deliveries mostly touch recent periods, so a
-batch rewrites only the (year, bucket) partitions it touches, with dynamic
-partition overwrite, after checkpointing the merged rows to the shared
-checkpoint folder (which cuts their lineage from the files being replaced).  The merge
-is a maximum, so replaying a batch after a failure changes nothing; with
-the stream's checkpoint location, a restart neither loses nor repeats rows.
-The bucket count is recorded in the table folder on the first write, and a
-merge with another count is refused, since a key must stay in its bucket.
-No streaming state is kept: the target table is the state.
+The target is partitioned by the period's year and a hash bucket of the key:
+new deliveries mostly touch recent periods.  A batch writes new versions of the
+partitions it touches beside the old ones, and then one small manifest that
+names the live version of every partition.  Until that last step readers see the
+table as it was, so a stop at any point loses nothing.  The merge is a maximum,
+so replaying a batch changes nothing either.  The manifest also holds the bucket
+count, and a merge with another count is refused, since a key must stay in its
+bucket.  Replaced versions stay on disk for readers that still use them; folders
+that the newest manifest does not name can be deleted once those are done.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from indexlab.session import checkpoint_dir, fresh_folder
+from indexlab.session import fresh_folder
 from indexlab.tables import OBSERVATIONS, table_path
 
 SERIES_PERIOD_KEYS = ("dataset_id", "COMMODITY", "UNIT_MEASURE", "FREQ", "TIME_PERIOD")
@@ -47,27 +47,12 @@ def latest_rows(df: DataFrame, keys: Sequence[str] = SERIES_PERIOD_KEYS) -> Data
 
 
 def _partitioned(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    year = F.when(F.col("TIME_PERIOD").rlike("^[0-9]{4}"), F.substring("TIME_PERIOD", 1, 4))
     return df.withColumns({
-        YEAR: F.substring("TIME_PERIOD", 1, 4),
+        YEAR: F.coalesce(year, F.lit("other")),
         BUCKET: F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")})
 
 
-def _target_schema() -> T.StructType:
-    fields = [f for f in OBSERVATIONS.fields if f.name in LATEST_COLUMNS]
-    fields = sorted(fields, key=lambda f: LATEST_COLUMNS.index(f.name))
-    return T.StructType(fields + [T.StructField(YEAR, T.StringType()),
-                                  T.StructField(BUCKET, T.IntegerType())])
-
-
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The latest-row table, partition columns typed as written (no inference)."""
-    return spark.read.schema(_target_schema()).parquet(target)
-
-
-def _partition_id():
-    return F.concat_ws("/", F.coalesce(F.col(YEAR), F.lit("")), F.col(BUCKET).cast("string"))
-
-
 def _path_status(spark: SparkSession, path: str) -> tuple[bool, bool]:
     """``(exists, is_directory)`` of a path on the session's file system."""
     jvm = spark.sparkContext._jvm
@@ -78,79 +63,89 @@ def _path_status(spark: SparkSession, path: str) -> tuple[bool, bool]:
     return True, fs.getFileStatus(hpath).isDirectory()
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    return _path_status(spark, path)[0]
-
-
-#: File in the table folder recording its bucket count; Spark's readers skip
-#: names that start with an underscore.
-LAYOUT_FILE = "_layout"
+#: Manifests are numbered files in the table folder; the greatest number counts.
+MANIFEST = "_manifest-"
 
 
-def _layout_path(spark: SparkSession, target: str):
+def _manifests(spark: SparkSession, target: str):
+    """The file system of the table and the paths of its manifests by number."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{LAYOUT_FILE}")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    pattern = jvm.org.apache.hadoop.fs.Path(target.rstrip("/"), MANIFEST + "[0-9]*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, {int(f.getPath().getName().removeprefix(MANIFEST)): f.getPath()
+                for f in fs.globStatus(pattern) or ()}
 
 
-def recorded_buckets(spark: SparkSession, target: str) -> int | None:
-    """The bucket count a latest-row table was written with, if recorded."""
-    fs, hpath = _layout_path(spark, target)
-    if not fs.exists(hpath):
+def read_manifest(spark: SparkSession, target: str) -> dict | None:
+    """``number``, ``buckets`` and the live ``partitions`` of a table; None for a new one."""
+    fs, found = _manifests(spark, target)
+    if not found:
         return None
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    number = max(found)
+    stream = fs.open(found[number])
     try:
-        line = reader.readLine()
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
-        reader.close()
-    return int(line.split("=", 1)[1])
-
-
-def _record_buckets(spark: SparkSession, target: str, buckets: int) -> None:
-    fs, hpath = _layout_path(spark, target)
-    out = fs.create(hpath, True)
+        stream.close()
+    return {"number": number, **json.loads(text)}
+
+
+def _switch_manifest(spark: SparkSession, target: str, number: int, buckets: int,
+                     partitions: dict[str, str]) -> None:
+    """Make a new state of the table visible: the file appears whole, under a new number."""
+    fs, found = _manifests(spark, target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    whole = path(target.rstrip("/"), f"{MANIFEST}{number}")
+    draft = path(target.rstrip("/"), f"_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
-        out.write(bytearray(f"buckets={buckets}\n".encode()))
+        out.write(bytearray(json.dumps({"buckets": buckets, "partitions": partitions}).encode()))
     finally:
         out.close()
+    if number in found or not fs.rename(draft, whole):
+        raise RuntimeError(f"another merge has changed {target}")
+
+
+def _live_rows(spark: SparkSession, target: str, partitions: dict[str, str]) -> DataFrame:
+    schema = T.StructType([OBSERVATIONS[c] for c in LATEST_COLUMNS])
+    paths = [f"{target.rstrip('/')}/{version}/{place}" for place, version in partitions.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_target(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a latest-row table; none before its first merge."""
+    manifest = read_manifest(spark, target)
+    return _live_rows(spark, target, manifest["partitions"] if manifest else {})
 
 
 def merge_latest(batch: DataFrame, target: str, buckets: int | None = None,
                  keys: Sequence[str] = SERIES_PERIOD_KEYS) -> None:
     """Merge one batch into the target table, rewriting only touched partitions.
 
-    ``buckets`` defaults to the count recorded with an existing table, or
-    :data:`DEFAULT_BUCKETS` for a new one; another count than the recorded
-    one is refused.
+    ``buckets`` defaults to the count of an existing table, or
+    :data:`DEFAULT_BUCKETS` for a new one; another count is refused.
     """
     spark = batch.sparkSession
-    exists = _table_exists(spark, target)
-    recorded = recorded_buckets(spark, target) if exists else None
-    if buckets is None:
-        buckets = recorded or DEFAULT_BUCKETS
-    elif recorded is not None and recorded != buckets:
+    manifest = read_manifest(spark, target) or {"number": 0, "buckets": None, "partitions": {}}
+    buckets = buckets or manifest["buckets"] or DEFAULT_BUCKETS
+    if manifest["buckets"] not in (None, buckets):
         # a key must fall in the bucket it was first written to
-        raise ValueError(f"{target} is bucketed {recorded} ways, not {buckets}")
-    incoming = _partitioned(latest_rows(batch, keys), keys, buckets)
-    if exists:
-        touched = [r[0] for r in incoming.select(_partition_id()).distinct().collect()]
-        if not touched:
-            return
-        current = read_target(spark, target).where(_partition_id().isin(touched))
-        rows = current.select(*incoming.columns).unionByName(incoming)
-        # checkpointed, since the write below replaces the files it reads
-        merged = (_partitioned(latest_rows(rows.drop(*PARTITIONS), keys), keys, buckets)
-                  .repartition(*PARTITIONS).checkpoint())
-    else:
-        # the first batch: its latest rows are the table
-        merged = incoming.repartition(*PARTITIONS)
-    # one task per (year, bucket): one file per rewritten partition; the rows
-    # are already one per key, so copies cannot skew this exchange
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(target))
-    if not exists:
-        _record_buckets(spark, target, buckets)
+        raise ValueError(f"{target} is bucketed {manifest['buckets']} ways, not {buckets}")
+    rows = latest_rows(batch, keys)
+    places = _partitioned(batch, keys, buckets).select(*PARTITIONS).distinct().collect()
+    touched = [f"{YEAR}={year}/{BUCKET}={bucket}" for year, bucket in places]
+    if not touched:
+        return
+    live = manifest["partitions"]
+    replaced = {p: live[p] for p in touched if p in live}
+    if replaced:
+        rows = latest_rows(_live_rows(spark, target, replaced).unionByName(rows), keys)
+    version = f"rows-{uuid.uuid4().hex}"
+    # rebalanced: small partitions share a task, large ones get several tasks and files
+    (_partitioned(rows, keys, buckets).hint("rebalance", *map(F.col, PARTITIONS))
+     .write.partitionBy(*PARTITIONS).parquet(f"{target.rstrip('/')}/{version}"))
+    _switch_manifest(spark, target, manifest["number"] + 1, buckets,
+                     live | dict.fromkeys(touched, version))
 
 
 def read_observation_stream(spark: SparkSession, path: str,
@@ -178,7 +173,6 @@ def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int |
     Returns the started query; with ``available_now`` it stops once every
     available extract is processed.
     """
-    checkpoint_dir(stream.sparkSession)
     writer = (stream.writeStream.foreachBatch(
         lambda df, epoch: merge_latest(df, target, buckets))
         .option("checkpointLocation", progress))
@@ -195,7 +189,7 @@ def observation_stream_ingest(spark: SparkSession, tables_dir: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_target(spark, f"{folder}/table").select(*LATEST_COLUMNS)
+    return read_target(spark, f"{folder}/table")
 
 
 # Check SQL (DuckDB dialect): the latest-row table after every extract is in.

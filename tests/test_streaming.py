@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from indexlab.streaming.ingest import ingest_stream, read_observation_stream
+import pytest
+
+from indexlab.streaming import ingest
+from indexlab.streaming.ingest import (ingest_stream, merge_latest, read_manifest,
+                                       read_observation_stream, read_target)
 from indexlab.tables import OBSERVATIONS
 
 
@@ -22,7 +26,7 @@ def _run(spark, landing, target, progress):
     q.awaitTermination()
     assert q.exception() is None
     return {r.COMMODITY: (r.OBS_VALUE, r.extracted_at.hour)
-            for r in spark.read.parquet(target).collect()}
+            for r in read_target(spark, target).collect()}
 
 
 def test_increments_restart_and_late_rows(spark, tmp_path):
@@ -38,24 +42,54 @@ def test_increments_restart_and_late_rows(spark, tmp_path):
     assert result == {"A": (None, 7), "B": ("2", 5), "C": ("4", 5), "D": ("5", 6), "E": ("9", 5)}
     # a restart with nothing new changes nothing and repeats nothing
     assert _run(spark, landing, target, progress) == result
-    assert spark.read.parquet(target).count() == 5
+    assert read_target(spark, target).count() == 5
 
 
 def test_bucket_count_is_recorded_and_enforced(spark, tmp_path):
-    import pytest
-
-    from indexlab.streaming.ingest import merge_latest, recorded_buckets
-
     target = str(tmp_path / "table")
     rows = spark.createDataFrame(_rows([("A", "1", 5), ("B", "2", 5)]), OBSERVATIONS)
     merge_latest(rows, target, 4)
-    assert recorded_buckets(spark, target) == 4
-    # the layout file is not read as data
-    assert spark.read.parquet(target).count() == 2
+    assert read_manifest(spark, target)["buckets"] == 4
+    assert read_target(spark, target).count() == 2
     later = spark.createDataFrame(_rows([("A", "3", 6)]), OBSERVATIONS)
     with pytest.raises(ValueError, match="bucketed 4 ways"):
         merge_latest(later, target, 8)
     # without a count, the recorded one is used
     merge_latest(later, target)
-    assert {r.COMMODITY: r.OBS_VALUE for r in spark.read.parquet(target).collect()} == {
+    assert {r.COMMODITY: r.OBS_VALUE for r in read_target(spark, target).collect()} == {
         "A": "3", "B": "2"}
+
+
+def test_a_stop_before_the_manifest_changes_nothing_and_a_replay_completes(
+        spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "table")
+    first = spark.createDataFrame(_rows([("A", "1", 5), ("B", "2", 5)]), OBSERVATIONS)
+    second = spark.createDataFrame(_rows([("A", "3", 6), ("C", "4", 6)]), OBSERVATIONS)
+
+    def state():
+        return sorted((r.COMMODITY, r.OBS_VALUE) for r in read_target(spark, target).collect())
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    for batch, before, after in ((first, [], [("A", "1"), ("B", "2")]),
+                                 (second, [("A", "1"), ("B", "2")],
+                                  [("A", "3"), ("B", "2"), ("C", "4")])):
+        with monkeypatch.context() as patched:
+            patched.setattr(ingest, "_switch_manifest", stop)
+            with pytest.raises(KeyboardInterrupt):
+                merge_latest(batch, target)
+        assert state() == before
+        for _ in range(2):  # replayed once more after it was complete
+            merge_latest(batch, target)
+            assert state() == after
+
+
+def test_periods_without_a_year_are_kept(spark, tmp_path):
+    target = str(tmp_path / "table")
+    rows = spark.createDataFrame(_rows([("A", "1", 5)]), OBSERVATIONS)
+    odd = rows.drop("TIME_PERIOD").selectExpr("*", "explode(array(null, '', 'a/b', '2010')) AS TIME_PERIOD")
+    merge_latest(odd, target)
+    merge_latest(odd, target)
+    assert {r.TIME_PERIOD for r in read_target(spark, target).collect()} == {None, "", "a/b", "2010"}
+    assert read_target(spark, target).count() == 4
