@@ -1,20 +1,33 @@
 """Quoted CSV tables with a header row.
 
 Text is quoted on output, embedded quotes are doubled, and null is the bare
-token ``NA``: a quoted ``""`` is an empty text, a bare ``NA`` is null.
+token ``NA``: a quoted ``""`` is an empty text, a bare ``NA`` is null.  Readers
+cannot tell a quoted token from a bare one, so a text that is the token itself
+is written with a backslash before it (``"\\NA"``), which reading takes off again.
 Fields may span lines.  Spaces at either end of a field are kept both ways.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "NA"
 
 
+def _mark_token(text: Column, null_token: str) -> Column:
+    """One more backslash before a text that is the null token, marked or not."""
+    return F.regexp_replace(text, rf"^(\\*{re.escape(null_token)})\z", r"\\$1") if null_token else text
+
+
+def _unmark_token(text: Column, null_token: str) -> Column:
+    return F.regexp_replace(text, rf"^\\(\\*{re.escape(null_token)})\z", "$1") if null_token else text
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                    null_token: str = NULL_TOKEN) -> DataFrame:
     """Read a quoted CSV file or folder with a header.
@@ -30,7 +43,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return rows.select(*[
+        _unmark_token(F.col(f.name), null_token).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in rows.schema])
 
 
 def csv_lines(df: DataFrame, null_token: str = NULL_TOKEN, sep: str = ",",
@@ -41,12 +57,11 @@ def csv_lines(df: DataFrame, null_token: str = NULL_TOKEN, sep: str = ",",
     text becomes ``""``); other values are written as Spark casts them to
     text; null is the bare ``null_token``.
     """
-    from pyspark.sql import functions as F
-
     fields = []
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, T.StringType):
+            c = _mark_token(c, null_token)
             text = F.concat(F.lit(quote), F.replace(c, F.lit(quote), F.lit(quote * 2)), F.lit(quote))
         else:
             text = c.cast("string")
@@ -75,11 +90,16 @@ def write_csv_table(df: DataFrame, path: str, null_token: str = NULL_TOKEN,
     Final dashboard outputs use an empty ``null_token``; raw snapshots use
     ``NA``.  Lines are formatted by Spark expressions (Spark's CSV writer
     would quote the null token along with the text); each output file gets
-    the header line first, added as it streams through Arrow.
+    the header line first, added as it streams through Arrow.  A table without
+    rows gets one file that holds the header.
     """
     header = sep.join('"' + c.replace('"', '""') + '"' for c in df.columns)
     lines = csv_lines(df, null_token, sep).mapInArrow(_with_header(header), "value string")
     lines.write.mode(mode).option("compression", "none").text(path)
+    written = df.sparkSession.read.text(path)
+    if written.isEmpty():  # no task had a row to put the header before
+        only = df.sparkSession.range(1).select(F.lit(header).alias("value"))
+        only.write.mode("append").option("compression", "none").text(path)
 
 
 def read_tagged_sources(spark: SparkSession, paths_by_source: Mapping[str, str],
@@ -89,8 +109,6 @@ def read_tagged_sources(spark: SparkSession, paths_by_source: Mapping[str, str],
     ``reader(spark, path, schema)`` defaults to :func:`read_csv_table`;
     pass ``lambda s, p, sc: s.read.schema(sc).parquet(p)`` for parquet.
     """
-    from pyspark.sql import functions as F
-
     read = reader or read_csv_table
     out = None
     for source, path in paths_by_source.items():

@@ -27,6 +27,22 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     assert ',NA' in text and '"NA"' not in text
 
 
+def test_csv_keeps_a_text_equal_to_the_null_token(spark, tmp_path):
+    # texts made up to look like the token for null
+    rows = [("NA", "\\NA", "\\\\NA", "NA\n", None), ("NAN", "n NA", "", "\\", "na")]
+    df = spark.createDataFrame(rows, DEFINITIONS)
+    write_csv_table(df, str(tmp_path / "defs"))
+    assert sorted(read_csv_table(spark, str(tmp_path / "defs"), DEFINITIONS).collect()) == sorted(df.collect())
+
+
+def test_csv_of_an_empty_table_has_a_header(spark, tmp_path):
+    df = spark.createDataFrame([], DEFINITIONS)
+    write_csv_table(df, str(tmp_path / "defs"))
+    lines = [x.value for x in spark.read.text(str(tmp_path / "defs")).collect()]
+    assert lines == [",".join(f'"{c}"' for c in df.columns)]
+    assert read_csv_table(spark, str(tmp_path / "defs"), DEFINITIONS).collect() == []
+
+
 def _workbook(sheets: dict[str, list[tuple[str, str, str]]]) -> bytes:
     """A workbook whose cells use shared strings, a rich-text run and a number.
 
