@@ -17,8 +17,8 @@ from indexlab.sources.csv import read_csv_table, write_csv_table
 from indexlab.sources.publish import publish_table
 from indexlab.tables import DEFINITIONS, read_table
 
-PRICE_COLUMNS = ["source", "commodity_code", "unit", "time_period", "value", "pct_change",
-                 "value_2010index", "value_2016index"]
+PRICE_COLUMNS = ["source", "source_full", "commodity_code", "unit", "time_period", "value",
+                 "pct_change", "value_2010index", "value_2016index"]
 
 
 DESCRIPTOR_COLUMNS = ["source", "source_full", "commodity_code", "commodity_name",
@@ -27,7 +27,7 @@ DESCRIPTOR_COLUMNS = ["source", "source_full", "commodity_code", "commodity_name
 
 def _stacked_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both branches stacked (not merged), with descriptors and measures."""
-    cols = DESCRIPTOR_COLUMNS + PRICE_COLUMNS[3:]
+    cols = DESCRIPTOR_COLUMNS + PRICE_COLUMNS[4:]
     return (coded.coded_prices(spark, tables_dir).select(*cols)
             .unionByName(workbook.workbook_prices(spark, tables_dir).select(*cols)))
 
@@ -41,6 +41,9 @@ def _save_prices(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
 def combined_prices(spark: SparkSession, tables_dir: str, write_to: str | None = None) -> DataFrame:
     """Both publishers' prices stacked (not merged) and written.
 
+    ``source_full`` names the dataset, since several may price one commodity
+    in one unit; with it every row leads to its series in the metadata table.
+
     The branches run once: their result is saved as parquet and the prices
     table, and its CSV copy for the dashboard (nulls empty), are read from
     the saved files.
@@ -84,10 +87,17 @@ def _descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return imf.unionByName(wb).select(*cols).distinct()
 
 
-def series_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Series metadata: distinct descriptors, World Bank definitions, inferred nodes."""
-    return metadata_from_panel(spark, _descriptors(spark, tables_dir),
-                               read_table(spark, tables_dir, "wb_definitions"))
+def series_metadata(spark: SparkSession, tables_dir: str, write_to: str | None = None) -> DataFrame:
+    """Series metadata: distinct descriptors, World Bank definitions, inferred nodes.
+
+    Written as parquet and, for the dashboard, as CSV with empty nulls.
+    """
+    path = write_to or fresh_folder(spark, "series-metadata")
+    metadata_from_panel(spark, _descriptors(spark, tables_dir), read_table(
+        spark, tables_dir, "wb_definitions")).write.mode("overwrite").parquet(f"{path}/table")
+    table = spark.read.parquet(f"{path}/table")
+    write_csv_table(table, f"{path}/csv", null_token="")
+    return table
 
 
 def inferred_node_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,7 +291,9 @@ descriptors AS (SELECT DISTINCT * FROM (SELECT * FROM imf UNION ALL SELECT * FRO
 SELECT d.source, d.source_full, d.commodity_code, d.commodity_name,
        CASE WHEN d.source = '{meta_ops.WB_SOURCE}' THEN w.definition
             ELSE d.commodity_definition END AS commodity_definition, d.unit
-FROM descriptors d LEFT JOIN wb_definitions w
+FROM descriptors d
+LEFT JOIN (SELECT source, commodity_code, max(definition) AS definition
+           FROM wb_definitions GROUP BY ALL) w
   ON w.source IS NOT DISTINCT FROM d.source AND w.commodity_code IS NOT DISTINCT FROM d.commodity_code
 UNION ALL
 SELECT * FROM ({INFERRED_NODES_SQL})

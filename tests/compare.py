@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 
 import duckdb
 
@@ -30,25 +29,40 @@ def _norm(v):
     return v
 
 
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
+def _by_rounded(rows) -> dict[tuple, list[tuple]]:
+    out: dict[tuple, list[tuple]] = {}
+    for row in rows:
+        out.setdefault(tuple(map(_norm, row)), []).append(tuple(row))
+    return out
 
 
-def rows_of_sql(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
+def _equal(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12)
+    return _norm(a) == _norm(b)
 
 
 def assert_same(df, con, sql: str) -> None:
-    """Same column count and the same rows as a multiset."""
-    ours = rows_of_spark(df)
-    theirs = rows_of_sql(con, sql)
+    """Same column count and the same rows as a multiset, numbers to nine digits.
+
+    A number may lie where rounding to nine digits turns on its last bit, which
+    follows the order of summation.  Rows left over are therefore matched again
+    on their unrounded numbers, to twelve digits.
+    """
+    ours, theirs = _by_rounded(df.collect()), _by_rounded(con.execute(sql).fetchall())
     ncols = len(con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description)
     assert len(df.columns) == ncols
-    only_ours = ours - theirs
-    only_theirs = theirs - ours
+    only_ours = [r for k, rows in ours.items() for r in rows[len(theirs.get(k, ())):]]
+    only_theirs = [r for k, rows in theirs.items() for r in rows[len(ours.get(k, ())):]]
+    if 0 < len(only_ours) == len(only_theirs) < 100:
+        for row in list(only_ours):
+            twin = next((t for t in only_theirs if all(map(_equal, row, t))), None)
+            if twin is not None:
+                only_ours.remove(row)
+                only_theirs.remove(twin)
     assert not only_ours and not only_theirs, (
-        f"{sum(only_ours.values())} rows only in Spark, e.g. {list(only_ours)[:3]}; "
-        f"{sum(only_theirs.values())} only in SQL, e.g. {list(only_theirs)[:3]}")
+        f"{len(only_ours)} rows only in Spark, e.g. {only_ours[:3]}; "
+        f"{len(only_theirs)} only in SQL, e.g. {only_theirs[:3]}")
 
 
 def assert_close_by_key(df, con, sql: str, nkeys: int, rel: float = 1e-9) -> None:

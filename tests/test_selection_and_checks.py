@@ -49,11 +49,13 @@ def test_definitions_and_inferred_rows(spark):
         [("WB", "W1", "", "$/kg"), ("WB", "W2", "", "$/kg"), ("IMF", "I1", "own", "USD")],
         "source string, commodity_code string, commodity_definition string, unit string")
     defs = spark.createDataFrame(
-        [("WB", "W1", "n1", "first", None), ("WB", "INFERRED_X", "x", "made up", None)],
+        [("WB", "W1", "n1", "first", None), ("WB", "W1", "n1", "a revised one", None),
+         ("WB", "INFERRED_X", "x", "made up", None)],
         "source string, commodity_code string, commodity_name string, definition string, "
         "methodological_notes string")
-    got = {r.commodity_code: r.commodity_definition
-           for r in metadata.override_definitions(info, defs).collect()}
+    rows = metadata.override_definitions(info, defs).collect()
+    got = {r.commodity_code: r.commodity_definition for r in rows}
+    assert len(rows) == 3
     assert got == {"W1": "first", "W2": None, "I1": "own"}
     inferred = metadata.inferred_metadata(spark, defs).collect()
     assert sorted(r.commodity_code for r in inferred) == ["INFERRED_OTHERFOOD", "INFERRED_X"]
