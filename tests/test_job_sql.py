@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from indexlab.plans import coded, composition, outputs, workbook
+from indexlab.plans import coded, composition, indices, outputs, quarantine, workbook
 from indexlab.streaming import ingest
 from tests.compare import assert_close_by_key, assert_same, duck
 
@@ -60,6 +60,8 @@ CASES = [
     (coded.observation_revisions, coded.REVISIONS_SQL),
     (coded.series_coverage, coded.SERIES_COVERAGE_SQL),
     (composition.sibling_weight_sums, composition.SIBLING_WEIGHT_SUMS_SQL),
+    (indices.composition_comparison, indices.COMPONENT_SHARES_SQL),
+    (quarantine.observation_quarantine, quarantine.REJECTED_OBSERVATIONS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
