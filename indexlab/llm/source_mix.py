@@ -78,7 +78,7 @@ def interleave(docs: DataFrame, weights: Mapping[str | None, float] | None = Non
     sources = keyed.groupBy("_source").agg(F.sum("_size"), F.count("*")).collect()  # one row a source
     sources.sort(key=lambda r: (r[0] is not None, r[0]))
     if not sources:
-        return docs.select("*", F.lit(0).cast("long").alias("mix_slot"), F.lit(0).alias("mix_row"),
+        return docs.select("*", F.lit(0).cast("long").alias("mix_slot"), F.lit(0).cast("long").alias("mix_row"),
                            F.lit(True).alias("on_target"))
     shares = cycle_shares([max(weights[r[0]] if weights else r[1] ** SIZE_POWER, 1e-9) for r in sources])
     slots, cycle = fair_slots(shares), sum(shares)
