@@ -162,6 +162,24 @@ def index_sheet_panel(cells: DataFrame, names: DataFrame, start_year: int = STAR
     return _with_names(panel, names, INDEX_SHEET).select(*PANEL_COLUMNS)
 
 
+def sheet_series(cells: DataFrame, names: DataFrame, start_year: int = START_YEAR) -> DataFrame:
+    """``(file, header, commodity_name, commodity_code, unit)`` of both sheets' series.
+
+    The series that the two panels hold, read from the headers alone: a column counts
+    when its sheet has any period from ``start_year`` on.
+    """
+    def of(sheet: str, headers: DataFrame, data_row: int) -> DataFrame:
+        filled = sheet_cells(cells, sheet).where(
+            (F.col("row") >= data_row) & (F.col("col") == 1) & (period_year("text") >= start_year))
+        return _with_names(headers.join(filled.select("file").distinct(), "file", "left_semi"), names, sheet).select(
+            "file", "header", "commodity_name", "commodity_code", "unit")
+
+    prices = (price_sheet_columns(cells).where(F.col("header").isNotNull())
+              .withColumn("unit", clean_unit("raw_unit")))
+    indices = index_sheet_headers(cells).withColumn("unit", F.lit(INDEX_SHEET_UNIT))
+    return of(PRICE_SHEET, prices, PRICE_DATA_ROW).unionByName(of(INDEX_SHEET, indices, INDEX_DATA_ROW))
+
+
 def sheet_price_headers(cells: DataFrame) -> DataFrame:
     """``(file, header, raw_unit)`` of each price-sheet column with a header text."""
     return price_sheet_columns(cells).where(F.col("header").isNotNull()).select(

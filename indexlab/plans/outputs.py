@@ -11,6 +11,7 @@ from indexlab.operators import metadata as meta_ops
 from indexlab.operators.comparison import compare_publishers
 from indexlab.operators.reshape import unpivot_crosswalk
 from indexlab.operators.relational import lookup_join
+from indexlab.operators.sheets import sheet_series
 from indexlab.plans import coded, composition, workbook
 from indexlab.session import fresh_folder
 from indexlab.sources.csv import read_csv_table, write_csv_table
@@ -79,9 +80,9 @@ def _descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.col("COMMODITY_SHORT_NAME").alias("commodity_name"),
                      F.col("COMMODITY_DEFINITION").alias("commodity_definition"),
                      coded.unit_label("unit_measure", "UNIT_MEASURE_NAME").alias("unit"))
-    wb_panel = workbook.workbook_panel(read_table(spark, tables_dir, "workbook_cells"),
-                                       read_table(spark, tables_dir, "item_names"))
-    wb = wb_panel.select(F.lit(meta_ops.WB_SOURCE).alias("source"),
+    series = sheet_series(read_table(spark, tables_dir, "workbook_cells"),
+                          read_table(spark, tables_dir, "item_names"))
+    wb = series.select(F.lit(meta_ops.WB_SOURCE).alias("source"),
                          F.lit(meta_ops.WB_SOURCE_FULL).alias("source_full"), "commodity_code",
                          "commodity_name", F.lit("").alias("commodity_definition"), "unit")
     return imf.unionByName(wb).select(*cols).distinct()
