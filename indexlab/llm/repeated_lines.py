@@ -22,22 +22,25 @@ _DOC = ["_id", "_hash"]
 
 
 def line_rows(docs: DataFrame) -> DataFrame:
-    """``(_id, _hash, line, line_hash, words, start)``: lines with words, and how
-    many words of the document stand before each."""
+    """``(_id, _hash, line, line_hash, words, start, next)``: lines with words, how many
+    words of the document stand before each, and the next such line."""
     lines = (docs.select("_id", "_hash", F.posexplode(F.split("_text", "\n", -1)).alias("line", "at"))
              .select("_id", "_hash", "line", F.xxhash64("at").alias("line_hash"),
                      F.regexp_count("at", F.lit(r"[^ \t-\r]+")).alias("words"))
              .where("words > 0").repartition(*_DOC).distinct())
-    before = Window.partitionBy(*_DOC).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    return lines.withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    by_line = Window.partitionBy(*_DOC).orderBy("line")
+    before = by_line.rowsBetween(Window.unboundedPreceding, -1)
+    return lines.withColumns({"start": F.coalesce(F.sum("words").over(before), F.lit(0)),
+                              "next": F.coalesce(F.lead("line").over(by_line), F.col("line") + 1)})
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``(_id, _hash, runs)``: first and last lines of runs that occurred earlier.
+    """``(_id, _hash, runs)``: first and last lines of runs that occurred earlier, and the
+    next line with words after each.
 
-    A run starts at a line and takes all lines that start within the next
-    ``RUN_WORDS`` words.  Longer repeats are the union of their overlapping runs,
-    which extends each match both ways as far as it goes.
+    From every line one run reaches ahead and one reaches back, each up to the line
+    that brings it to ``RUN_WORDS`` words.  Every line of a longer repeat is in one
+    of these runs that lies within the repeat, so their union is the whole repeat.
     """
     def ahead(words: int) -> Window:
         return Window.partitionBy(*_DOC).orderBy("start").rangeBetween(0, words - 1)
@@ -46,16 +49,28 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         return F.when(F.sum("words").over(ahead(words)) >= words,
                       F.xxhash64(F.collect_list("line_hash").over(ahead(words))))
 
-    lines = (line_rows(docs)
+    def run(**fields: Column | str) -> Column:
+        return F.struct(*[(F.col(x) if isinstance(x, str) else x).alias(name) for name, x in fields.items()])
+
+    back = Window.partitionBy(*_DOC).orderBy("stop").rangeBetween(1 - RUN_WORDS, 0)
+    lines = (line_rows(docs).withColumn("stop", F.col("start") + F.col("words"))
              .select("*", run_hash(GRAM_WORDS).alias("gram"), run_hash(RUN_WORDS).alias("run"),
-                     F.sum("words").over(ahead(RUN_WORDS)).alias("run_words"),
-                     F.max("line").over(ahead(RUN_WORDS)).alias("last"))
+                     F.max("stop").over(ahead(RUN_WORDS)).alias("end"),
+                     F.max(F.struct("line", "next")).over(ahead(RUN_WORDS)).alias("last"))
              .select("*", F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "line")))
                      .over(ahead(GRAM_WORDS)).alias("least"))
-             .where("run is not null")
-             .select("_id", "_hash", "line", "last", "start", "run",
-                     (F.col("start") + F.col("run_words")).alias("end"),
-                     F.col("least.gram").alias("fingerprint"), F.col("least.line").alias("chosen")))
+             .select("*", F.first(F.struct("line", "start", "least")).over(back).alias("top"),
+                     F.xxhash64(F.collect_list("line_hash").over(back)).alias("back_run")))
+    # a run back holds the run ahead from its first line, and with it that line's
+    # fingerprint; where the two are the same, one is enough
+    longer = F.col("start") - F.col("top.start") >= RUN_WORDS
+    lines = (lines.select("_id", "_hash", F.inline(F.array(
+        run(line="line", last="last", start="start", end="end", run="run", least="least"),
+        run(line="top.line", last=F.struct("line", "next"), start="top.start", end="stop",
+            run=F.when(longer, F.col("back_run")), least="top.least"))))
+        .where("run is not null")
+        .select("_id", "_hash", "line", "last", "start", "end", "run",
+                F.col("least.gram").alias("fingerprint"), F.col("least.line").alias("chosen")))
     lines = saved(lines)
     # a fingerprint is shared when it was chosen at two places, here or elsewhere
     place = F.xxhash64("_id", "_hash", "chosen")
@@ -68,26 +83,28 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     same_place = (F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_hash") == F.col("first._hash"))
                   & (F.col("start") < F.col("first.end")))
     return (near.join(first, "run").where(~same_place).groupBy(*_DOC)
-            .agg(F.array_sort(F.collect_list(F.struct("line", "last"))).alias("runs")))
+            .agg(F.array_sort(F.collect_list(F.struct(
+                "line", F.col("last.line").alias("last"), "last.next"))).alias("runs")))
 
 
 def _joined(runs: Column) -> Column:
-    """Sorted runs with overlapping and adjacent ones made one."""
+    """Sorted runs made one where they overlap or only blank lines stand between."""
     def add(done: Column, run: Column) -> Column:
         top = F.element_at(done, -1)
-        longer = F.struct(top["line"].alias("line"), F.greatest(top["last"], run["last"]).alias("last"))
-        return F.when((F.size(done) > 0) & (run["line"] <= F.try_element_at(done, F.lit(-1))["last"] + 1),
+        longer = F.struct(top["line"].alias("line"), F.greatest(top["last"], run["last"]).alias("last"),
+                          F.greatest(top["next"], run["next"]).alias("next"))
+        return F.when((F.size(done) > 0) & (run["line"] <= F.try_element_at(done, F.lit(-1))["next"]),
                       F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
                       ).otherwise(F.concat(done, F.array(run)))
 
-    return F.aggregate(runs, F.array().cast("array<struct<line:int,last:int>>"), add)
+    return F.aggregate(runs, F.array().cast("array<struct<line:int,last:int,next:int>>"), add)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents without the lines of runs that an earlier document holds.
 
     Runs of whole lines with at least ``RUN_WORDS`` words go from every place but
-    the first, by document id and line; blank lines within them go too.  All rows
+    the first, by document id and line; blank lines between removed ones go too.  All rows
     and columns stay, and a text whose every line is repeated becomes empty.  Null
     texts stay null, documents with null ids count as the earliest, and repeated
     rows (same id and text) count as one document, so all keep the same lines.

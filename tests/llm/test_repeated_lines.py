@@ -8,7 +8,7 @@ from indexlab.llm.repeated_lines import RUN_WORDS, remove_repeats
 
 
 def brute(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
-    """Remove runs that occurred earlier, by looking up every run of whole lines."""
+    """Remove every common run of whole lines that occurred earlier, by looking up all runs."""
     seen: dict[tuple[str, ...], tuple[int, int]] = {}
     out = {}
     for doc, text in sorted(docs):
@@ -18,14 +18,15 @@ def brute(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
         for k, i in enumerate(full):
             words, run = 0, []
             for j in full[k:]:
-                if words >= RUN_WORDS:
-                    break
                 words, run = words + len(lines[j].split()), run + [j]
-            if words < RUN_WORDS:
-                continue
-            first, end = seen.setdefault(tuple(lines[j] for j in run), (doc, run[-1]))
-            if first != doc or i > end:
-                gone.update(range(i, run[-1] + 1))
+                if words < RUN_WORDS:
+                    continue
+                first, end = seen.setdefault(tuple(lines[x] for x in run), (doc, j))
+                if first != doc or i > end:
+                    gone.update(range(i, j + 1))
+        for i, j in zip(full, full[1:]):  # blank lines between removed ones go too
+            if {i, j} <= gone:
+                gone.update(range(i, j))
         out[doc] = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return out
 
@@ -56,6 +57,13 @@ def test_matches_brute_force(spark):
         assert {r.doc_id: r.text for r in out.collect()} == brute(docs)
 
 
+def test_a_repeat_goes_to_its_last_line(spark):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = "\n".join([line("a", 5), line("b", 94), line("c", 20), line("d", 27)])
+    df = spark.createDataFrame([(1, f"x\n{passage}\ny"), (2, f"z\n{passage}\nw")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeats(df).collect()} == {1: f"x\n{passage}\ny", 2: "z\nw"}
+
+
 def test_short_repeats_and_odd_rows_stay(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(None, passage), (1, f"a\n{passage}"), (2, "short line"), (3, "short line"),
