@@ -3,59 +3,59 @@
 Every source is cut into blocks of equal size.  Proportionate-fair scheduling
 gives each block a release time and a deadline from its source's weight, and the
 released block with the earliest deadline comes next, so after any number of
-blocks each source is less than one block from its share.  The schedule repeats
-in cycles, so only one cycle is worked out and blocks look up their slot in it.
+blocks each source is less than one block from its share.  Times are exact
+fractions, so this holds however long the mix gets.  The schedule is worked out up
+to the first source that runs out, and blocks look up their slot in it.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexlab.llm.rows import broadcast_if_small, read_rows, saved, without
 
-BLOCK_CHARS = 65_536
-#: Slots of a cycle, or so many for each source if that is more.
-CYCLE_SLOTS, SLOTS_PER_SOURCE = 1000, 20
+#: Characters of a block; a corpus of more than ``MAX_BLOCKS`` blocks has larger ones.
+BLOCK_CHARS, MAX_BLOCKS = 65_536, 1 << 22
+#: Slots of one source that are looked up in one row.
+ROW_SLOTS = 1000
 #: Documents ordered in one task, on average.
 BUCKET_ROWS = 50_000
+#: Sources with less than this share are taken to have it once another has run out.
+LEAST_SHARE = 1e-7
 #: Without given weights, a source weighs as its size to this power.
 SIZE_POWER = 0.5
 
 
-def cycle_shares(weights: list[float]) -> list[int]:
-    """Whole slots of one cycle by weight, at least one each, by largest remainder."""
-    slots = max(CYCLE_SLOTS, SLOTS_PER_SOURCE * len(weights))
-    free, total = slots - len(weights), sum(weights)
-    exact = [free * w / total for w in weights]
-    shares = [1 + int(x) for x in exact]
-    rest = sorted(range(len(weights)), key=lambda i: (int(exact[i]) - exact[i], i))
-    for i in rest[:slots - sum(shares)]:
-        shares[i] += 1
-    return shares
+def fair_slots(weights: list[float], blocks: list[int]) -> tuple[list[array], int]:
+    """The slots of each source's blocks, and the first slot that a source cannot fill.
 
-
-def fair_slots(shares: list[int]) -> list[list[int]]:
-    """The slots of each source's blocks in a cycle of ``sum(shares)`` slots.
-
-    Block i of a source with a share of n in N slots is released at floor(i N / n)
-    and due by ceil((i + 1) N / n).
+    Block i of a source with a share of w is released at floor(i / w) and due by
+    ceil((i + 1) / w).  A source of weight 0 gets no slots.
     """
-    slots = sum(shares)
-    released: list[list[tuple[int, int]]] = [[] for _ in range(slots)]
-    for source, share in enumerate(shares):
-        for i in range(share):
-            released[i * slots // share].append((-(-(i + 1) * slots // share), source))
-    taken: list[list[int]] = [[] for _ in shares]
-    waiting: list[tuple[int, int]] = []
-    for slot, new in enumerate(released):
-        for block in new:
-            heapq.heappush(waiting, block)
-        taken[heapq.heappop(waiting)[1]].append(slot)
-    return taken
+    exact = [Fraction(w) for w in weights]
+    unit = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * unit) for w in exact]
+    whole = sum(parts)
+    taken = [array("q") for _ in parts]
+    coming = [(0, source) for source, part in enumerate(parts) if part]  # by release
+    waiting: list[tuple[int, int]] = []  # by deadline
+    for slot in count():
+        while coming and coming[0][0] <= slot:
+            source = heapq.heappop(coming)[1]
+            heapq.heappush(waiting, (-(-(len(taken[source]) + 1) * whole // parts[source]), source))
+        source = heapq.heappop(waiting)[1]
+        if len(taken[source]) == blocks[source]:
+            return taken, slot
+        taken[source].append(slot)
+        heapq.heappush(coming, (len(taken[source]) * whole // parts[source], source))
 
 
 def interleave(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
@@ -67,8 +67,8 @@ def interleave(docs: DataFrame, weights: Mapping[str | None, float] | None = Non
     in an order given by hashed ids, and a document belongs to the block in which
     it starts.  No document is dropped or repeated: ``on_target`` tells that no
     source has run out yet, and up to there the mix keeps to the weights; later
-    slots hold what is left.  ``weights`` names every source (default: the square
-    root of its characters).  A null source is a source of its own, null and empty
+    slots hold what is left, by deadline, and sources of weight 0.  ``weights`` names
+    every source (default: the square root of its characters).  A null source is a source of its own, null and empty
     texts take no room, repeated rows follow each other.  An empty table stays empty.
     """
     docs = without(docs, ["mix_slot", "mix_row", "on_target"])
@@ -80,14 +80,20 @@ def interleave(docs: DataFrame, weights: Mapping[str | None, float] | None = Non
     if not sources:
         return docs.select("*", F.lit(0).cast("long").alias("mix_slot"), F.lit(0).cast("long").alias("mix_row"),
                            F.lit(True).alias("on_target"))
-    shares = cycle_shares([max(weights[r[0]] if weights else r[1] ** SIZE_POWER, 1e-9) for r in sources])
-    slots, cycle = fair_slots(shares), sum(shares)
-    # the first slot that a source cannot fill any more
-    dry = min(blocks // n * cycle + s[blocks % n] for blocks, n, s in zip(
-        (r[1] // BLOCK_CHARS + 1 for r in sources), shares, slots))
-    plan = F.broadcast(docs.sparkSession.createDataFrame(  # one cycle's slots in all
-        [(r[0], s) for r, s in zip(sources, slots)],
-        f"_planned {docs.schema[source_col].dataType.simpleString()}, _slots array<long>"))
+    shares = [max(weights[r[0]] if weights else r[1] ** SIZE_POWER, 0) for r in sources]
+    if not any(shares):
+        shares = [1] * len(sources)
+    block_chars = max(BLOCK_CHARS, -(-sum(r[1] for r in sources) // MAX_BLOCKS))
+    slots, dry = fair_slots(shares, [r[1] // block_chars + 1 for r in sources])
+    kind = docs.schema[source_col].dataType.simpleString()
+    plan = F.broadcast(docs.sparkSession.createDataFrame(  # a number for each of at most MAX_BLOCKS slots
+        [(r[0], i // ROW_SLOTS, own[i:i + ROW_SLOTS].tolist())
+         for r, own in zip(sources, slots) for i in range(0, len(own), ROW_SLOTS)],
+        f"_planned {kind}, _part long, _slots array<long>", verifySchema=False))
+    pace = F.broadcast(docs.sparkSession.createDataFrame(  # one row a source
+        [(r[0], i, float(sum(shares) / max(share, sum(shares) * LEAST_SHARE)))
+         for i, (r, share) in enumerate(zip(sources, shares))],
+        f"_paced {kind}, _rank long, _gap double"))
 
     buckets = sum(r[2] for r in sources) // BUCKET_ROWS + 1
     high_bits = F.shiftrightunsigned("_order", 33)  # buckets follow each other in hash order
@@ -102,10 +108,14 @@ def interleave(docs: DataFrame, weights: Mapping[str | None, float] | None = Non
     placed = (keyed.withColumns({"_before": F.coalesce(F.sum("_size").over(before), F.lit(0)),
                                  "mix_row": F.row_number().over(within)})
               .join(offsets, F.col("_source").eqNullSafe(F.col("_from")) & (F.col("_bucket") == F.col("_nth")))
-              .join(plan, F.col("_source").eqNullSafe(F.col("_planned")))
-              .withColumn("_block", F.floor((F.col("_offset") + F.col("_before")) / BLOCK_CHARS)))
-    turn = F.element_at("_slots", (F.col("_block") % F.size("_slots") + 1).cast("int"))
-    slot = F.floor(F.col("_block") / F.size("_slots")) * cycle + turn
+              .join(pace, F.col("_source").eqNullSafe(F.col("_paced")))
+              .withColumn("_block", F.floor((F.col("_offset") + F.col("_before")) / block_chars))
+              .join(plan, F.col("_source").eqNullSafe(F.col("_planned"))
+                    & (F.floor(F.col("_block") / ROW_SLOTS) == F.col("_part")), "left"))
+    turn = F.try_element_at("_slots", (F.col("_block") % ROW_SLOTS + 1).cast("int"))
+    # blocks without a turn are due after the schedule's end; the rank keeps sources apart
+    late = F.greatest(F.ceil((F.col("_block") + 1) * F.col("_gap")) - 1 - dry, F.lit(0))
+    slot = F.coalesce(turn, dry + late * len(sources) + F.col("_rank"))
     # rows of a block that reaches over two buckets: the later bucket comes second
     row = F.col("_bucket") * (1 << 32) + F.col("mix_row")
     return (placed.withColumns({"mix_slot": slot, "mix_row": row})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,16 +11,39 @@ from hypothesis import strategies as st
 from indexlab.llm import source_mix as sm
 
 
+def assert_within_a_block(weights, blocks):
+    slots, end = sm.fair_slots(weights, blocks)
+    assert sorted(s for own in slots for s in own) == list(range(end))
+    total = sum(map(Fraction, weights))
+    for weight, own in zip(weights, slots):
+        share = Fraction(weight) / total
+        for i, slot in enumerate(own):  # the lag is greatest just before and after a source's slot
+            assert abs(slot * share - i) < 1 and abs((slot + 1) * share - i - 1) < 1
+        assert abs(end * share - len(own)) < 1
+    return slots
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.floats(0.001, 1000), min_size=1, max_size=30))
 def test_every_prefix_is_less_than_a_block_off(weights):
-    shares = sm.cycle_shares(weights)
-    cycle, slots = sum(shares), sm.fair_slots(shares)
-    assert sorted(s for own in slots for s in own) == list(range(cycle))
-    for share, own in zip(shares, slots):
-        assert len(own) == share
-        for i, slot in enumerate(own):  # the lag is greatest just before and after a source's slot
-            assert abs(slot * share / cycle - i) < 1 and abs((slot + 1) * share / cycle - i - 1) < 1
+    whole = sum(weights)
+    assert_within_a_block(weights, [int(5000 * w / whole) + 1 for w in weights])
+
+
+def test_large_and_small_weights_keep_their_share_in_a_long_mix():
+    weights = [0.5, 0.0001] + [0.4999 / 18] * 18
+    slots = assert_within_a_block(weights, [20_000] * 20)
+    assert len(slots[0]) == 20_000 and len(slots[1]) in (3, 4, 5)
+
+
+def test_a_source_without_weight_comes_last(spark, monkeypatch):
+    monkeypatch.setattr(sm, "BLOCK_CHARS", 10)
+    docs = spark.createDataFrame([(i, "x" * 10, "abc"[i % 3]) for i in range(90)],
+                                 "doc_id long, text string, source string")
+    out = sm.interleave(docs, {"a": 2, "b": 1, "c": 0}).orderBy("mix_slot", "mix_row").collect()
+    assert len(out) == 90 and len({r.mix_slot for r in out}) == 90
+    assert {r.source for r in out if r.on_target} == {"a", "b"}
+    assert [r.source for r in out[60:]] == ["c"] * 30
 
 
 def test_documents_follow_the_weights(spark, monkeypatch):
