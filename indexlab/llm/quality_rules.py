@@ -2,7 +2,8 @@
 
 Fixed base rules reject texts that are too short or repeat themselves.  The
 other limits come from mergeable quantile sketches of every (language, source)
-group, merged upwards into languages and the whole corpus.
+group, merged upwards into languages and the whole corpus.  These also bound the
+limits of each group, so a source that is mostly junk does not set its own standard.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ WINDOW_WORDS = 5
 
 #: Rates with an upper limit, and how far past its group's fence a text may go.
 MARGINS = {"symbol_rate": 0.05, "upper_rate": 0.25, "dup_line_rate": 0.15, "word_length": 3.0}
+#: How far past the fence of its language or the corpus a source's own limit may lie:
+#: room for sources of code, tables or capitals.
+SOURCE_MARGINS = {"symbol_rate": 1.0, "upper_rate": 0.5, "dup_line_rate": 0.3, "word_length": 8.0}
+#: Word lengths differ by script, so only a text's own language bounds them.
+BY_SCRIPT = {"word_length"}
 #: Interquartile ranges between the upper quartile and the fence.
 FENCE_RANGES = 3.0
 #: A group's quartiles weigh as its documents do against so many of the wider group.
@@ -75,6 +81,9 @@ def group_limits(counted: DataFrame) -> DataFrame:
     A limit is the upper quartile plus ``FENCE_RANGES`` interquartile ranges and
     the rate's margin.  Quartiles of small groups lean on those of their language,
     and these on the whole corpus, in proportion to the documents behind them.
+    No limit is above the fence of the language or the corpus plus the rate's source
+    margin; that fence starts at the median, which junk moves only from half the
+    documents on.
     """
     values = rates()
     groups = saved(counted.where("n_words > 0").groupBy("lang", "source").agg(
@@ -87,7 +96,7 @@ def group_limits(counted: DataFrame) -> DataFrame:
             *[c for c in ("lang", "source") if c in sketches.columns],
             F.col("n").alias(f"{level}_n"),
             *[F.kll_sketch_get_quantile_double(x, F.lit(q)).alias(f"{level}_{x}_{side}")
-              for x in values for side, q in (("low", 0.25), ("high", 0.75))])
+              for x in values for side, q in (("low", 0.25), ("mid", 0.5), ("high", 0.75))])
 
     own = quartiles(groups, "own")
     wide = quartiles(groups.groupBy("lang").agg(*merge), "wide").withColumnRenamed("lang", "_lang")
@@ -102,7 +111,11 @@ def group_limits(counted: DataFrame) -> DataFrame:
     def limit(name: str) -> Column:
         low, high = (leaning("own", x, leaning("wide", x, F.lit(whole.get(f"whole_{x}"))))
                      for x in (f"{name}_low", f"{name}_high"))
-        return high + (high - low) * FENCE_RANGES + MARGINS[name]
+        bounds = [mid + (mid - low) * 2 * FENCE_RANGES + SOURCE_MARGINS[name] for low, mid in (
+            [F.col(f"wide_{name}_{x}") for x in ("low", "mid")],
+            [F.lit(whole.get(f"whole_{name}_{x}")) for x in ("low", "mid")])]
+        return F.least(high + (high - low) * FENCE_RANGES + MARGINS[name],
+                       *bounds[:1 if name in BY_SCRIPT else 2])
 
     return joined.select("lang", "source", *[limit(x).alias(f"{x}_limit") for x in values])
 

@@ -42,3 +42,18 @@ def test_thresholds_follow_language_and_source(spark):
     assert sum(kept for _, kept in got.values()) > 590
     assert qr.keep_good(docs).columns == docs.columns
     assert qr.judge(docs.limit(0)).collect() == []
+
+
+def test_a_source_full_of_junk_does_not_set_its_own_limit(spark):
+    # junk made up for the test: symbols after every word, or capitals only
+    rng = random.Random(3)
+    text = lambda end="": " ".join(f"w{rng.randrange(9999)}{end}" for _ in range(40))
+    rows = [(i, text(), "en", f"s{i % 3}") for i in range(600)]
+    rows += [(i, text("#*#") if i % 5 < 3 else text(), "en", "symbols") for i in range(1000, 1300)]
+    rows += [(i, text("ABCDEFGH").upper() if i % 5 < 3 else text(), "en", "capitals") for i in range(2000, 2300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in qr.judge(docs).where("kept").collect()}
+    assert kept == {i for i, *_ in rows if i < 1000 or i % 5 >= 3}
+    # a corpus of one source, with junk in a third of its documents
+    alone = docs.where("source = 'symbols' and (doc_id % 5 >= 3 or doc_id % 10 < 2)")
+    assert {r.doc_id % 5 for r in qr.judge(alone).where("kept").collect()} == {3, 4}
