@@ -1,25 +1,17 @@
-"""Upsert a stream of observation extracts into a latest-row table.
+"""Ingest a stream of observation extracts and read the latest row of each key.
 
-The target holds one row per (dataset, commodity, unit, frequency, period):
+Reading the target gives one row per (dataset, commodity, unit, frequency, period):
 the row with the greatest delivery time, ties broken by the greatest value
 text (binary order, null lowest).  A later delivery replaces an earlier one
 even when its value is null, and late rows count whatever their delay.
 
-The target is partitioned by the period's year and a hash bucket of the key:
-new deliveries mostly touch recent periods.  A batch writes new versions of the
-partitions it touches beside the old ones, and then one small manifest that
-names the live version of every partition.  Until that last step readers see the
-table as it was, so a stop at any point loses nothing.  The merge is a maximum,
-so replaying a batch changes nothing either.  The manifest also holds the bucket
-count, and a merge with another count is refused, since a key must stay in its
-bucket.  Replaced versions stay on disk for readers that still use them; folders
-that the newest manifest does not name can be deleted once those are done.
+The target is a folder of plain Parquet files.  Each batch appends its own latest
+rows, and reading takes the latest over all batches.  That is a maximum, so a batch
+that is appended again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +23,6 @@ from indexlab.tables import OBSERVATIONS, table_path
 
 SERIES_PERIOD_KEYS = ("dataset_id", "COMMODITY", "UNIT_MEASURE", "FREQ", "TIME_PERIOD")
 LATEST_COLUMNS = (*SERIES_PERIOD_KEYS, "OBS_VALUE", "extracted_at")
-BUCKET = "key_bucket"
-#: Key buckets of a new latest-row table; grow it with the table's size.
-DEFAULT_BUCKETS = 8
-YEAR = "period_year"
-PARTITIONS = (YEAR, BUCKET)
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str] = SERIES_PERIOD_KEYS) -> DataFrame:
@@ -46,13 +33,6 @@ def latest_rows(df: DataFrame, keys: Sequence[str] = SERIES_PERIOD_KEYS) -> Data
         F.col("__best.extracted_at").alias("extracted_at"))
 
 
-def _partitioned(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    year = F.when(F.col("TIME_PERIOD").rlike("^[0-9]{4}"), F.substring("TIME_PERIOD", 1, 4))
-    return df.withColumns({
-        YEAR: F.coalesce(year, F.lit("other")),
-        BUCKET: F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")})
-
-
 def _path_status(spark: SparkSession, path: str) -> tuple[bool, bool]:
     """``(exists, is_directory)`` of a path on the session's file system."""
     jvm = spark.sparkContext._jvm
@@ -63,89 +43,18 @@ def _path_status(spark: SparkSession, path: str) -> tuple[bool, bool]:
     return True, fs.getFileStatus(hpath).isDirectory()
 
 
-#: Manifests are numbered files in the table folder; the greatest number counts.
-MANIFEST = "_manifest-"
-
-
-def _manifests(spark: SparkSession, target: str):
-    """The file system of the table and the paths of its manifests by number."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(target.rstrip("/"), MANIFEST + "[0-9]*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, {int(f.getPath().getName().removeprefix(MANIFEST)): f.getPath()
-                for f in fs.globStatus(pattern) or ()}
-
-
-def read_manifest(spark: SparkSession, target: str) -> dict | None:
-    """``number``, ``buckets`` and the live ``partitions`` of a table; None for a new one."""
-    fs, found = _manifests(spark, target)
-    if not found:
-        return None
-    number = max(found)
-    stream = fs.open(found[number])
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return {"number": number, **json.loads(text)}
-
-
-def _switch_manifest(spark: SparkSession, target: str, number: int, buckets: int,
-                     partitions: dict[str, str]) -> None:
-    """Make a new state of the table visible: the file appears whole, under a new number."""
-    fs, found = _manifests(spark, target)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    whole = path(target.rstrip("/"), f"{MANIFEST}{number}")
-    draft = path(target.rstrip("/"), f"_draft-{uuid.uuid4().hex}")
-    out = fs.create(draft, False)
-    try:
-        out.write(bytearray(json.dumps({"buckets": buckets, "partitions": partitions}).encode()))
-    finally:
-        out.close()
-    if number in found or not fs.rename(draft, whole):
-        raise RuntimeError(f"another merge has changed {target}")
-
-
-def _live_rows(spark: SparkSession, target: str, partitions: dict[str, str]) -> DataFrame:
+def read_target(spark: SparkSession, target: str,
+                keys: Sequence[str] = SERIES_PERIOD_KEYS) -> DataFrame:
+    """The latest row per key over all batches; none before the first batch."""
     schema = T.StructType([OBSERVATIONS[c] for c in LATEST_COLUMNS])
-    paths = [f"{target.rstrip('/')}/{version}/{place}" for place, version in partitions.items()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    if not _path_status(spark, target)[0]:
+        return spark.createDataFrame([], schema)
+    return latest_rows(spark.read.schema(schema).parquet(target), keys)
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of a latest-row table; none before its first merge."""
-    manifest = read_manifest(spark, target)
-    return _live_rows(spark, target, manifest["partitions"] if manifest else {})
-
-
-def merge_latest(batch: DataFrame, target: str, buckets: int | None = None,
-                 keys: Sequence[str] = SERIES_PERIOD_KEYS) -> None:
-    """Merge one batch into the target table, rewriting only touched partitions.
-
-    ``buckets`` defaults to the count of an existing table, or
-    :data:`DEFAULT_BUCKETS` for a new one; another count is refused.
-    """
-    spark = batch.sparkSession
-    manifest = read_manifest(spark, target) or {"number": 0, "buckets": None, "partitions": {}}
-    buckets = buckets or manifest["buckets"] or DEFAULT_BUCKETS
-    if manifest["buckets"] not in (None, buckets):
-        # a key must fall in the bucket it was first written to
-        raise ValueError(f"{target} is bucketed {manifest['buckets']} ways, not {buckets}")
-    rows = latest_rows(batch, keys)
-    places = _partitioned(batch, keys, buckets).select(*PARTITIONS).distinct().collect()
-    touched = [f"{YEAR}={year}/{BUCKET}={bucket}" for year, bucket in places]
-    if not touched:
-        return
-    live = manifest["partitions"]
-    replaced = {p: live[p] for p in touched if p in live}
-    if replaced:
-        rows = latest_rows(_live_rows(spark, target, replaced).unionByName(rows), keys)
-    version = f"rows-{uuid.uuid4().hex}"
-    # rebalanced: small partitions share a task, large ones get several tasks and files
-    (_partitioned(rows, keys, buckets).hint("rebalance", *map(F.col, PARTITIONS))
-     .write.partitionBy(*PARTITIONS).parquet(f"{target.rstrip('/')}/{version}"))
-    _switch_manifest(spark, target, manifest["number"] + 1, buckets,
-                     live | dict.fromkeys(touched, version))
+def merge_latest(batch: DataFrame, target: str, keys: Sequence[str] = SERIES_PERIOD_KEYS) -> None:
+    """Append the latest rows of one batch to the target."""
+    latest_rows(batch, keys).write.mode("append").parquet(target)
 
 
 def read_observation_stream(spark: SparkSession, path: str,
@@ -166,26 +75,26 @@ def read_observation_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def ingest_stream(stream: DataFrame, target: str, progress: str, buckets: int | None = None,
+def ingest_stream(stream: DataFrame, target: str, progress: str,
                   available_now: bool = True):
-    """Start upserting ``stream`` into ``target``; progress is kept at ``progress``.
+    """Start ingesting ``stream`` into ``target``; progress is kept at ``progress``.
 
     Returns the started query; with ``available_now`` it stops once every
     available extract is processed.
     """
     writer = (stream.writeStream.foreachBatch(
-        lambda df, epoch: merge_latest(df, target, buckets))
+        lambda df, epoch: merge_latest(df, target))
         .option("checkpointLocation", progress))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def observation_stream_ingest(spark: SparkSession, tables_dir: str,
-                              folder: str | None = None, buckets: int | None = None) -> DataFrame:
+                              folder: str | None = None) -> DataFrame:
     """Ingest the observations as a stream and return the latest-row table."""
     folder = folder or fresh_folder(spark, "observation-latest")
     stream = read_observation_stream(spark, table_path(tables_dir, "observations"))
-    query = ingest_stream(stream, f"{folder}/table", f"{folder}/progress", buckets)
+    query = ingest_stream(stream, f"{folder}/table", f"{folder}/progress")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
-from indexlab.streaming import ingest
-from indexlab.streaming.ingest import (ingest_stream, merge_latest, read_manifest,
-                                       read_observation_stream, read_target)
+from indexlab.streaming.ingest import (ingest_stream, merge_latest, read_observation_stream,
+                                       read_target)
 from indexlab.tables import OBSERVATIONS
 
 
@@ -22,7 +19,7 @@ def _rows(items):
 
 
 def _run(spark, landing, target, progress):
-    q = ingest_stream(read_observation_stream(spark, landing), target, progress, buckets=4)
+    q = ingest_stream(read_observation_stream(spark, landing), target, progress)
     q.awaitTermination()
     assert q.exception() is None
     return {r.COMMODITY: (r.OBS_VALUE, r.extracted_at.hour)
@@ -45,44 +42,18 @@ def test_increments_restart_and_late_rows(spark, tmp_path):
     assert read_target(spark, target).count() == 5
 
 
-def test_bucket_count_is_recorded_and_enforced(spark, tmp_path):
-    target = str(tmp_path / "table")
-    rows = spark.createDataFrame(_rows([("A", "1", 5), ("B", "2", 5)]), OBSERVATIONS)
-    merge_latest(rows, target, 4)
-    assert read_manifest(spark, target)["buckets"] == 4
-    assert read_target(spark, target).count() == 2
-    later = spark.createDataFrame(_rows([("A", "3", 6)]), OBSERVATIONS)
-    with pytest.raises(ValueError, match="bucketed 4 ways"):
-        merge_latest(later, target, 8)
-    # without a count, the recorded one is used
-    merge_latest(later, target)
-    assert {r.COMMODITY: r.OBS_VALUE for r in read_target(spark, target).collect()} == {
-        "A": "3", "B": "2"}
-
-
-def test_a_stop_before_the_manifest_changes_nothing_and_a_replay_completes(
-        spark, tmp_path, monkeypatch):
+def test_replayed_batches_change_nothing_and_files_are_plain(spark, tmp_path):
     target = str(tmp_path / "table")
     first = spark.createDataFrame(_rows([("A", "1", 5), ("B", "2", 5)]), OBSERVATIONS)
     second = spark.createDataFrame(_rows([("A", "3", 6), ("C", "4", 6)]), OBSERVATIONS)
-
-    def state():
-        return sorted((r.COMMODITY, r.OBS_VALUE) for r in read_target(spark, target).collect())
-
-    def stop(*args):
-        raise KeyboardInterrupt
-
-    for batch, before, after in ((first, [], [("A", "1"), ("B", "2")]),
-                                 (second, [("A", "1"), ("B", "2")],
-                                  [("A", "3"), ("B", "2"), ("C", "4")])):
-        with monkeypatch.context() as patched:
-            patched.setattr(ingest, "_switch_manifest", stop)
-            with pytest.raises(KeyboardInterrupt):
-                merge_latest(batch, target)
-        assert state() == before
+    assert read_target(spark, target).collect() == []
+    for batch, after in ((first, [("A", "1"), ("B", "2")]),
+                         (second, [("A", "3"), ("B", "2"), ("C", "4")]),
+                         (first, [("A", "3"), ("B", "2"), ("C", "4")])):
         for _ in range(2):  # replayed once more after it was complete
             merge_latest(batch, target)
-            assert state() == after
+            assert sorted((r.COMMODITY, r.OBS_VALUE) for r in read_target(spark, target).collect()) == after
+    assert spark.read.parquet(target).columns == read_target(spark, target).columns
 
 
 def test_periods_without_a_year_are_kept(spark, tmp_path):
