@@ -27,12 +27,12 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.lower() in taken])
 
 
-def add_columns(docs: DataFrame, text_col: str, fields: T.StructType,
-                compute: Callable[[list[str | None]], list[pa.Array]]) -> DataFrame:
-    """Append columns that ``compute`` derives from the texts of one Arrow batch.
+def add_arrays(docs: DataFrame, column: str, fields: T.StructType,
+               compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """Append columns that ``compute`` derives from one column of each Arrow batch.
 
-    ``compute`` takes the batch's texts and returns one array per field.  An
-    existing column with the name of a new one is replaced.
+    ``compute`` returns one array per field.  An existing column with the name of a
+    new one is replaced.
     """
     taken = {f.name.lower() for f in fields}
     kept = [c for c in docs.columns if c.lower() not in taken]
@@ -40,13 +40,18 @@ def add_columns(docs: DataFrame, text_col: str, fields: T.StructType,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = compute(batch.column(text_col).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + new,
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + compute(batch.column(column)),
                                              names=kept + fields.names)
 
     return docs.mapInArrow(run, schema)
 
 
+def add_columns(docs: DataFrame, text_col: str, fields: T.StructType,
+                compute: Callable[[list[str | None]], list[pa.Array]]) -> DataFrame:
+    """:func:`add_arrays` for a function that takes the batch's texts as a list."""
+    return add_arrays(docs, text_col, fields, lambda texts: compute(texts.to_pylist()))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Cut the lineage with a checkpoint in the session's shared folder."""
     checkpoint_dir(df.sparkSession)
