@@ -16,6 +16,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Raw period labels by frequency code; other frequencies never fit.
+RAW_PERIOD_PATTERNS = {"M": r"^[0-9]{4}-(0?[1-9]|1[0-2])\z", "Q": r"^[0-9]{4}-Q[1-4]\z", "A": r"^[0-9]{4}\z"}
+#: A monthly period label.
+MONTH_PATTERN = r"^[0-9]{4}M(0[1-9]|1[0-2])\z"
+
+
+def fits_frequency(freq: Column | str, raw: Column | str) -> Column:
+    """Whether a raw period is written as its frequency code demands; false for nulls."""
+    fits = F.lit(False)
+    for code, pattern in RAW_PERIOD_PATTERNS.items():
+        fits = fits | (_col(freq).eqNullSafe(code) & F.coalesce(_col(raw).rlike(pattern), F.lit(False)))
+    return fits
+
+
 def normalize_period(freq: Column | str, raw: Column | str) -> Column:
     """Label of a raw coded period, by its frequency code.
 

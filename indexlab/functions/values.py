@@ -43,7 +43,8 @@ def clean_value(raw: Column | str, numeric: bool = False,
         return F.when((v != 0) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
     # validate with one regex, then let the cast (which trims white space)
     # parse; a valid decimal always casts, and overflow gives infinity
-    parsed = F.when(c.isNotNull() & ~c.isin(*sentinels) & c.rlike(DECIMAL_PATTERN),
+    parsed = F.when(c.isNotNull() & (~c.isin(*sentinels) if sentinels else F.lit(True))
+                    & c.rlike(DECIMAL_PATTERN),
                     c.cast("double"))
     return F.when(F.abs(parsed) != F.lit(float("inf")), parsed)
 

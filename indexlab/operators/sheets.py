@@ -15,11 +15,11 @@ still give rows: the grid is left-joined to the cells on (file, row, col).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexlab.functions.periods import period_year
-from indexlab.functions.values import clean_unit, clean_value
+from indexlab.functions.periods import MONTH_PATTERN, period_year
+from indexlab.functions.values import DECIMAL_PATTERN, clean_unit, clean_value
 
 PRICE_SHEET = "Monthly Prices"
 INDEX_SHEET = "Monthly Indices"
@@ -27,6 +27,8 @@ INDEX_SHEET = "Monthly Indices"
 PRICE_HEADER_ROW, PRICE_UNIT_ROW, PRICE_DATA_ROW = 5, 6, 7
 #: Index sheet: each header sits in one of these rows; first data row.
 INDEX_HEADER_ROWS, INDEX_DATA_ROW = (6, 9), 10
+#: First data row of each sheet in the current layout.
+FIRST_ROWS = {PRICE_SHEET: PRICE_DATA_ROW, INDEX_SHEET: INDEX_DATA_ROW}
 #: Unit of every index-sheet series.
 INDEX_SHEET_UNIT = "Index (2010 = 100)"
 #: First year of data kept from the workbook.
@@ -36,6 +38,17 @@ START_YEAR = 1992
 GRID_BUCKETS = 64
 
 
+def delivery_month(file: Column | str) -> Column:
+    """The month ``YYYYMmm`` that ends a workbook's name, its extension aside; null if none does.
+
+    The publisher may rename its workbook, so names don't sort by month.
+    """
+    ending = r"([0-9]{4})(0[1-9]|1[0-2])(\.[^.]*)?\z"
+    name = F.col(file) if isinstance(file, str) else file
+    return F.when(name.rlike(ending), F.concat(F.regexp_extract(name, ending, 1), F.lit("M"),
+                                               F.regexp_extract(name, ending, 2)))
+
+
 def sheet_cells(cells: DataFrame, sheet: str) -> DataFrame:
     return cells.where(F.col("sheet") == sheet)
 
@@ -162,6 +175,60 @@ def index_sheet_panel(cells: DataFrame, names: DataFrame, start_year: int = STAR
     return _with_names(panel, names, INDEX_SHEET).select(*PANEL_COLUMNS)
 
 
+def sheet_headers(cells: DataFrame) -> DataFrame:
+    """``(file, sheet, col, header, unit)`` of every series column of both sheets."""
+    prices = (price_sheet_columns(cells).where(F.col("header").isNotNull())
+              .select("file", F.lit(PRICE_SHEET).alias("sheet"), "col", "header", clean_unit("raw_unit").alias("unit")))
+    indices = index_sheet_headers(cells).select("file", F.lit(INDEX_SHEET).alias("sheet"), "col", "header",
+                                                F.lit(INDEX_SHEET_UNIT).alias("unit"))
+    return prices.unionByName(indices)
+
+
+def monthly_values(cells: DataFrame, headers: DataFrame) -> DataFrame:
+    """``headers`` with ``row``, ``time_period`` and ``value`` for every month of their sheets.
+
+    Rows whose first column holds no month (notes, a row of codes) are left out.
+    """
+    sheets = [promote_header_row(sheet_cells(cells, sheet), headers.where(F.col("sheet") == sheet), first_row, None)
+              for sheet, first_row in FIRST_ROWS.items()]
+    return (sheets[0].unionByName(sheets[1]).where(F.col("time_period").rlike(MONTH_PATTERN))
+            .select(*headers.columns, "row", "time_period", clean_value("text").alias("value")))
+
+
+def code_rows(cells: DataFrame) -> DataFrame:
+    """``(file, sheet, codes)`` of the sheets of the older layout, with the code of each column.
+
+    There a row of item codes comes before the data.  It is told by its cells: the
+    first column is empty, and most of the others hold neither a number nor a mark
+    for a missing one.
+    """
+    first = F.lit(False)
+    for sheet, row in FIRST_ROWS.items():
+        first = first | ((F.col("sheet") == sheet) & (F.col("row") == row))
+    number = F.col("text").rlike(DECIMAL_PATTERN) | (F.col("text") == "...")
+    filled = F.col("text").isNotNull()
+    return (cells.where(first & filled).groupBy("file", "sheet")
+            .agg(F.count_if(F.col("col") == 1).alias("_labels"), F.avg(number.cast("int")).alias("_numbers"),
+                 F.map_from_entries(F.collect_list(F.struct("col", "text"))).alias("codes"))
+            .where("_labels = 0 and _numbers < 0.5").select("file", "sheet", "codes"))
+
+
+def mixed_layout_panel(cells: DataFrame, names: DataFrame) -> DataFrame:
+    """``(file, sheet, header, commodity_code, unit, time_period, value)`` of workbooks of both layouts.
+
+    One row per series column and month, absent cells included.  Codes come from the
+    sheet's own row of codes, else from the crosswalk (the greatest of several).
+    """
+    known = header_lookup(names).groupBy("sheet", "header").agg(F.max("wb_item_code").alias("_known"))
+    headers = (sheet_headers(cells).join(code_rows(cells), ["file", "sheet"], "left")
+               .join(known, ["sheet", "header"], "left")
+               .withColumn("commodity_code", F.when(F.col("codes").isNull(), F.col("_known"))
+                           .otherwise(F.try_element_at("codes", F.col("col"))))
+               .select("file", "sheet", "col", "header", "unit", "commodity_code"))
+    return monthly_values(cells, headers).select("file", "sheet", "header", "commodity_code", "unit",
+                                                 "time_period", "value")
+
+
 def sheet_series(cells: DataFrame, names: DataFrame, start_year: int = START_YEAR) -> DataFrame:
     """``(file, header, commodity_name, commodity_code, unit)`` of both sheets' series.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexlab.functions.periods import (normalize_period, period_frequency, period_start,
+from indexlab.functions.periods import (fits_frequency, normalize_period, period_frequency, period_start,
                                         period_year)
 from indexlab.functions.values import clean_value, unit_label
 from indexlab.operators import measures, selection
@@ -167,6 +167,12 @@ def decoded_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "commodity_definition", "unit_measure_name")
 
 
+def observation_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observation with the metadata of all its dimensions, whichever there are."""
+    out = meta_ops.attach_attributes(_obs(spark, tables_dir), read_table(spark, tables_dir, "indicator_meta"))
+    return out.select("dataset_id", "rownum", "COMMODITY", "UNIT_MEASURE", "FREQ", "TIME_PERIOD", "OBS_VALUE", "attributes")
+
+
 def base_year_mean(spark: SparkSession, tables_dir: str, year: int = 2010) -> DataFrame:
     """Each coded series' mean value over the base year, all frequencies pooled."""
     return measures.base_year_mean(coded_panel(_obs(spark, tables_dir)), year, SERIES)
@@ -198,11 +204,12 @@ def monthly_periods(obs: DataFrame) -> DataFrame:
 
 
 def yoy_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly changes of USD prices (IX where a commodity has no USD) that
+    """Monthly changes of USD prices (IX where a commodity has no USD at any frequency) that
     exceed the publisher's own change by 1% or more."""
-    rows = monthly_periods(_obs(spark, tables_dir))
+    obs = _obs(spark, tables_dir)
+    rows = monthly_periods(obs)
     usd = rows.where(F.col("UNIT_MEASURE") == "USD")
-    usd_groups = usd.select("dataset_id", "COMMODITY").distinct()
+    usd_groups = obs.where(F.col("UNIT_MEASURE") == "USD").select("dataset_id", "COMMODITY").distinct()
     ix = rows.where(F.col("UNIT_MEASURE") == "IX").join(usd_groups, ["dataset_id", "COMMODITY"],
                                                         "left_anti")
     ours = measures.yoy_change(usd.unionByName(ix).drop("UNIT_MEASURE"),
@@ -217,6 +224,11 @@ def yoy_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "time_period", "pct_change", "published")
 
 
+def usable_series(obs: DataFrame) -> DataFrame:
+    """Rows of the non-redundant series whose period fits its frequency."""
+    return selection.select_coded_series(obs).where(fits_frequency("FREQ", "TIME_PERIOD"))
+
+
 def latest_periods(obs: DataFrame) -> DataFrame:
     """The latest delivered row of every series and period.
 
@@ -231,7 +243,8 @@ def coded_prices(spark: SparkSession, tables_dir: str,
                  base_years: tuple[int, ...] = BASE_YEARS) -> DataFrame:
     """IMF branch of the prices table.
 
-    Chooses the non-redundant series, keeps the latest delivery of every period
+    Chooses the non-redundant series, leaves out periods that don't fit their frequency
+    (a month such as ``2010-M03`` would count as a year), keeps the latest delivery of every period
     (a superseded row would shift the comparison with a year earlier), labels periods and units, cleans
     values and adds measures over the narrow series key (dataset, commodity,
     unit).  Names, definitions and unit labels are looked up afterwards on
@@ -239,8 +252,7 @@ def coded_prices(spark: SparkSession, tables_dir: str,
     never shuffled with the observations.
     """
     obs = _obs(spark, tables_dir)
-    kept = selection.select_coded_series(obs)
-    panel = coded_panel(latest_periods(kept))
+    panel = coded_panel(latest_periods(usable_series(obs)))
     measured = measures.add_measures(panel, base_years, SERIES)
     meta = read_table(spark, tables_dir, "indicator_meta")
     commodity = pivot_attributes(meta, "COMMODITY", ["COMMODITY_SHORT_NAME",
@@ -552,11 +564,33 @@ u AS (SELECT ds_code, attr_code,
              max(CASE WHEN metadata_attribute = 'UNIT_MEASURE_NAME' THEN metadata_value END) AS n
       FROM indicator_meta WHERE metadata_type = 'UNIT_MEASURE' GROUP BY ds_code, attr_code)"""
 
+OBSERVATION_ATTRIBUTES_SQL = """
+WITH lists AS (
+  SELECT ds_code, metadata_type, attr_code, list({'dimension': metadata_type, 'attribute': attribute, 'value': metadata_value}) AS l
+  FROM (SELECT DISTINCT ds_code, metadata_type, attr_code, metadata_value,
+               replace(metadata_attribute, 'INDICATOR_UINT', 'INDICATOR_UNIT') AS attribute
+        FROM indicator_meta WHERE metadata_value IS NOT NULL)
+  WHERE regexp_matches(attribute, 'COMMODITY_(FULL_NAME|SHORT_NAME|DEFINITION)|INDICATOR_(FULL_NAME|SHORT_NAME|UNIT)|TYPE_(FULL_)?NAME|UNIT_MEASURE_NAME')
+  GROUP BY ALL)
+SELECT o.dataset_id, rownum, COMMODITY, UNIT_MEASURE, FREQ, TIME_PERIOD, OBS_VALUE,
+       list_sort(coalesce(c.l, []) || coalesce(f.l, []) || coalesce(u.l, [])) AS attributes
+FROM observations o
+LEFT JOIN lists c ON c.metadata_type = 'COMMODITY' AND c.ds_code = o.dataset_id AND c.attr_code = o.COMMODITY
+LEFT JOIN lists f ON f.metadata_type = 'FREQ' AND f.ds_code = o.dataset_id AND f.attr_code = o.FREQ
+LEFT JOIN lists u ON u.metadata_type = 'UNIT_MEASURE' AND u.ds_code = o.dataset_id AND u.attr_code = o.UNIT_MEASURE
+"""
+
+#: Rows of the selected series whose period fits its frequency.
+USABLE_SERIES_SQL = f"""SELECT * FROM ({SELECTED_SERIES_SQL}) WHERE coalesce(CASE FREQ
+  WHEN 'M' THEN regexp_full_match(TIME_PERIOD, '[0-9]{{4}}-(0?[1-9]|1[0-2])')
+  WHEN 'Q' THEN regexp_full_match(TIME_PERIOD, '[0-9]{{4}}-Q[1-4]')
+  WHEN 'A' THEN regexp_full_match(TIME_PERIOD, '[0-9]{{4}}') END, false)"""
+
 #: The IMF branch: selected series, measures, then provenance, names and units.
 _LATEST_SELECTED = f"""SELECT * REPLACE (
     CASE WHEN FREQ = 'M' THEN regexp_replace(TIME_PERIOD, '^([0-9]{{4}})-([0-9])$', '\\1-0\\2')
          ELSE TIME_PERIOD END AS TIME_PERIOD)
-  FROM ({SELECTED_SERIES_SQL})
+  FROM ({USABLE_SERIES_SQL})
   QUALIFY row_number() OVER (
     PARTITION BY dataset_id, COMMODITY, UNIT_MEASURE, FREQ,
       CASE WHEN FREQ = 'M' THEN regexp_replace(TIME_PERIOD, '^([0-9]{{4}})-([0-9])$', '\\1-0\\2')
@@ -586,7 +620,7 @@ WITH m AS (
          {CLEAN_VALUE_EXPR.format(raw="OBS_VALUE")} AS value
   FROM observations
   WHERE FREQ = 'M' AND length(TIME_PERIOD) IN (6, 7) AND COMMODITY <> 'LMICS'),
-usd AS (SELECT DISTINCT dataset_id, COMMODITY FROM m WHERE UNIT_MEASURE = 'USD'),
+usd AS (SELECT DISTINCT dataset_id, COMMODITY FROM observations WHERE UNIT_MEASURE = 'USD'),
 chosen AS (
   SELECT m.*,
     CASE WHEN regexp_full_match(period, '[0-9]{{4}}M(0[1-9]|1[0-2])')

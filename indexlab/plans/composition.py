@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from indexlab.operators import hierarchy
 from indexlab.operators.reshape import unpivot_crosswalk
 from indexlab.session import fresh_folder
+from indexlab.sources.csv import read_tagged_sources
 from indexlab.sources.publish import publish_table
-from indexlab.tables import read_table
+from indexlab.tables import EDGES, read_table, table_path
 
 #: Edge tables per publisher.
 EDGE_TABLES = {"WB": "wb_parent_child", "IMF": "imf_parent_child"}
@@ -25,8 +26,7 @@ DOWN_LEVELS, UP_LEVELS = 5, 6
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both publishers' edge tables with a ``source`` tag."""
-    return hierarchy.tag_edges(**{src: read_table(spark, tables_dir, name)
-                                  for src, name in EDGE_TABLES.items()})
+    return read_tagged_sources(spark, {source: table_path(tables_dir, name) for source, name in EDGE_TABLES.items()}, EDGES)
 
 
 def _published(spark: SparkSession, df: DataFrame, path: str, display: dict[str, str],

@@ -15,7 +15,7 @@ from indexlab.operators.sheets import sheet_series
 from indexlab.plans import coded, composition, workbook
 from indexlab.session import fresh_folder
 from indexlab.sources.csv import read_csv_table, write_csv_table
-from indexlab.sources.publish import publish_table
+from indexlab.sources.publish import publish_parts, publish_table, replace_part
 from indexlab.tables import DEFINITIONS, read_table
 
 PRICE_COLUMNS = ["source", "source_full", "commodity_code", "unit", "time_period", "value",
@@ -55,6 +55,31 @@ def combined_prices(spark: SparkSession, tables_dir: str, write_to: str | None =
     return prices
 
 
+#: Columns of the prices that are published in one part per publisher, and their order.
+PART_COLUMNS = [c for c in PRICE_COLUMNS if c != "source_full"]
+PART_ORDER = ["commodity_code", "time_period"]
+
+
+def refresh_publisher(spark: SparkSession, tables_dir: str, path: str, cells_table: str) -> None:
+    """Replace the World Bank's part of the published prices by those of newly delivered workbooks.
+
+    All its earlier rows go, also those of series that the new workbooks lack.
+    Repeating it with the same workbooks changes nothing.
+    """
+    staged = fresh_folder(spark, "delivered-prices")
+    workbook.workbook_prices(spark, tables_dir, cells_table=cells_table).select(*PART_COLUMNS).write.parquet(staged)
+    replace_part(spark.read.parquet(staged), path, "source", meta_ops.WB_SOURCE, PART_ORDER)
+
+
+def refresh_publisher_prices(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish both publishers' prices, take in the delivered workbooks, return the published table."""
+    path = path or fresh_folder(spark, "published-prices")
+    saved = _save_prices(spark, tables_dir, fresh_folder(spark, "all-prices")).select(*PART_COLUMNS)
+    publish_parts(saved, path, "source", PART_ORDER)
+    refresh_publisher(spark, tables_dir, path, "workbook_deliveries")
+    return spark.read.schema(saved.schema).parquet(path).select(*PART_COLUMNS)
+
+
 def metadata_from_panel(spark: SparkSession, panel: DataFrame, definitions: DataFrame) -> DataFrame:
     """Series metadata from a stacked panel: distinct descriptors, World Bank
     definitions (null where missing) and inferred nodes."""
@@ -67,7 +92,7 @@ def _descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["source", "source_full", "commodity_code", "commodity_name",
             "commodity_definition", "unit"]
     obs = read_table(spark, tables_dir, "observations")
-    kept = coded.coded_panel(coded.selection.select_coded_series(obs)).select(
+    kept = coded.coded_panel(coded.usable_series(obs)).select(
         "dataset_id", "commodity_code", "unit_measure").distinct()
     meta = read_table(spark, tables_dir, "indicator_meta")
     commodity = coded.pivot_attributes(meta, "COMMODITY", ["COMMODITY_SHORT_NAME",
@@ -76,7 +101,7 @@ def _descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
     imf = lookup_join(imf, commodity, {"dataset_id": "ds_code", "commodity_code": "attr_code"})
     imf = lookup_join(imf, coded.unit_names(meta), {"dataset_id": "ds_code",
                                                     "unit_measure": "attr_code"})
-    imf = imf.select("source", "source_full", "commodity_code",
+    imf = imf.select(F.lit(meta_ops.IMF_SOURCE).alias("source"), "source_full", "commodity_code",
                      F.col("COMMODITY_SHORT_NAME").alias("commodity_name"),
                      F.col("COMMODITY_DEFINITION").alias("commodity_definition"),
                      coded.unit_label("unit_measure", "UNIT_MEASURE_NAME").alias("unit"))
@@ -224,6 +249,13 @@ COMBINED_PRICES_SQL = f"""
 SELECT {", ".join(PRICE_COLUMNS)} FROM ({_STACKED_SQL})
 """
 
+#: After the refresh: the coded prices as they were, and those of the delivered workbooks.
+REFRESHED_PRICES_SQL = f"""
+SELECT {", ".join(PART_COLUMNS)} FROM ({coded.CODED_PRICES_SQL})
+UNION ALL
+SELECT {", ".join(PART_COLUMNS)} FROM ({workbook.WORKBOOK_PRICES_SQL.replace("workbook_cells", "workbook_deliveries")})
+"""
+
 _VALID_MONTH = "regexp_full_match(time_period, '[0-9]{4}M(0[1-9]|1[0-2])')"
 
 ANNUAL_AVERAGES_SQL = f"""
@@ -272,7 +304,7 @@ FROM l FULL OUTER JOIN r
 SERIES_METADATA_SQL = f"""
 WITH {coded.DESCRIPTOR_LOOKUP_CTES},
 imf_series AS (SELECT DISTINCT dataset_id, COMMODITY AS commodity_code,
-                      UNIT_MEASURE AS unit_measure FROM ({coded.SELECTED_SERIES_SQL})),
+                      UNIT_MEASURE AS unit_measure FROM ({coded.USABLE_SERIES_SQL})),
 imf AS (
   SELECT 'IMF' AS source, 'IMF: ' || ds.dataset_name AS source_full, s.commodity_code,
          c.n AS commodity_name, c.d AS commodity_definition,

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indexlab.functions.periods import fits_frequency
 from indexlab.functions.values import DECIMAL_PATTERN
 from indexlab.session import fresh_folder
 from indexlab.tables import read_table
 
-#: Period labels by frequency code; other frequencies never fit.
-PERIOD_PATTERNS = {"M": r"^[0-9]{4}-(0?[1-9]|1[0-2])\z", "Q": r"^[0-9]{4}-Q[1-4]\z", "A": r"^[0-9]{4}\z"}
 #: The text that stands for a missing value.
 MISSING = "..."
 REJECTED_COLUMNS = ["dataset_id", "rownum", "COMMODITY", "UNIT_MEASURE", "FREQ", "TIME_PERIOD",
@@ -31,12 +30,9 @@ def with_faults(obs: DataFrame, datasets: DataFrame, meta: DataFrame) -> DataFra
     known_items = (meta.where("metadata_type = 'COMMODITY'")
                    .select(F.col("ds_code").alias("dataset_id"), F.col("attr_code").alias("COMMODITY"),
                            F.lit(True).alias("_item")).distinct())
-    fits = F.lit(False)
-    for freq, pattern in PERIOD_PATTERNS.items():
-        fits = fits | (F.col("FREQ").eqNullSafe(freq) & F.coalesce(F.col("TIME_PERIOD").rlike(pattern), F.lit(False)))
     value = F.col("OBS_VALUE")
     faults = {"value": value.isNotNull() & (value != MISSING) & ~value.rlike(DECIMAL_PATTERN),
-              "period": ~fits, "dataset": F.col("_set").isNull(), "item": F.col("_item").isNull()}
+              "period": ~fits_frequency("FREQ", "TIME_PERIOD"), "dataset": F.col("_set").isNull(), "item": F.col("_item").isNull()}
     return (obs.join(known_sets, "dataset_id", "left").join(known_items, ["dataset_id", "COMMODITY"], "left")
             .select(*[obs[c] for c in obs.columns],
                     F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in faults.items()]))

@@ -77,14 +77,14 @@ def latest_delivery(panel: DataFrame) -> DataFrame:
     """Keep, per series and period, the value of the latest workbook.
 
     Workbooks are monthly deliveries whose histories overlap and whose
-    recent months are revised; the latest file (greatest name, since names
-    end in the delivery month) wins; should one file carry the series twice,
-    its greatest value wins, so the choice never depends on row order.  A
+    recent months are revised; the file of the latest month wins, whatever it is
+    called (of several in a month, the greatest name); should one file carry the
+    series twice, its greatest value wins, so the choice never depends on row order.  A
     partial aggregation, so a hot series costs one row per task before the
     shuffle.
     """
     keys = ["header", "commodity_name", "commodity_code", "unit", "time_period"]
-    return panel.groupBy(*keys).agg(F.max_by("value", F.struct("file", "value")).alias("value"))
+    return panel.groupBy(*keys).agg(F.max_by("value", F.struct(sheets.delivery_month("file"), "file", "value")).alias("value"))
 
 
 def workbook_panel(cells: DataFrame, names: DataFrame) -> DataFrame:
@@ -94,15 +94,15 @@ def workbook_panel(cells: DataFrame, names: DataFrame) -> DataFrame:
     return latest_delivery(both).select(*WB_SERIES, "time_period", "value")
 
 
-def workbook_prices(spark: SparkSession, tables_dir: str,
-                    base_years: tuple[int, ...] = BASE_YEARS) -> DataFrame:
+def workbook_prices(spark: SparkSession, tables_dir: str, base_years: tuple[int, ...] = BASE_YEARS,
+                    cells_table: str = "workbook_cells") -> DataFrame:
     """World Bank branch of the prices table, with measures.
 
     Measures are keyed by (header, code, name, unit); the publisher columns are
     constants added afterwards, and the definition is left empty for the
-    metadata job to fill in.
+    metadata job to fill in.  ``cells_table`` names the table of workbook cells.
     """
-    panel = workbook_panel(_cells(spark, tables_dir), _names(spark, tables_dir))
+    panel = workbook_panel(read_table(spark, tables_dir, cells_table), _names(spark, tables_dir))
     measured = measures.add_measures(panel, base_years, WB_SERIES)
     return measured.select(
         F.lit(WB_SOURCE).alias("source"), F.lit(WB_SOURCE_FULL).alias("source_full"),
@@ -215,7 +215,8 @@ WORKBOOK_PRICES_SQL = f"""
 WITH both_sheets AS (SELECT * FROM ({PRICE_PANEL_SQL})
                      UNION ALL SELECT * FROM ({INDEX_PANEL_SQL})),
 latest_file AS (
-  SELECT header, commodity_name, commodity_code, unit, time_period, max(file) AS file
+  SELECT header, commodity_name, commodity_code, unit, time_period,
+         arg_max(file, {{'month': regexp_extract(file, '([0-9]{{6}})(\\.[^.]*)?$', 1), 'file': file}}) AS file
   FROM both_sheets GROUP BY ALL),
 latest AS (
   SELECT b.header, b.commodity_name, b.commodity_code, b.unit, b.time_period,

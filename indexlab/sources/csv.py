@@ -94,25 +94,48 @@ def write_csv_table(df: DataFrame, path: str, null_token: str = NULL_TOKEN,
     rows gets one file that holds the header.
     """
     header = sep.join('"' + c.replace('"', '""') + '"' for c in df.columns)
-    lines = csv_lines(df, null_token, sep).mapInArrow(_with_header(header), "value string")
-    lines.write.mode(mode).option("compression", "none").text(path)
-    written = df.sparkSession.read.text(path)
+    write_lines(csv_lines(df, null_token, sep), header, path, mode)
+
+
+def write_lines(lines: DataFrame, header: str, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of text files from one column of lines, each file with the header line first."""
+    lines.mapInArrow(_with_header(header), "value string").write.mode(mode).option("compression", "none").text(path)
+    written = lines.sparkSession.read.text(path)
     if written.isEmpty():  # no task had a row to put the header before
-        only = df.sparkSession.range(1).select(F.lit(header).alias("value"))
+        only = lines.sparkSession.range(1).select(F.lit(header).alias("value"))
         only.write.mode("append").option("compression", "none").text(path)
 
 
-def read_tagged_sources(spark: SparkSession, paths_by_source: Mapping[str, str],
-                        schema: T.StructType, reader=None) -> DataFrame:
-    """Read one same-shaped table per publisher and tag rows with ``source``.
+def read_checked_csv(spark: SparkSession, path: str, schema: T.StructType,
+                     broken_col: str = "broken_record") -> DataFrame:
+    """Read a hand-kept CSV file of quoted texts and keep the records that have too few or too many fields.
+
+    Good records give the columns of ``schema``, which are texts, and a null
+    ``broken_col``.  Any other record gives nulls and its whole text, quotes included.
+    Fields may hold commas, doubled quotes and line breaks, so a file is read by one
+    task; a folder of files is read by many.
+    """
+    nothing = "\x01"  # never written, so an empty text stays empty
+    whole = T.StructType([*schema, T.StructField(broken_col, T.StringType())])
+    rows = (spark.read.schema(whole).option("header", True).option("multiLine", True).option("lineSep", "\n")
+            .option("quote", '"').option("escape", '"').option("nullValue", nothing).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", broken_col).option("encoding", "UTF-8").csv(path))
+    return rows.select(*[F.when(F.col(broken_col).isNull(), F.col(c)).alias(c) for c in schema.names], broken_col)
+
+
+def read_tagged_sources(spark: SparkSession, paths_by_source: Mapping[str, str], schema: T.StructType,
+                        fmt: str = "parquet") -> DataFrame:
+    """Read one same-shaped table per publisher in a single scan, with the publisher as ``source``.
 
-    ``reader(spark, path, schema)`` defaults to :func:`read_csv_table`;
-    pass ``lambda s, p, sc: s.read.schema(sc).parquet(p)`` for parquet.
+    The publisher is told by the path that each row was read from, so the last
+    parts of the paths must differ.
     """
-    read = reader or read_csv_table
-    out = None
-    for source, path in paths_by_source.items():
-        df = read(spark, path, schema)
-        df = df.select(F.lit(source).alias("source"), *df.columns)
-        out = df if out is None else out.unionByName(df)
-    return out
+    reader = spark.read.schema(schema)
+    rows = (reader.option("header", True).option("nullValue", NULL_TOKEN).option("escape", '"') if fmt == "csv"
+            else reader).format(fmt).load(list(paths_by_source.values()))
+    place = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    source = F.lit(None).cast("string")
+    for name, path in paths_by_source.items():
+        last = path.rstrip("/").rpartition("/")[2]
+        source = F.when(F.concat(place, F.lit("/")).contains(f"/{last}/"), F.lit(name)).otherwise(source)
+    return rows.select(source.alias("source"), *schema.names)

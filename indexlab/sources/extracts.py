@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indexlab.functions.periods import period_year
+from indexlab.functions.values import clean_value
 from indexlab.tables import OBSERVATIONS
 
 #: First year of history collected by default.
@@ -25,6 +27,40 @@ def read_extracts(spark: SparkSession, path: str,
     return spark.read.schema(schema).parquet(path)
 
 
+def _common_type(kinds: Sequence[T.DataType]) -> T.DataType:
+    """The type that holds a column's values in all versions: a number if any version has numbers."""
+    if len(set(kinds)) == 1:
+        return kinds[0]
+    numbers = [k for k in kinds if isinstance(k, T.NumericType)]
+    if not numbers or not all(isinstance(k, (T.NumericType, T.StringType)) for k in kinds):
+        return T.StringType()
+    return T.LongType() if all(isinstance(k, T.IntegralType) for k in numbers) else T.DoubleType()
+
+
+def merge_versions(*extracts: DataFrame) -> DataFrame:
+    """Stack extracts that lack, add or retype columns into one table, by column name.
+
+    A column that only some extracts have is null in the rows of the others.  Where
+    one has numbers and another texts, the texts are read as numbers, null where they
+    are none.  Columns come in the order in which the extracts bring them.  Nothing
+    has to be listed in advance, and every row stays.
+    """
+    kinds: dict[str, list[T.DataType]] = {}
+    for field in (f for extract in extracts for f in extract.schema):
+        kinds.setdefault(field.name, []).append(field.dataType)
+
+    def column(extract: DataFrame, name: str) -> Column:
+        kind = _common_type(kinds[name])
+        if name not in extract.columns:
+            return F.lit(None).cast(kind).alias(name)
+        value = F.col(name)
+        if isinstance(extract.schema[name].dataType, T.StringType) and isinstance(kind, T.DoubleType):
+            return clean_value(value, sentinels=()).alias(name)
+        return (value if extract.schema[name].dataType == kind else value.try_cast(kind)).alias(name)
+
+    return reduce(DataFrame.unionByName, [e.select(*[column(e, name) for name in kinds]) for e in extracts])
+
+
 def collect_extracts(extracts: DataFrame, catalogue: DataFrame, start: int = START_YEAR,
                      end: int | None = None) -> DataFrame:
     """Observations of every catalogued indicator within a year range.

@@ -52,6 +52,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "indicator_catalogue": INDICATOR_CATALOGUE,
     "wb_definitions": DEFINITIONS,
     "workbook_cells": WORKBOOK_CELLS,
+    "workbook_deliveries": WORKBOOK_CELLS,
 }
 
 

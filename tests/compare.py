@@ -8,7 +8,8 @@ import math
 import duckdb
 
 TABLES = ("item_names", "wb_parent_child", "imf_parent_child", "datasets", "observations",
-          "indicator_meta", "indicator_catalogue", "wb_definitions", "workbook_cells")
+          "indicator_meta", "indicator_catalogue", "wb_definitions", "workbook_cells",
+          "workbook_deliveries")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from indexlab.plans import coded, composition, indices, outputs, quarantine, workbook
+from indexlab.plans import coded, composition, indices, outputs, quarantine, vintages, workbook
 from indexlab.streaming import ingest
 from tests.compare import assert_close_by_key, assert_same, duck
 
@@ -62,6 +62,8 @@ CASES = [
     (composition.sibling_weight_sums, composition.SIBLING_WEIGHT_SUMS_SQL),
     (indices.composition_comparison, indices.COMPONENT_SHARES_SQL),
     (quarantine.observation_quarantine, quarantine.REJECTED_OBSERVATIONS_SQL),
+    (vintages.price_vintages, vintages.PRICE_VINTAGES_SQL),
+    (outputs.refresh_publisher_prices, outputs.REFRESHED_PRICES_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -55,4 +55,4 @@ def test_price_branch_reads_only_the_columns_it_uses(spark, data_root):
     for line in scans:
         cols = re.search(r"FileScan \w+ \[([^\]]*)\]", line).group(1)
         names = {c.split("#")[0] for c in cols.split(",")}
-        assert not names & {"rownum", "UNIT_MULT", "TIME_FORMAT", "REF_AREA", "extracted_at"}
+        assert not names & {"rownum", "UNIT_MULT", "TIME_FORMAT", "REF_AREA"}
