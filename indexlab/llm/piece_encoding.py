@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -30,6 +30,10 @@ SPACE = "▁"
 REMEMBERED = 1 << 18
 #: Longer words are encoded anew each time.
 LONG_WORD = 64
+#: Score of neighbours that no piece joins.
+NEVER = float("-inf")
+
+ENCODED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("packed", T.BinaryType())])
 
 
 class Remembered(dict):
@@ -51,69 +55,74 @@ class PieceEncoder:
     """A model's pieces and the search for their only valid row."""
 
     def __init__(self, model: bytes):
-        self.library = SentencePieceProcessor(model_proto=model)
-        sp, ids = self.library, range(self.library.get_piece_size())
+        self.library = sp = library(model)
+        ids = range(sp.get_piece_size())
         self.ids = {sp.id_to_piece(i): i for i in ids
                     if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))}
         self.score = {piece: sp.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [i for i in ids if sp.is_byte(i)]
-        if len(self.bytes) != 256 or any(map(sp.is_unused, ids)):
-            raise ValueError("the model needs a piece for every byte and no unused pieces")
-        self.begin, self.end = (np.array([i], "<i4").tobytes() for i in (sp.bos_id(), sp.eos_id()))
+        letters = set("".join(self.ids))
+        if len(self.bytes) != 256 or any(map(sp.is_unused, ids)) or not letters <= self.ids.keys():
+            raise ValueError("the model needs a piece for every byte and letter, and no unused pieces")
+        self.begin, self.end = pack([sp.bos_id()]), pack([sp.eos_id()])
+        self.width = max(map(len, self.ids))
         self.matches = ahocorasick.Automaton()
         for piece in self.ids:
             self.matches.add_word(piece, len(piece))
         self.matches.make_automaton()
-        # no piece reaches into the next word, so words are encoded on their own
-        apart = not any(re.search(rf"[^{SPACE}]{SPACE}|\s", piece) for piece in self.ids)
-        self.words = re.compile(rf"{SPACE}*[^{SPACE}\s]+|{SPACE}+|\s" if apart else r"(?s).+")
+        # where no piece reaches into the next word, words and line ends are encoded on their own
+        ends = "".join(c for c in "\n\r\t" if c not in letters)
+        apart = not any(re.search(rf"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
+        self.words = re.compile(rf"{SPACE}*[^{SPACE}{ends}]+|{SPACE}+|[{ends or SPACE}]" if apart else r"(?s).+")
         self.suits = Remembered(lambda pair: self.merged("".join(pair)) == [p for p in pair if p])
-        self.encoded = Remembered(self.encode_word)
+        self.packed = Remembered(lambda piece: pack([self.ids[piece]] if piece in self.ids
+                                                    else [self.bytes[b] for b in piece.encode()]))
+        self.encoded = Remembered(lambda word: b"".join(map(self.packed.__getitem__, self.pieces(word))))
 
     def merged(self, text: str) -> list[str]:
         """Merge the best-scored neighbours of a short text, the leftmost of equals, until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
+        parts, score = list(text), self.score.get
+        scores = [score(a + b, NEVER) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > NEVER:
             at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NEVER)
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NEVER)
         return parts
 
+    def longest(self, word: str, at: int) -> int:
+        """Length of the longest piece that starts at a position; a letter without a piece stands for itself."""
+        return next(self.matches.iter_long(word[at:at + self.width]))[1] if word[at] in self.ids else 1
+
     def shorter(self, piece: str) -> int:
-        """Length of the next shorter match that begins like ``piece``; 0 after a single character."""
-        return next((n for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.ids), min(len(piece) - 1, 1))
+        """Length of the next shorter piece that begins like ``piece``; 0 after a single letter."""
+        for length in range(len(piece) - 1, 0, -1):
+            if piece[:length] in self.ids:
+                return length
+        return 0
 
     def pieces(self, word: str) -> list[str]:
-        """The pieces of a word; a character without a piece stands for itself."""
-        longest = array("I", bytes(4 * len(word) + 4))
-        for end, length in self.matches.iter(word):
-            longest[end + 1 - length] = length
+        """The pieces of a word."""
         failed = bytearray(len(word) // 8 + 1)  # a bit per position
-        found, at, length = [], 0, longest[0] or 1
-        while at < len(word):
+        found, last, at, length = [], "", 0, self.longest(word, 0)
+        while True:
             while length:
                 piece, end = word[at:at + length], at + length
-                if not failed[end >> 3] >> (end & 7) & 1 and self.suits[found[-1] if found else "", piece]:
+                if not failed[end >> 3] >> (end & 7) & 1 and self.suits[last, piece]:
                     break
                 length = self.shorter(piece)
             if length:
                 found.append(piece)
-                at, length = end, longest[end] or 1
+                if end == len(word):
+                    return found
+                last, at, length = piece, end, self.longest(word, end)
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
-                at, length = at - len(piece), self.shorter(piece)
-        return found
-
-    def encode_word(self, word: str) -> bytes:
-        ids = []
-        for piece in self.pieces(word):
-            known = self.ids.get(piece)
-            ids += [self.bytes[b] for b in piece.encode()] if known is None else [known]
-        return np.array(ids, "<i4").tobytes()
+                last, at, length = found[-1] if found else "", at - len(piece), self.shorter(piece)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, begin and end included, four bytes each."""
@@ -121,6 +130,16 @@ class PieceEncoder:
         return self.begin + b"".join(map(self.encoded.__getitem__, words)) + self.end
 
 
+def pack(ids: list[int]) -> bytes:
+    return np.array(ids, "<i4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def library(model: bytes) -> SentencePieceProcessor:
+    """The library's reader of a model file's content."""
+    return SentencePieceProcessor(model_proto=model)
+
+
 @lru_cache(maxsize=2)
 def encoder(model: bytes) -> PieceEncoder:
     """The encoder of a model file's content, built once in each Python process."""
@@ -133,33 +152,29 @@ def read_model(path: str) -> bytes:
 
 
 def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
-    """Append ``ids``, the whole text's encoding with begin and end ids.
+    """Append the whole text's encoding, with begin and end ids, as ``ids`` and as ``packed``.
 
-    Null and empty texts give these two ids alone.  An existing ``ids`` column is
-    replaced; repeated rows are encoded alike.
+    ``packed`` holds the same ids in four bytes each, lowest first, as token files do.
+    Null and empty texts give the two ids alone.  Existing columns with the new names
+    are replaced; repeated rows are encoded alike.
     """
     def compute(texts: list[str | None]) -> list[pa.Array]:
         coder = encoder(model)
         found = [coder.encode(text or "") for text in texts]
         ends = np.cumsum([0] + [len(ids) // 4 for ids in found]).astype("i4")
-        return [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))]
-
-    return add_columns(docs, text_col, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))]), compute)
-
+        return [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4")), pa.array(found, pa.binary())]
 
-def _rows(ids: pa.ListArray) -> list[np.ndarray]:
-    """A view of each row's ids; a null row is empty."""
-    ends, values = np.cumsum([0] + [n or 0 for n in ids.value_lengths().to_pylist()]), ids.flatten().to_numpy()
-    return [values[a:b] for a, b in zip(ends, ends[1:])]
+    return add_columns(docs, text_col, ENCODED, compute)
 
 
-def decode(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:
-    """Append ``decoded``, the text that the ids stand for; null or no ids give an empty text."""
-    def compute(ids: pa.ListArray) -> list[pa.Array]:
-        library = encoder(model).library
-        return [pa.array([library.decode(row.tolist()) if len(row) else "" for row in _rows(ids)], pa.string())]
+def decode(encoded: DataFrame, model: bytes, packed_col: str = "packed") -> DataFrame:
+    """Append ``decoded``, the text that packed ids stand for; null or no ids give an empty text."""
+    def compute(packed: pa.Array) -> list[pa.Array]:
+        text = library(model).decode
+        return [pa.array([text(np.frombuffer(ids, "<i4").tolist()) if ids else "" for ids in packed.to_pylist()],
+                         pa.string())]
 
-    return add_arrays(encoded, ids_col, T.StructType([T.StructField("decoded", T.StringType())]), compute)
+    return add_arrays(encoded, packed_col, T.StructType([T.StructField("decoded", T.StringType())]), compute)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -170,8 +185,6 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_path: str | No
     """
     model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_rows(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = decode(encode(docs, model).drop("text"), model)
-    packed = add_arrays(decoded, "ids", T.StructType([T.StructField("packed", T.BinaryType())]),
-                        lambda ids: [pa.array([row.astype("<u4").tobytes() for row in _rows(ids)], pa.binary())])
-    return packed.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                         F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode(docs, model).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "packed")
+    return decode(encoded, model).select("doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"),
+                                         F.sha2("decoded", 256).alias("decoded_sha256"))
