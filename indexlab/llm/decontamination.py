@@ -24,7 +24,7 @@ WINDOW_WORDS = 10
 #: Words of one shard; a longer document is a shard of its own.
 SHARD_WORDS = 1_000_000
 #: Benchmark characters searched in one pass over the documents.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 4_000_000
 
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 _SPANS = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")

@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from indexlab.llm.rows import add_arrays, add_columns, read_rows
 
 SPACE = "▁"
-#: Words, and pairs of pieces, that a task remembers; beyond it starts afresh.
+#: Words, and pairs of pieces, that a task remembers before it forgets those it met earlier.
 REMEMBERED = 1 << 18
 #: Longer words are encoded anew each time.
 LONG_WORD = 64
@@ -37,14 +37,17 @@ ENCODED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.St
 
 
 class Remembered(dict):
-    """Results of a function by argument, for a bounded number of arguments."""
+    """Results of a function by argument, for the arguments met last."""
 
     def __init__(self, compute: Callable):
-        self.compute = compute
+        self.compute, self.earlier = compute, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
         if len(key) <= LONG_WORD:
             self[key] = value
@@ -66,6 +69,9 @@ class PieceEncoder:
             raise ValueError("the model needs a piece for every byte and letter, and no unused pieces")
         self.begin, self.end = pack([sp.bos_id()]), pack([sp.eos_id()])
         self.width = max(map(len, self.ids))
+        #: Length of the next shorter piece that begins like a piece.
+        self.shorter = {piece: next((n for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids), 0)
+                        for piece in self.ids}
         self.matches = ahocorasick.Automaton()
         for piece in self.ids:
             self.matches.add_word(piece, len(piece))
@@ -95,25 +101,20 @@ class PieceEncoder:
 
     def longest(self, word: str, at: int) -> int:
         """Length of the longest piece that starts at a position; a letter without a piece stands for itself."""
-        return next(self.matches.iter_long(word[at:at + self.width]))[1] if word[at] in self.ids else 1
-
-    def shorter(self, piece: str) -> int:
-        """Length of the next shorter piece that begins like ``piece``; 0 after a single letter."""
-        for length in range(len(piece) - 1, 0, -1):
-            if piece[:length] in self.ids:
-                return length
-        return 0
+        end, length = next(self.matches.iter_long(word[at:at + self.width]), (0, 0))
+        return length if end + 1 == length else 1
 
     def pieces(self, word: str) -> list[str]:
         """The pieces of a word."""
         failed = bytearray(len(word) // 8 + 1)  # a bit per position
+        suits, shorter = self.suits, self.shorter
         found, last, at, length = [], "", 0, self.longest(word, 0)
         while True:
             while length:
                 piece, end = word[at:at + length], at + length
-                if not failed[end >> 3] >> (end & 7) & 1 and self.suits[last, piece]:
+                if not failed[end >> 3] >> (end & 7) & 1 and suits[last, piece]:
                     break
-                length = self.shorter(piece)
+                length = shorter.get(piece, 0)
             if length:
                 found.append(piece)
                 if end == len(word):
@@ -122,7 +123,7 @@ class PieceEncoder:
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
-                last, at, length = found[-1] if found else "", at - len(piece), self.shorter(piece)
+                last, at, length = found[-1] if found else "", at - len(piece), shorter.get(piece, 0)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, begin and end included, four bytes each."""

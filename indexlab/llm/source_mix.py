@@ -5,15 +5,15 @@ gives each block a release time and a deadline from its source's weight, and the
 released block with the earliest deadline comes next, so after any number of
 blocks each source is less than one block from its share.  Times are exact
 fractions, so this holds however long the mix gets.  The schedule is worked out up
-to the first source that runs out, and blocks look up their slot in it.
+to the first source that runs out and written to shared storage as it grows; the driver
+keeps one counter per source.  Blocks look up their slot in it.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from itertools import count
 
@@ -21,21 +21,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexlab.llm.rows import broadcast_if_small, read_rows, saved, without
+from indexlab.session import fresh_folder
 
-#: Characters of a block; a corpus of more than ``MAX_BLOCKS`` blocks has larger ones.
-BLOCK_CHARS, MAX_BLOCKS = 65_536, 1 << 22
-#: Slots of one source that are looked up in one row.
-ROW_SLOTS = 1000
+#: Characters of a block.
+BLOCK_CHARS = 65_536
+#: Slots of one source that are looked up in one row, and rows that are written at once.
+ROW_SLOTS, WRITTEN_ROWS = 1000, 2000
+#: A schedule of at most this many slots (eight bytes each) is broadcast.
+BROADCAST_SLOTS = 1 << 22
 #: Documents ordered in one task, on average.
 BUCKET_ROWS = 50_000
-#: Sources with less than this share are taken to have it once another has run out.
-LEAST_SHARE = 1e-7
 #: Without given weights, a source weighs as its size to this power.
 SIZE_POWER = 0.5
 
 
-def fair_slots(weights: list[float], blocks: list[int]) -> tuple[list[array], int]:
-    """The slots of each source's blocks, and the first slot that a source cannot fill.
+def fair_turns(weights: list[float], blocks: list[int]) -> Iterator[int]:
+    """The source of each slot, up to the first slot that a source cannot fill.
 
     Block i of a source with a share of w is released at floor(i / w) and due by
     ceil((i + 1) / w).  A source of weight 0 gets no slots.
@@ -44,18 +45,45 @@ def fair_slots(weights: list[float], blocks: list[int]) -> tuple[list[array], in
     unit = math.lcm(*(w.denominator for w in exact))
     parts = [int(w * unit) for w in exact]
     whole = sum(parts)
-    taken = [array("q") for _ in parts]
+    taken = [0] * len(parts)
     coming = [(0, source) for source, part in enumerate(parts) if part]  # by release
     waiting: list[tuple[int, int]] = []  # by deadline
     for slot in count():
         while coming and coming[0][0] <= slot:
             source = heapq.heappop(coming)[1]
-            heapq.heappush(waiting, (-(-(len(taken[source]) + 1) * whole // parts[source]), source))
+            heapq.heappush(waiting, (-(-(taken[source] + 1) * whole // parts[source]), source))
         source = heapq.heappop(waiting)[1]
-        if len(taken[source]) == blocks[source]:
-            return taken, slot
-        taken[source].append(slot)
-        heapq.heappush(coming, (len(taken[source]) * whole // parts[source], source))
+        if taken[source] == blocks[source]:
+            return
+        yield source
+        taken[source] += 1
+        heapq.heappush(coming, (taken[source] * whole // parts[source], source))
+
+
+def _written(spark: SparkSession, turns: Iterator[int], sources: int) -> tuple[DataFrame, int]:
+    """The slots of each source in rows of ``ROW_SLOTS``, and how many slots there are."""
+    folder, schema = fresh_folder(spark, "mix"), "_planned long, _part long, _slots array<long>"
+    own: list[list[int]] = [[] for _ in range(sources)]
+    parts, rows, slot = [0] * sources, [], -1
+
+    def finish(source: int) -> None:
+        rows.append((source, parts[source], own[source]))
+        own[source], parts[source] = [], parts[source] + 1
+
+    def write() -> None:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        rows.clear()
+
+    for slot, source in enumerate(turns):
+        own[source].append(slot)
+        if len(own[source]) == ROW_SLOTS:
+            finish(source)
+            if len(rows) == WRITTEN_ROWS:
+                write()
+    for source in range(sources):
+        finish(source)
+    write()
+    return spark.read.schema(schema).parquet(folder), slot + 1
 
 
 def interleave(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
@@ -83,17 +111,16 @@ def interleave(docs: DataFrame, weights: Mapping[str | None, float] | None = Non
     shares = [max(weights[r[0]] if weights else r[1] ** SIZE_POWER, 0) for r in sources]
     if not any(shares):
         shares = [1] * len(sources)
-    block_chars = max(BLOCK_CHARS, -(-sum(r[1] for r in sources) // MAX_BLOCKS))
-    slots, dry = fair_slots(shares, [r[1] // block_chars + 1 for r in sources])
+    blocks, whole = [r[1] // BLOCK_CHARS + 1 for r in sources], sum(shares)
+    plan, dry = _written(docs.sparkSession, fair_turns(shares, blocks), len(sources))
+    plan = F.broadcast(plan) if dry <= BROADCAST_SLOTS else plan
+    # blocks left when a source has run out come by deadline, those of sources without weight after them
+    last = max(n * whole / share for n, share in zip(blocks, shares) if share)
     kind = docs.schema[source_col].dataType.simpleString()
-    plan = F.broadcast(docs.sparkSession.createDataFrame(  # a number for each of at most MAX_BLOCKS slots
-        [(r[0], i // ROW_SLOTS, own[i:i + ROW_SLOTS].tolist())
-         for r, own in zip(sources, slots) for i in range(0, len(own), ROW_SLOTS)],
-        f"_planned {kind}, _part long, _slots array<long>", verifySchema=False))
     pace = F.broadcast(docs.sparkSession.createDataFrame(  # one row a source
-        [(r[0], i, float(sum(shares) / max(share, sum(shares) * LEAST_SHARE)))
+        [(r[0], i, float(whole / share) if share else 1.0, 0.0 if share else float(last))
          for i, (r, share) in enumerate(zip(sources, shares))],
-        f"_paced {kind}, _rank long, _gap double"))
+        f"_paced {kind}, _rank long, _gap double, _wait double"))
 
     buckets = sum(r[2] for r in sources) // BUCKET_ROWS + 1
     high_bits = F.shiftrightunsigned("_order", 33)  # buckets follow each other in hash order
@@ -109,12 +136,12 @@ def interleave(docs: DataFrame, weights: Mapping[str | None, float] | None = Non
                                  "mix_row": F.row_number().over(within)})
               .join(offsets, F.col("_source").eqNullSafe(F.col("_from")) & (F.col("_bucket") == F.col("_nth")))
               .join(pace, F.col("_source").eqNullSafe(F.col("_paced")))
-              .withColumn("_block", F.floor((F.col("_offset") + F.col("_before")) / block_chars))
-              .join(plan, F.col("_source").eqNullSafe(F.col("_planned"))
+              .withColumn("_block", F.floor((F.col("_offset") + F.col("_before")) / BLOCK_CHARS))
+              .join(plan, (F.col("_rank") == F.col("_planned"))
                     & (F.floor(F.col("_block") / ROW_SLOTS) == F.col("_part")), "left"))
     turn = F.try_element_at("_slots", (F.col("_block") % ROW_SLOTS + 1).cast("int"))
     # blocks without a turn are due after the schedule's end; the rank keeps sources apart
-    late = F.greatest(F.ceil((F.col("_block") + 1) * F.col("_gap")) - 1 - dry, F.lit(0))
+    late = F.greatest(F.ceil(F.col("_wait") + (F.col("_block") + 1) * F.col("_gap")) - 1 - dry, F.lit(0))
     slot = F.coalesce(turn, dry + late * len(sources) + F.col("_rank"))
     # rows of a block that reaches over two buckets: the later bucket comes second
     row = F.col("_bucket") * (1 << 32) + F.col("mix_row")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,8 +13,10 @@ from indexlab.llm import source_mix as sm
 
 
 def assert_within_a_block(weights, blocks):
-    slots, end = sm.fair_slots(weights, blocks)
-    assert sorted(s for own in slots for s in own) == list(range(end))
+    turns = list(sm.fair_turns(weights, blocks))
+    slots, end = [[] for _ in weights], len(turns)
+    for slot, source in enumerate(turns):
+        slots[source].append(slot)
     total = sum(map(Fraction, weights))
     for weight, own in zip(weights, slots):
         share = Fraction(weight) / total
@@ -46,8 +49,13 @@ def test_a_source_without_weight_comes_last(spark, monkeypatch):
     assert [r.source for r in out[60:]] == ["c"] * 30
 
 
-def test_documents_follow_the_weights(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_slots", [0, 1 << 22])
+def test_documents_follow_the_weights(spark, monkeypatch, broadcast_slots):
+    """Also with a schedule that is written in several stretches and not broadcast."""
     monkeypatch.setattr(sm, "BLOCK_CHARS", 1000)
+    monkeypatch.setattr(sm, "ROW_SLOTS", 7)
+    monkeypatch.setattr(sm, "WRITTEN_ROWS", 5)
+    monkeypatch.setattr(sm, "BROADCAST_SLOTS", broadcast_slots)
     monkeypatch.setattr(sm, "BUCKET_ROWS", 150)
     rng = random.Random(1)
     rows = [(i, "x" * rng.randrange(50, 150), rng.choice(["a", "a", "a", "b", None]), 1) for i in range(3000)]
