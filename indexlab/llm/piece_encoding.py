@@ -27,7 +27,7 @@ from indexlab.llm.rows import add_arrays, add_columns, read_rows
 
 SPACE = "▁"
 #: Words, and pairs of pieces, that a task remembers before it forgets those it met earlier.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Longer words are encoded anew each time.
 LONG_WORD = 64
 #: Score of neighbours that no piece joins.
