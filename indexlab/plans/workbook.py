@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from indexlab.functions.values import clean_unit as unit_of
 from indexlab.operators import checks, measures, sheets
 from indexlab.operators.metadata import WB_SOURCE, WB_SOURCE_FULL
+from indexlab.operators.suggestions import nearest_known
 from indexlab.plans import coded
 from indexlab.tables import read_table
 
@@ -58,6 +59,14 @@ def price_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.check_price_headers(_cells(spark, tables_dir), _names(spark, tables_dir))
 
 
+def header_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest headers of the crosswalk for every workbook header that it doesn't map."""
+    cells = _cells(spark, tables_dir).unionByName(read_table(spark, tables_dir, "workbook_deliveries"))
+    headers = sheets.sheet_headers(cells).select(F.col("sheet").alias("kind"), F.col("header").alias("text"))
+    known = sheets.header_lookup(_names(spark, tables_dir)).select(F.col("sheet").alias("kind"), F.col("header").alias("text"))
+    return nearest_known(headers, known).select(F.col("kind").alias("sheet"), F.col("text").alias("header"), "suggestion", "edits")
+
+
 def index_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index-sheet headers without a code, per file."""
     return checks.check_index_headers(_cells(spark, tables_dir), _names(spark, tables_dir))
