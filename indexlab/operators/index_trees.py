@@ -129,3 +129,29 @@ def rebuild_indices(edges: DataFrame, published: DataFrame) -> DataFrame:
             .select("source", F.col("node").alias("index_code"), "time_period",
                     F.col("value").alias("rebuilt_index"), "priced_share",
                     F.col("index").alias("published_index")))
+
+
+def change_drivers(edges: DataFrame, levels: DataFrame, folder: str) -> DataFrame:
+    """``(source, index_code, time_period, component_code, share, contribution)``.
+
+    ``levels`` has one ``index`` per source, code and month ``YYYYMmm``.  An index is a node
+    with children, its components the nodes below it without any.  A month uses the
+    components with a share and a level both then and a year earlier.  Their
+    contributions, in percentage points, add up to the change of the index that they
+    form; they are null if that index was 0.  What is used is written to ``folder``, then summed and
+    joined, so that an index with very many components spreads over tasks.
+    """
+    known = levels.where("index is not null")
+    earlier = known.select("source", "code", F.col("index").alias("before"), F.concat(
+        (F.substring("time_period", 1, 4).cast("int") + 1).cast("string"), F.substring("time_period", 5, 3)).alias("time_period"))
+    changes = known.join(earlier, ["source", "code", "time_period"]).withColumnRenamed("code", "leaf")
+    shares = (leaf_ancestors(edges).where("distance > 0 and share is not null")
+              .join(_nodes(edges).select("source", "node"), ["source", "node"], "left_semi"))
+    shares.join(changes, ["source", "leaf"]).select(
+        "source", F.col("node").alias("index_code"), "time_period", F.col("leaf").alias("component_code"), "share",
+        "index", "before").write.parquet(folder)
+    used = edges.sparkSession.read.parquet(folder)
+    key = ["source", "index_code", "time_period"]
+    bases = used.groupBy(*key).agg(F.sum(F.col("share") * F.col("before")).alias("base"))
+    gain = 100 * F.col("share") * (F.col("index") - F.col("before"))
+    return used.join(bases, key).select(*key, "component_code", "share", F.try_divide(gain, "base").alias("contribution"))

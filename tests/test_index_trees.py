@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from indexlab.operators.index_trees import compare_components, leaf_ancestors, rebuild_indices
+from indexlab.operators.index_trees import change_drivers, compare_components, leaf_ancestors, rebuild_indices
 from indexlab.plans.quarantine import observation_quarantine, with_faults
 from indexlab.tables import read_table
 
@@ -48,6 +48,21 @@ def test_rebuilt_over_priced_children(spark):
         ("WB", "FOOD", "2020M02", 120.0, 0.75, None), ("WB", "ALL", "2020M02", 120.0, 0.75, None)}
 
 
+def test_contributions_add_up_to_the_change(spark, tmp_path):
+    levels = [("WB", "RICE", "2019M01", 100.0), ("WB", "RICE", "2020M01", 110.0), ("WB", "CORN", "2019M01", 200.0),
+              ("WB", "CORN", "2020M01", 180.0), ("WB", "CU", "2020M01", 95.0), ("WB", "CU", "2018M01", 90.0),
+              ("WB", "CORN", "2020M02", 7.0), ("WB", "FOOD", "2019M01", 1.0), ("WB", "FOOD", "2020M01", 2.0)]
+    got = change_drivers(spark.createDataFrame(TREES, EDGES), spark.createDataFrame(
+        levels, "source string, code string, time_period string, index double"), str(tmp_path / "used")).collect()
+    food = {r.component_code: r for r in got if r.index_code == "FOOD"}
+    assert {r.time_period for r in got} == {"2020M01"} and set(food) == {"RICE", "CORN"}
+    before = food["RICE"].share * 100 + food["CORN"].share * 200
+    assert food["RICE"].contribution == pytest.approx(100 * food["RICE"].share * 10 / before)
+    after = food["RICE"].share * 110 + food["CORN"].share * 180
+    assert sum(r.contribution for r in food.values()) == pytest.approx(100 * (after / before - 1))
+    assert {r.component_code for r in got if r.index_code == "ALL"} == {"RICE", "CORN"}
+
+
 def test_faults_of_observations(spark):
     rows = [("d", "C", "M", "2020-1", "1.5"), ("d", "C", "M", "2020-13", "n/a"), ("d", "C", "Q", "2020-Q4", " 2e3 "),
             ("d", "C", "A", "2020\n", "..."), ("e", "C", "W", "2020", None), ("d", None, None, "2020", "0")]

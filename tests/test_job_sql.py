@@ -87,6 +87,7 @@ def test_job_matches_its_sql(spark, folder, job, sql):
 KEYED = [
     (outputs.annual_averages, outputs.ANNUAL_AVERAGES_SQL, 6),
     (outputs.publisher_comparison, outputs.PUBLISHER_COMPARISON_SQL, 4),
+    (indices.index_change_drivers, indices.INDEX_CHANGE_DRIVERS_SQL, 4),
 ]
 
 
