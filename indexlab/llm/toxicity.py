@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from binascii import crc32
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,20 @@ BEGINNING = 4
 #: Toxic texts, copies aside, in which a feature must occur, and by how much (in
 #: nats of a Poisson count) they must be more than chance.
 MIN_TEXTS = 3
-MIN_GAIN = 8.0
+MIN_GAIN = 12.0
 THRESHOLD = 0.3
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
 def text_features(text: str | None) -> set[int]:
-    """Hashes of the distinct words of a text and of their first letters."""
+    """Hashes of the distinct words of a text, and of first letters that several of them share.
+
+    One word that begins like an insult is often a harmless one; several seldom are.
+    """
     words = set(_WORDS.findall((text or "").lower()))
-    starts = {"^" + w[:BEGINNING] for w in words if len(w) >= BEGINNING}
-    return {crc32(w.encode()) for w in words | starts}
+    starts = Counter(w[:BEGINNING] for w in words if len(w) > BEGINNING)
+    return {crc32(w.encode()) for w in words} | {crc32(f"^{s}".encode()) for s, times in starts.items() if times > 1}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -49,3 +49,9 @@ def test_copies_of_one_text_are_seen():
     texts = [rng.integers(0, 2**32, 200) for _ in range(5)]
     near = np.r_[texts[0][:190], rng.integers(0, 2**32, 10)]
     assert len(tx.without_copies([*texts, near, texts[3]])) == 5
+
+
+def test_one_word_that_begins_like_an_insult_is_no_sign():
+    alone, several = (tx.text_features(t) for t in ("Stupor is a word", "stupid stupor"))
+    start = tx.crc32(b"^stup")
+    assert start not in alone and start in several
