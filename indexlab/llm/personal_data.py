@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from indexlab.llm.rows import read_rows
 
-KINDS = ("email", "ip", "card", "phone", "name")
+KINDS = ("email", "ip", "card", "phone", "name", "secret")
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: Leftmost matches, not overlapping.  Possessive quantifiers and the look-behind
@@ -29,21 +29,31 @@ BASE = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Looser patterns for candidates: written-out addresses, national numbers, titled names.
+#: Ends of key names whose values are secret, and the characters of a value.
+_KEY = "token|secret|passw(?:or)?d|pwd|passphrase|credential|api[_.-]?key|access[_.-]?key|private[_.-]?key|auth"
+_VALUE = "[A-Za-z0-9][A-Za-z0-9+/=_.~!@#$%^&*-]{7,}+"
+#: Looser patterns for candidates: written-out addresses, national numbers, titled names,
+#: values that a secret key is set to.
 LOOSE = {
     "email": rf"(?<!{_LOCAL}){_LOCAL}++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++",
     "phone": r"(?<![0-9A-Za-z+.-])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z-])",
     "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Dr|Herr|Frau|Señora?|Monsieur|Madame)\.? \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?+",
+    "secret": rf"""(?i:{_KEY})["']?+[ \t]{{0,3}}+[=:][ \t]{{0,3}}+["']?+{_VALUE}""",
 }
 #: What a text must hold for any match; texts without it need no further search.
 NEEDED = {BASE["email"]: "@", BASE["ip"]: r"[0-9]\.[0-9]", BASE["card"]: "[0-9][ -]?[0-9]",
           BASE["phone"]: r"\+[0-9]", LOOSE["email"]: r"[(\[]at[)\]]", LOOSE["phone"]: "[0-9][0-9]",
-          LOOSE["name"]: r"(?:M|Dr|Herr|Frau|Señor)[a-z.]* \p{Lu}"}
+          LOOSE["name"]: r"(?:M|Dr|Herr|Frau|Señor)[a-z.]* \p{Lu}",
+          LOOSE["secret"]: rf"""(?i:{_KEY})["']?+[ \t]{{0,3}}+[=:]"""}
 #: Given names and top-level domains that speak for a span.
 GIVEN_NAMES = ("Anna", "Carlos", "Claire", "David", "Elena", "Hans", "James", "Jean", "John", "José", "Juan",
                "Julia", "Karl", "Laura", "Louis", "Maria", "Marie", "Mary", "Michael", "Paul", "Peter", "Pierre",
                "Robert", "Sarah", "Sofia", "Thomas")
 DOMAINS = ("com", "de", "edu", "es", "eu", "fr", "gov", "net", "org", "uk")
+#: Values that are no secrets: names, types and stand-ins.
+PLAIN_VALUE = r"^[a-z_.-]+$|^x{4}|change.?me|^your"
+#: Words before a secret value that mark it as made up.
+MADE_UP = "example|sample|dummy|placeholder|fake"
 #: Words before a span that speak for and against it.
 NEAR = "call|phone|tel|mobile|fax|contact|mail|write to|reach|name|signed|anruf|telefon|appel|llam"
 NOT_NEAR = "version|isbn|issn|order|page|figure|table|section|chapter|serial|part no|equation"
@@ -111,6 +121,10 @@ def base_spans(text: Column) -> Column:
 
 def _votes(kind: str, text: Column, before: Column) -> list[Column]:
     """1 for personal data, 0 against, -1 for no opinion; one per labeler."""
+    if kind == "secret":
+        mixed = text.rlike("[0-9]") & text.rlike("[A-Za-z]") & (F.length(text) >= 12)
+        return [F.when(mixed, 1).otherwise(0), F.when(F.lower(text).rlike(PLAIN_VALUE), 0).otherwise(1),
+                F.when(before.rlike(MADE_UP), 0).otherwise(-1)]
     digits = F.length(_digits(text))
     shape = {"email": F.lit(1), "phone": F.when(digits.between(9, 12), 1).otherwise(0), "name": F.lit(-1)}[kind]
     listed = {"email": F.when(text.rlike(rf"[. )\]](?:{'|'.join(DOMAINS)})$"), 1).otherwise(0), "phone": F.lit(-1),
@@ -129,7 +143,12 @@ def candidate_spans(text: Column, base: Column) -> Column:
                             F.least(F.length(s["text"]) / 8, F.lit(4)).cast("int").alias("size"),
                             *[v.alias(name) for name, v in zip(LABELERS, _votes(kind, s["text"], before))])
 
-        clear = F.filter(matches(text, LOOSE[kind]), lambda s: ~F.exists(
+        found = matches(text, LOOSE[kind])
+        if kind == "secret":  # the value alone, without its key
+            value = lambda s: F.regexp_extract(s["text"], rf"""[=:][ \t]*["']?({_VALUE})$""", 1)
+            found = F.transform(found, lambda s: F.struct((s["end"] - F.length(value(s))).alias("start"), s["end"],
+                                                          value(s).alias("text")))
+        clear = F.filter(found, lambda s: ~F.exists(
             base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
         return F.transform(clear, describe)
 

@@ -52,6 +52,23 @@ def test_votes_add_spans(spark):
     assert pd.find_personal_data(docs.limit(0)).collect() == []
 
 
+def test_secret_values_are_told_from_other_settings(spark):
+    # keys and values are made up for the test
+    rng = random.Random(4)
+    value = lambda n=40: "a1" + "".join(rng.choices("0123456789abcdef", k=n - 2))
+    secrets = [(f"x {key}{value()}{end} y", True) for key, end in (
+        ('token = "', '"'), ("API_KEY=", ""), ("db.password: ", ""), ("'client_secret': '", "'")) for _ in range(10)]
+    others = [(f"x {key}{v} y", False) for key, v in (
+        ("commit: ", value()), ("sha256 = ", value(64)), ("Results: ", "astonishing"), ("token = ", "whatever"),
+        ("example token = ", "placeholder"), ("see http://", "example.org/a1b2c3d4e5f6g7"), ("at ", value())) for _ in range(10)]
+    rows = secrets + others + [("k" * 200_000 + "=" * 200_000, False), ("a=" * 100_000, False)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    for r in pd.find_personal_data(docs).collect():
+        text, secret = rows[r.doc_id]
+        found = [text[s.start:s.end] for s in r.added]
+        assert found == (re.findall("a1[0-9a-f]{38}", text) if secret else []), text[:100]
+
+
 def test_reliable_labelers_outweigh_a_random_one():
     rng = random.Random(2)
     votes: dict[tuple[int, ...], int] = {}
