@@ -47,20 +47,30 @@ def _differing(nodes: DataFrame, key: str, replicas: tuple[str, str]) -> DataFra
             .where(~F.col("first").eqNullSafe(F.col("second"))))
 
 
+def record_digest(record: Column) -> Column:
+    """SHA-256 of a record's bytes; a null record counts as an empty one."""
+    return F.sha2(F.coalesce(record, F.lit(b"")), 256)
+
+
 def audit(records: DataFrame, replicas: tuple[str, str]) -> DataFrame:
+    """:func:`audit_digests` for records that come with their bytes in ``record``."""
+    return audit_digests(records.select("replica", "archive", "offset", record_digest(F.col("record")).alias("digest")),
+                         replicas)
+
+
+def audit_digests(records: DataFrame, replicas: tuple[str, str]) -> DataFrame:
     """``(archive, offset, state, first, second)`` for each record that differs.
 
     ``records`` has a row per record and replica: replica, archive, offset (of the
-    record in its archive) and record (its bytes).  ``state`` is ``changed``, or
+    record in its archive) and digest (see :func:`record_digest`).  ``state`` is ``changed``, or
     ``missing`` or ``extra`` in the second replica; ``first`` and ``second`` are the
-    digests.  Several records at one offset count as one; null records are compared
-    as empty ones; rows without an archive or offset name no place and are left out.
+    digests.  Several records at one offset count as one; rows without an archive or
+    offset name no place and are left out.
     Equal and empty replicas give no rows.
     """
     hashed = saved(records.where(F.col("replica").isin(*replicas) & F.col("archive").isNotNull()
                                  & F.col("offset").isNotNull())
-                   .select("replica", "archive", "offset",
-                           F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("digest")))
+                   .select("replica", "archive", "offset", "digest"))
     levels = hash_tree(hashed)
     bad = _differing(levels[-1], "node", replicas)
     for nodes in reversed(levels[:-1]):

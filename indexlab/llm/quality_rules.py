@@ -8,9 +8,11 @@ limits of each group, so a source that is mostly junk does not set its own stand
 
 from __future__ import annotations
 
+import io
+import re
 import string
-from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,23 +40,54 @@ COUNTS = T.StructType([T.StructField(n, T.LongType()) for n in (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")])
 
 
+#: Bytes of a text that are split into words at a time.
+PIECE_BYTES = 1 << 20
+_WHITE = re.compile(rb"[ \t\n\v\f\r]")
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of every word, so that a very long text never is a list of words."""
+    hashes, start = [np.empty(0, np.int64)], 0
+    while start < len(data):
+        cut = _WHITE.search(data, start + PIECE_BYTES)
+        end = cut.start() if cut else len(data)
+        words = data[start:end].split()  # bytes split at ASCII white space only
+        hashes.append(np.fromiter(map(hash, words), np.int64, len(words)))
+        start = end
+    return np.concatenate(hashes).view(np.uint64)
+
+
+def repeated_words(words: np.ndarray) -> int:
+    """How many words lie in windows of ``WINDOW_WORDS`` that occur twice or more."""
+    n = len(words) - WINDOW_WORDS + 1
+    if n < 2:
+        return 0
+    windows = np.zeros(n, np.uint64)
+    for i in range(WINDOW_WORDS):
+        windows *= _ODD
+        windows += words[i:i + n]
+    ordered = np.sort(windows)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
+        return 0
+    del ordered
+    found = twice[np.minimum(np.searchsorted(twice, windows), len(twice) - 1)] == windows
+    covered = np.zeros(len(words), bool)
+    for i in range(WINDOW_WORDS):
+        covered[i:i + n] |= found
+    return int(covered.sum())
+
+
 def text_counts(text: str | None) -> tuple[int, ...]:
     """The values of ``COUNTS`` for one text; a null text has no words."""
     text = text or ""
     data = text.encode()
-    words = data.split()  # bytes split at ASCII white space only
+    words = word_hashes(data)
     word_chars = len(text) - sum(map(text.count, " \t\n\v\f\r"))
-    lines = [x for x in data.split(b"\n") if x.strip()]
-    windows = list(zip(*(words[i:] for i in range(WINDOW_WORDS))))
-    repeated = 0
-    if len(set(windows)) < len(windows):
-        times, covered = Counter(windows), bytearray(len(words))
-        for i, window in enumerate(windows):
-            if times[window] > 1:
-                covered[i:i + WINDOW_WORDS] = b"\1" * WINDOW_WORDS
-        repeated = sum(covered)
+    lines = np.fromiter((hash(x.rstrip(b"\n")) for x in io.BytesIO(data) if not x.isspace()), np.int64)
     return (len(words), word_chars, sum(map(text.count, "#*$%&|<>")),
-            len(lines) - len(set(lines)), repeated,
+            len(lines) - len(np.unique(lines)), repeated_words(words),
             len(data) - len(data.translate(None, string.ascii_uppercase.encode())))
 
 

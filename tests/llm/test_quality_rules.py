@@ -27,6 +27,17 @@ def test_counts_match_their_definition():
         assert qr.text_counts(text) == slow_counts(text), repr(text)
 
 
+def test_long_texts_are_counted_in_pieces(monkeypatch):
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(300)}" for _ in range(1500)]
+    text = " ".join(words[:900] + words[200:260] + words[900:]) + "\n" + "x" * 500 + "\n"
+    whole = qr.text_counts(text)
+    assert whole == slow_counts(text) and whole[4] >= 120
+    for size in (1, 7, 64, 5000):
+        monkeypatch.setattr(qr, "PIECE_BYTES", size)
+        assert qr.text_counts(text) == whole
+
+
 def test_thresholds_follow_language_and_source(spark):
     rng = random.Random(2)
     text = lambda marks: " ".join(f"w{rng.randrange(9999)}{'#' * (i < marks)}" for i in range(50))
