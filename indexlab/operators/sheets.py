@@ -262,17 +262,14 @@ def expected_price_headers(names: DataFrame) -> DataFrame:
 def absent_expected(sheet: DataFrame, expected: DataFrame) -> DataFrame:
     """``(file, header, code)``: each expected row once per file whose sheet lacks it.
 
-    Found per expected header as the list of all files (one entry per
-    workbook, computed once as a scalar subquery) minus the files where it
-    occurs, so no file-by-header product is built.
+    Found per file as the expected headers (a scalar subquery over the crosswalk)
+    minus those on its sheet.  Both lists are as short as a sheet is wide, however
+    many workbooks there are.
     """
-    all_files = sheet.agg(F.array_sort(F.collect_set("file"))).scalar()
-    present = (sheet.join(expected.select("header").distinct(), "header")
-               .groupBy("header").agg(F.collect_set("file").alias("__present")))
-    missing = F.array_except(all_files, F.coalesce(F.col("__present"),
-                                                   F.array().cast("array<string>")))
-    return (expected.join(present, "header", "left")
-            .select(F.explode(missing).alias("file"), "header", "code"))
+    wanted = expected.agg(F.array_sort(F.collect_set("header"))).scalar()
+    on_sheet = sheet.groupBy("file").agg(F.collect_set("header").alias("__present"))
+    missing = on_sheet.select("file", F.explode(F.array_except(wanted, "__present")).alias("header"))
+    return missing.join(expected, "header").select("file", "header", "code")
 
 
 def reconcile_headers(cells: DataFrame, names: DataFrame) -> DataFrame:
