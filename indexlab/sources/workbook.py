@@ -1,8 +1,8 @@
 """Spreadsheet workbooks (``.xlsx``) decoded on the cluster into one cell table.
 
 Spark has no spreadsheet source, so workbooks are read as binary files and
-decoded by a Python function over Arrow batches.  Each file is placed in its
-own partition, so workbooks decode in parallel, one task per file.
+decoded by a Python function over Arrow batches, where the scan puts them: files
+are never shuffled, and their cells leave in batches while a sheet is read.
 
 The decoder handles the parts of the format that carry cell text: the
 workbook's sheet list and its relationships, shared strings (plain and rich
@@ -12,6 +12,8 @@ text), inline strings and plain values.  Absent cells give no row.
 from __future__ import annotations
 
 import io
+import itertools
+import math
 import posixpath
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -19,7 +21,6 @@ from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -35,6 +36,9 @@ CELL_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+#: Cells that leave a task at a time.
+BATCH_CELLS = 50_000
+
 _M = "{%s}" % MAIN_NS
 
 
@@ -133,14 +137,14 @@ def _sheet_cells(zf: zipfile.ZipFile, part: str, strings: list[str]):
 
 
 def decode_workbook(name: str, content: bytes,
-                    sheets: Sequence[str] = WORKBOOK_SHEETS) -> list[tuple]:
+                    sheets: Sequence[str] = WORKBOOK_SHEETS) -> Iterator[tuple]:
     """Cells ``(file, sheet, row, col, text)`` of the named sheets of one workbook.
 
     Rows and columns count from 1 at the first used row and column of each
     sheet; text is trimmed at both ends and cells empty after trimming are
-    dropped.
+    dropped.  A sheet is read twice, first for where it begins, so that its cells
+    are never held together.
     """
-    out = []
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         parts, shared = _sheet_paths(zf)
         strings = _shared_strings(zf, shared)
@@ -148,32 +152,25 @@ def decode_workbook(name: str, content: bytes,
             part = parts.get(sheet)
             if part is None or part not in zf.namelist():
                 continue
-            cells = list(_sheet_cells(zf, part, strings))
-            if not cells:
-                continue
-            first_row = min(r for r, _, _ in cells)
-            first_col = min(c for _, c, _ in cells)
-            for r, c, text in cells:
+            first_row = first_col = math.inf
+            for r, c, _ in _sheet_cells(zf, part, strings):
+                first_row, first_col = min(first_row, r), min(first_col, c)
+            for r, c, text in _sheet_cells(zf, part, strings):
                 text = text.strip()
                 if text:
-                    out.append((name, sheet, r - first_row + 1, c - first_col + 1, text))
-    return out
+                    yield name, sheet, r - first_row + 1, c - first_col + 1, text
 
 
 def _decoder(sheets: Sequence[str]):
+    types = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.string()]
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            rows: list[tuple] = []
-            for path, content in zip(paths, contents):
-                rows.extend(decode_workbook(posixpath.basename(path), content, sheets))
-            cols = list(zip(*rows)) if rows else [[] for _ in range(5)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
-                 pa.array(cols[2], pa.int32()), pa.array(cols[3], pa.int32()),
-                 pa.array(cols[4], pa.string())],
-                names=[f.name for f in CELL_SCHEMA.fields])
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                cells = decode_workbook(posixpath.basename(path.as_py()), content.as_py(), sheets)
+                while rows := list(itertools.islice(cells, BATCH_CELLS)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                                     names=CELL_SCHEMA.names)
     return decode
 
 
@@ -182,14 +179,9 @@ def read_workbook_cells(spark: SparkSession, path: str,
                         glob: str = "*.xlsx") -> DataFrame:
     """Decode every workbook under ``path`` into ``(file, sheet, row, col, text)``.
 
-    Files are range-partitioned by path into one partition per file, so
-    each workbook decodes in its own task; only file names and counts reach
-    the driver.
+    Each task decodes the files of its scan partition, one after another: many small
+    workbooks or a single large one.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True).load(path))
-    n_files = files.select("path").count()
-    if n_files == 0:
-        return spark.createDataFrame([], CELL_SCHEMA)
-    spread = files.select("path", "content").repartitionByRange(n_files, F.col("path"))
-    return spread.mapInArrow(_decoder(tuple(sheets)), CELL_SCHEMA)
+    return files.select("path", "content").mapInArrow(_decoder(tuple(sheets)), CELL_SCHEMA)

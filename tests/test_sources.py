@@ -104,6 +104,16 @@ def test_read_workbook_cells_one_task_per_file(spark, tmp_path):
         + [(f"book{k}.xlsx", "Monthly Indices", 2, 2, str(k)) for k in range(3)])
 
 
+def test_workbooks_without_cells_or_files(spark, tmp_path, monkeypatch):
+    assert read_workbook_cells(spark, str(tmp_path)).collect() == []
+    (tmp_path / "empty.xlsx").write_bytes(_workbook({"Monthly Prices": []}))
+    assert read_workbook_cells(spark, str(tmp_path)).collect() == []
+    rows = [(f"A{r}", "n", str(r)) for r in range(3, 40)]
+    (tmp_path / "long.xlsx").write_bytes(_workbook({"Monthly Prices": rows}))
+    monkeypatch.setattr("indexlab.sources.workbook.BATCH_CELLS", 10)
+    assert sorted(r.row for r in read_workbook_cells(spark, str(tmp_path)).collect()) == list(range(1, 38))
+
+
 def test_collect_extracts_and_snapshot(spark, tmp_path):
     obs = spark.createDataFrame(
         [("D", "C", "1991"), ("D", "C", "1992-01"), ("D", "C", "2026"), ("D", "X", "2000"),
