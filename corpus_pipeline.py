@@ -14,6 +14,10 @@ from indexlab.llm.rows import read_rows
 from indexlab.session import fresh_folder
 
 
+#: Matches texts with as many words as the quality rules ask for.
+ENOUGH_WORDS = rf"^\s*+(?:\S++\s++){{{quality_rules.MIN_WORDS - 1}}}\S"
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """``n_chars`` brought up to date with the text."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -35,8 +39,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of the benchmark."""
-    return _counted(decontamination.cut_benchmark(docs, read_rows(spark, sf_dir, "benchmark")))
+    """Documents without passages of the benchmark; those left with too few words go."""
+    cut = _counted(decontamination.cut_benchmark(docs, read_rows(spark, sf_dir, "benchmark")))
+    return cut.where(F.col("text").rlike(ENOUGH_WORDS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
