@@ -27,11 +27,15 @@ MAX_BITS = 4
 SHINGLE_WORDS = 4
 #: First segments of the three parts, and the end.
 PARTS = (0, 11, 22, 32)
-#: Cells with more fingerprints than this are linked through exact midpoints.
+#: Cells with more fingerprints than this are split by bit blocks, and those still
+#: larger are linked through exact midpoints.
 PAIRED_CELL = 64
+#: Bits of the blocks: fingerprints within four bits agree on one of five.
+BLOCKS = (0, 13, 26, 39, 52, 64)
 
 _LOW_BITS = np.uint64(0x5555555555555555)
 _ONE = np.uint64(1)
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)  # odd, to spread bits
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -95,9 +99,10 @@ def grid_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def linked_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links ``(u, v)`` between fingerprints of one cell, from rows sorted by cell.
+    """Links ``(cell, u, v)`` between fingerprints of one cell, from rows sorted by cell.
 
-    Members of cells above ``PAIRED_CELL`` come out as ``(fp, fp)`` instead.
+    ``cell`` is 0 for links.  Members of cells above ``PAIRED_CELL`` come out as
+    ``(cell, fp, fp)`` instead.
     """
     cells, fps, crowded = np.empty(0, np.uint64), np.empty(0, np.uint64), None
     for batch in _with_end(batches):
@@ -116,18 +121,33 @@ def linked_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         crowded = cells[-1] if many[-1] else None
         done = len(cells) - keep
         alone = np.repeat(many, sizes)
-        found = [np.stack([fps[alone]] * 2)]
+        found = [np.stack([cells[alone], fps[alone], fps[alone]])]
         c, f = cells[:done][~alone[:done]], fps[:done][~alone[:done]]
         for gap in range(1, PAIRED_CELL):
             at = np.flatnonzero(c[gap:] == c[:-gap])
             if not len(at):
                 break
             near = at[np.bitwise_count(f[at] ^ f[at + gap]) <= MAX_BITS]
-            found.append(np.stack([f[near], f[near + gap]]))
+            found.append(np.stack([np.zeros(len(near), np.uint64), f[near], f[near + gap]]))
         cells, fps = cells[done:], fps[done:]
         links = np.unique(np.concatenate(found, axis=1), axis=1)
         if links.size:
-            yield _batch(u=links[0].copy(), v=links[1].copy())
+            yield _batch(cell=links[0].copy(), u=links[1].copy(), v=links[2].copy())
+
+
+def block_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each member ``(cell, u)`` of a crowded cell by its bits in each block.
+
+    The new cells are hashes; two that fall together only add pairs to check.
+    """
+    for batch in batches:
+        cells, fps = _fingerprints(batch, "cell"), _fingerprints(batch, "u")
+        split = []
+        for i, (low, high) in enumerate(zip(BLOCKS, BLOCKS[1:])):
+            bits = fps & np.uint64((1 << high) - (1 << low))
+            key = (cells * _MIX[0] + np.uint64(i)) * _MIX[1] ^ bits * _MIX[0]
+            split.append(key ^ key >> np.uint64(32))
+        yield _batch(cell=np.concatenate(split), fp=np.tile(fps, len(split)))
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -172,16 +192,20 @@ def near_links(fps: DataFrame) -> DataFrame:
     """Links ``(u, v)`` that connect all distinct ``fp`` within ``MAX_BITS`` bits.
 
     Two fingerprints within four bits always share a value within two bits of
-    both, and all that share one are within four bits of each other.  Members of
-    crowded cells are therefore linked to the first at each such value, which
-    takes no pairs.
+    both, and all that share one are within four bits of each other.  Crowded cells
+    are split by the bits of five blocks, on one of which such a pair agrees.
+    Members of cells that are crowded even then, as true near copies are, are linked
+    to the first at each value within two bits, which takes no pairs.
     """
+    schema = "cell long, u long, v long"
     cells = fps.mapInArrow(grid_cells, "cell long, fp long")
-    links = saved(_by_cell(cells).mapInArrow(linked_in_cells, "u long, v long").distinct())
-    crowded = links.where("u = v").select(F.col("u").alias("fp"))
+    links = saved(_by_cell(cells).mapInArrow(linked_in_cells, schema).distinct())
+    parts = links.where("u = v").select("cell", "u").mapInArrow(block_cells, "cell long, fp long")
+    in_parts = saved(_by_cell(parts).mapInArrow(linked_in_cells, schema).select("u", "v").distinct())
+    crowded = in_parts.where("u = v").select(F.col("u").alias("fp"))
     stars = (_by_cell(crowded.mapInArrow(midpoints, "cell long, fp long"))
              .mapInArrow(linked_to_first, "u long, v long"))
-    return links.where("u <> v").union(stars)
+    return links.select("u", "v").union(in_parts).where("u <> v").union(stars)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -91,6 +91,28 @@ def test_crowded_cells_are_linked_exactly(spark, monkeypatch):
     assert len(set(got.values())) == len(set(want.values()))
 
 
+def test_cells_crowded_by_chance_need_no_midpoints(spark, monkeypatch):
+    # equal bit counts everywhere, so all share one grid cell, but few are near each other
+    rng = random.Random(8)
+    fps = [sum((1 + rng.randrange(2)) << 2 * j for j in range(32)) for _ in range(500)]
+    fps += [f ^ 3 << 2 * rng.randrange(32) for f in fps[:60]] + [f ^ 3 << 10 ^ 3 << 40 for f in fps[60:90]]
+    signed = np.array(fps, np.uint64).view(np.int64)
+
+    def batches(**columns):
+        return iter([simhash._batch(**{k: np.asarray(v) for k, v in columns.items()})])
+
+    cell = np.zeros(len(fps), np.int64) + 7
+    crowd = list(simhash.linked_in_cells(batches(cell=cell, fp=np.sort(signed))))
+    rows = [r for b in simhash.block_cells(iter(crowd)) for r in b.to_pylist()]
+    rows.sort(key=lambda r: r["cell"])
+    found = [r for b in simhash.linked_in_cells(batches(
+        cell=[r["cell"] for r in rows], fp=[r["fp"] for r in rows])) for r in b.to_pylist()]
+    assert all(r["u"] != r["v"] for r in found)  # nothing is left for the midpoints
+    near = {frozenset((int(a), int(b))) for i, a in enumerate(signed) for b in signed[:i]
+            if 0 < ((int(a) ^ int(b)) & (1 << 64) - 1).bit_count() <= 4}
+    assert len(near) >= 90 and {frozenset((r["u"], r["v"])) for r in found} == near
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (7, None)],
                                  "doc_id long, text string")
