@@ -44,7 +44,7 @@ LOOSE = {
 NEEDED = {BASE["email"]: "@", BASE["ip"]: r"[0-9]\.[0-9]", BASE["card"]: "[0-9][ -]?[0-9]",
           BASE["phone"]: r"\+[0-9]", LOOSE["email"]: r"[(\[]at[)\]]", LOOSE["phone"]: "[0-9][0-9]",
           LOOSE["name"]: r"(?:M|Dr|Herr|Frau|Señor)[a-z.]* \p{Lu}",
-          LOOSE["secret"]: rf"""(?i:{_KEY})["']?+[ \t]{{0,3}}+[=:]"""}
+          LOOSE["secret"]: rf"""[=:](?<=(?i:{_KEY})["']?[ \t]{{0,3}}[=:])"""}  # looks back from few places
 #: Given names and top-level domains that speak for a span.
 GIVEN_NAMES = ("Anna", "Carlos", "Claire", "David", "Elena", "Hans", "James", "Jean", "John", "José", "Juan",
                "Julia", "Karl", "Laura", "Louis", "Maria", "Marie", "Mary", "Michael", "Paul", "Peter", "Pierre",
