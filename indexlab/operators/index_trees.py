@@ -85,47 +85,50 @@ def compare_components(edges: DataFrame, names: DataFrame) -> DataFrame:
         F.max(F.when(F.col("source") == s, F.col("share"))).alias(f"{s.lower()}_share") for s in codes])
 
 
-def rebuild_indices(edges: DataFrame, published: DataFrame) -> DataFrame:
+#: Values of nodes as :func:`rebuild_indices` writes them, by their own height and that of their parent.
+_HANDED_UP = ("source string, node string, time_period string, value double, priced_share double, parent string, "
+              "weight double, total double, height int, parent_height int")
+
+
+def rebuild_indices(edges: DataFrame, published: DataFrame, folder: str) -> DataFrame:
     """``(source, index_code, time_period, rebuilt_index, priced_share, published_index)``.
 
-    ``published`` has one ``index`` per source, code and time_period.  Nodes without
-    children are worth their published index, all others the mean of their
-    children, weighted over those with a value in that period.  Since a child
-    without a price changes its siblings' weights, nodes are worked out from the
-    bottom up, one shuffle for each height of the trees.
+    ``published`` has one ``index`` per source, code and time_period; it is read twice,
+    so pass a saved table.  Nodes without children are worth their published index, all
+    others the mean of their children, weighted over those with a value in that period.
+    Since a child without a price changes its siblings' weights, nodes are worked out
+    from the bottom up, one shuffle for each height of the trees.  Values are written to
+    ``folder``, split by the height of the parent, which alone reads them.
     """
+    spark = edges.sparkSession
     nodes = _nodes(edges)
-    heights = (leaf_ancestors(edges).groupBy("source", "node").agg(F.max("distance").alias("height"))
+    heights = (leaf_ancestors(edges).groupBy("source", "node")
+               .agg(F.max("distance").cast("int").alias("height"))
                .join(nodes.select("source", "node"), ["source", "node"], "left_semi"))
     totals = nodes.groupBy("source", "parent").agg(F.sum("weight").alias("total"))
-    upwards = (nodes.join(heights.withColumnsRenamed({"node": "parent", "height": "parent_height"}),
-                          ["source", "parent"])
-               .join(totals, ["source", "parent"]).checkpoint())
-    published = published.where("index is not null").select("source", F.col("code").alias("node"),
-                                                            "time_period", "index").checkpoint()
-    tallest = heights.agg(F.max("height")).first()[0] or 0
-
-    def handed_up(values: DataFrame) -> DataFrame:
-        return values.join(upwards, ["source", "node"]).where("weight is not null")
-
-    leaves = heights.where("height = 0").select("source", "node")
-    waiting = handed_up(published.join(leaves, ["source", "node"])
-                        .withColumnRenamed("index", "value")).checkpoint()
-    levels = []
+    upwards = (nodes.join(heights, ["source", "node"])
+               .join(heights.withColumnsRenamed({"node": "parent", "height": "parent_height"}),
+                     ["source", "parent"], "left")
+               .join(totals, ["source", "parent"], "left")
+               .withColumn("parent_height", F.when(F.col("weight").isNotNull(), F.col("parent_height")))
+               .checkpoint())
+    tallest = upwards.agg(F.max("height")).first()[0] or 0
+    published = published.where("index is not null").select(
+        "source", F.col("code").alias("node"), "time_period", "index")
+
+    def hand_up(values: DataFrame, height: int) -> None:
+        (values.join(upwards.where(F.col("height") == height).drop("height"), ["source", "node"])
+         .write.partitionBy("parent_height").parquet(f"{folder}/height={height}"))
+
+    hand_up(published.withColumnRenamed("index", "value").withColumn("priced_share", F.lit(None).cast("double")), 0)
     for height in range(1, tallest + 1):
-        level = (waiting.where(F.col("parent_height") == height)
-                 .groupBy("source", F.col("parent").alias("node"), "time_period")
-                 .agg(F.try_divide(F.sum(F.col("value") * F.col("weight")), F.sum("weight")).alias("value"),
-                      F.try_divide(F.sum("weight"), F.first("total")).alias("priced_share"))
-                 .where("value is not null").checkpoint())
-        levels.append(level)
-        waiting = (waiting.where(F.col("parent_height") > height)
-                   .unionByName(handed_up(level.drop("priced_share"))).checkpoint())
-    rebuilt = published.select("source", "node", "time_period", F.col("index").alias("value"),
-                               F.lit(None).cast("double").alias("priced_share")).limit(0)
-    for level in levels:
-        rebuilt = rebuilt.unionByName(level)
-    return (rebuilt.join(published, ["source", "node", "time_period"], "left")
+        children = spark.read.schema(_HANDED_UP).parquet(folder).where(F.col("parent_height") == height)
+        hand_up(children.groupBy("source", F.col("parent").alias("node"), "time_period")
+                .agg(F.try_divide(F.sum(F.col("value") * F.col("weight")), F.sum("weight")).alias("value"),
+                     F.try_divide(F.sum("weight"), F.first("total")).alias("priced_share"))
+                .where("value is not null"), height)
+    return (spark.read.schema(_HANDED_UP).parquet(folder).where("height > 0")
+            .join(published, ["source", "node", "time_period"], "left")
             .select("source", F.col("node").alias("index_code"), "time_period",
                     F.col("value").alias("rebuilt_index"), "priced_share",
                     F.col("index").alias("published_index")))
@@ -134,7 +137,8 @@ def rebuild_indices(edges: DataFrame, published: DataFrame) -> DataFrame:
 def change_drivers(edges: DataFrame, levels: DataFrame, folder: str) -> DataFrame:
     """``(source, index_code, time_period, component_code, share, contribution)``.
 
-    ``levels`` has one ``index`` per source, code and month ``YYYYMmm``.  An index is a node
+    ``levels`` has one ``index`` per source, code and month ``YYYYMmm``; it is read twice, so
+    pass a saved table.  An index is a node
     with children, its components the nodes below it without any.  A month uses the
     components with a share and a level both then and a year earlier.  Their
     contributions, in percentage points, add up to the change of the index that they

@@ -19,16 +19,18 @@ def composition_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(source, code, time_period, index)``: the mean 2010 index of a code's series in a month."""
-    prices = outputs.combined_prices(spark, tables_dir)
-    return (prices.where(F.col("time_period").rlike(MONTH_PATTERN))
-            .groupBy("source", F.col("commodity_code").alias("code"), "time_period")
-            .agg(F.avg("value_2010index").alias("index")))
+    """``(source, code, time_period, index)``: the mean 2010 index of a code's series in a month, saved."""
+    folder = fresh_folder(spark, "monthly-levels")
+    (outputs.stacked_prices(spark, tables_dir).where(F.col("time_period").rlike(MONTH_PATTERN))
+     .groupBy("source", F.col("commodity_code").alias("code"), "time_period")
+     .agg(F.avg("value_2010index").alias("index")).write.parquet(folder))
+    return spark.read.parquet(folder)
 
 
 def rebuilt_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every index by month from its components' prices and weights, next to the published one."""
-    return index_trees.rebuild_indices(composition.edges(spark, tables_dir), monthly_levels(spark, tables_dir))
+    return index_trees.rebuild_indices(composition.edges(spark, tables_dir), monthly_levels(spark, tables_dir),
+                                       fresh_folder(spark, "rebuilt-indices"))
 
 
 def index_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:

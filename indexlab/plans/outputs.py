@@ -26,7 +26,7 @@ DESCRIPTOR_COLUMNS = ["source", "source_full", "commodity_code", "commodity_name
                       "commodity_definition", "unit"]
 
 
-def _stacked_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stacked_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both branches stacked (not merged), with descriptors and measures."""
     cols = DESCRIPTOR_COLUMNS + PRICE_COLUMNS[4:]
     return (coded.coded_prices(spark, tables_dir).select(*cols)
@@ -35,7 +35,7 @@ def _stacked_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _save_prices(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Compute both branches once, save them with descriptors, return the saved table."""
-    _stacked_prices(spark, tables_dir).write.mode("overwrite").parquet(f"{path}/panel")
+    stacked_prices(spark, tables_dir).write.mode("overwrite").parquet(f"{path}/panel")
     return spark.read.parquet(f"{path}/panel")
 
 
@@ -158,7 +158,7 @@ def publisher_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     repeat deliveries included).  Months priced
     by one publisher only keep their row with the other side null.
     """
-    panel = _stacked_prices(spark, tables_dir).select(*PRICE_COLUMNS)
+    panel = stacked_prices(spark, tables_dir).select(*PRICE_COLUMNS)
     return compare_publishers(panel, read_table(spark, tables_dir, "item_names"))
 
 
@@ -169,7 +169,7 @@ def annual_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     each year carries the months present and the change of the annual mean.
     """
     keys = ["source", "source_full", "commodity_code", "commodity_name", "unit"]
-    panel = _stacked_prices(spark, tables_dir).select(*keys, "time_period", "value",
+    panel = stacked_prices(spark, tables_dir).select(*keys, "time_period", "value",
                                                       "value_2010index")
     return measures.annual_means(panel, keys).select(
         *keys, "year", "months", "mean_value", "mean_index", "annual_change")

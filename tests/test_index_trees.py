@@ -37,17 +37,23 @@ def test_deep_chain_and_cycle(spark):
         leaf_ancestors(spark.createDataFrame(cycle, EDGES))
 
 
-def test_rebuilt_over_priced_children(spark):
+def test_rebuilt_over_priced_children(spark, tmp_path):
     prices = [("WB", "RICE", "2020M01", 100.0), ("WB", "CORN", "2020M01", 200.0), ("WB", "CU", "2020M01", 95.0),
               ("WB", "FOOD", "2020M01", 170.0), ("WB", "CORN", "2020M02", 120.0), ("WB", "X", "2020M03", 50.0),
               ("WB", "ALL", "2020M03", 51.0), ("WB", "RICE", "2020M04", None)]
     out = rebuild_indices(spark.createDataFrame(TREES, EDGES), spark.createDataFrame(
-        prices, "source string, code string, time_period string, index double"))
+        prices, "source string, code string, time_period string, index double"), str(tmp_path / "values"))
     assert {tuple(r) for r in out.collect()} == {
         ("WB", "FOOD", "2020M01", 175.0, 1.0, 170.0), ("WB", "ALL", "2020M01", 155.0, 1.0, None),
         ("WB", "FOOD", "2020M02", 120.0, 0.75, None), ("WB", "ALL", "2020M02", 120.0, 0.75, None)}
 
 
+def test_nothing_to_rebuild_without_prices(spark, tmp_path):
+    prices = spark.createDataFrame([], "source string, code string, time_period string, index double")
+    for name, trees in (("trees", TREES), ("none", [])):
+        assert rebuild_indices(spark.createDataFrame(trees, EDGES), prices, str(tmp_path / name)).collect() == []
+
+
 def test_contributions_add_up_to_the_change(spark, tmp_path):
     levels = [("WB", "RICE", "2019M01", 100.0), ("WB", "RICE", "2020M01", 110.0), ("WB", "CORN", "2019M01", 200.0),
               ("WB", "CORN", "2020M01", 180.0), ("WB", "CU", "2020M01", 95.0), ("WB", "CU", "2018M01", 90.0),
