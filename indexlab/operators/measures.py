@@ -63,6 +63,14 @@ def _base_year(period: str, year: int) -> Column:
     return F.substring(F.col(period), 1, 4) == F.lit(str(year))
 
 
+def _change(value: Column, earlier: Column) -> Column:
+    """Percent change on an earlier ``(start, year, value)``, null if that lies too far back."""
+    gap_ok = F.when(F.col(_FREQ) == "A",
+                    F.col(_YEAR) - earlier["year"] <= MAX_GAP_YEARS).otherwise(
+        F.datediff(F.col(_START), earlier["start"]) <= MAX_GAP_DAYS)
+    return F.when(gap_ok, (F.try_divide(value, earlier["value"]) - 1) * 100)
+
+
 def base_year_mean(df: DataFrame, year: int, keys: Sequence[str] | None = None,
                    period: str = "time_period", value: str = "value") -> DataFrame:
     """Mean value of each series over one base year, as column ``base``.
@@ -144,12 +152,6 @@ def add_measures(df: DataFrame, base_years: Sequence[int] = (2010, 2016),
                .otherwise(F.lit(LAG_ROWS["M"])))
         specials = F.when(F.col(_VALID), F.least(F.col(_N), lag)).otherwise(F.lit(0))
 
-        def change(earlier) -> Column:
-            gap_ok = F.when(F.col(_FREQ) == "A",
-                            F.col(_YEAR) - earlier["year"] <= MAX_GAP_YEARS).otherwise(
-                F.datediff(F.col(_START), earlier["start"]) <= MAX_GAP_DAYS)
-            return F.when(gap_ok, (F.try_divide(v, earlier["value"]) - 1) * 100)
-
         def earlier_row(k: Column) -> Column:
             target = F.col("__cum") + k - lag
             return F.get(F.filter(F.col("__prev"),
@@ -159,10 +161,10 @@ def add_measures(df: DataFrame, base_years: Sequence[int] = (2010, 2016),
         # look each earlier row up once, then derive its change
         g = g.withColumn("__hits", F.transform(ks, earlier_row))
         special_parts = F.transform(F.col("__hits"), lambda h: F.struct(
-            change(h).alias("pct"), F.lit(1).cast("long").alias("copies")))
+            _change(v, h).alias("pct"), F.lit(1).cast("long").alias("copies")))
         rest = F.col(_N) - specials
         same = F.struct(F.col(_START).alias("start"), F.col(_YEAR).alias("year"), v.alias("value"))
-        rest_pct = F.when(F.col(_VALID), change(same))
+        rest_pct = F.when(F.col(_VALID), _change(v, same))
     else:
         special_parts = F.array().cast("array<struct<pct:double,copies:bigint>>")
         rest = F.col(_N)
@@ -188,6 +190,36 @@ def add_measures(df: DataFrame, base_years: Sequence[int] = (2010, 2016),
     return out.drop("__copy")
 
 
+def add_period_measures(df: DataFrame, base_years: Sequence[int] = (2010, 2016),
+                        keys: Sequence[str] | None = None, period: str = "time_period",
+                        value: str = "value") -> DataFrame:
+    """The measures of :func:`add_measures` for a panel with one row per series and period.
+
+    Without copies the calendar bounds a series, so one shuffle by series serves all
+    windows.  Use it after repeat deliveries have been reduced to one row.
+    """
+    keys = _keys(df, keys, period, value)
+    v = F.col(value)
+    rows = df.select(*keys, period, value).repartition(*keys).withColumns({
+        _FREQ: period_frequency(period), _START: period_start(period), _YEAR: period_year(period)})
+    rows = rows.withColumn(_VALID, F.col(_START).isNotNull())
+    ranked = (Window.partitionBy(*keys, _FREQ, _VALID)
+              .orderBy(F.col(_START).asc(), v.asc_nulls_last(), F.col(period).asc()))
+    this = F.struct(F.col(_START).alias("start"), F.col(_YEAR).alias("year"), v.alias("value"))
+    earlier = F.coalesce(*[F.when(F.col(_FREQ) == freq, F.lag(this, back).over(ranked))
+                           for freq, back in LAG_ROWS.items()])
+    rows = rows.withColumn("__earlier", F.when(F.col(_VALID), earlier))
+    series = Window.partitionBy(*keys)
+    bases = {}
+    for y in base_years:
+        in_year = _base_year(period, y)
+        complete = F.count(F.when(in_year, 1)).over(series) == F.count(F.when(in_year, v)).over(series)
+        bases[f"__base_{y}"] = F.when(complete, F.avg(F.when(in_year, v)).over(series))
+    return rows.withColumns(bases).select(
+        *keys, period, value, _change(v, F.col("__earlier")).alias("pct_change"),
+        *[(F.try_divide(v, F.col(f"__base_{y}")) * 100).alias(f"value_{y}index") for y in base_years])
+
+
 def yoy_change(df: DataFrame, keys: Sequence[str] | None = None,
                period: str = "time_period", value: str = "value") -> DataFrame:
     """Add ``pct_change`` to a panel of mixed frequencies."""

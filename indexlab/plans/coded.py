@@ -253,7 +253,7 @@ def coded_prices(spark: SparkSession, tables_dir: str,
     """
     obs = _obs(spark, tables_dir)
     panel = coded_panel(latest_periods(usable_series(obs)))
-    measured = measures.add_measures(panel, base_years, SERIES)
+    measured = measures.add_period_measures(panel, base_years, SERIES)
     meta = read_table(spark, tables_dir, "indicator_meta")
     commodity = pivot_attributes(meta, "COMMODITY", ["COMMODITY_SHORT_NAME",
                                                       "COMMODITY_DEFINITION"])

@@ -112,7 +112,7 @@ def workbook_prices(spark: SparkSession, tables_dir: str, base_years: tuple[int,
     metadata job to fill in.  ``cells_table`` names the table of workbook cells.
     """
     panel = workbook_panel(read_table(spark, tables_dir, cells_table), _names(spark, tables_dir))
-    measured = measures.add_measures(panel, base_years, WB_SERIES)
+    measured = measures.add_period_measures(panel, base_years, WB_SERIES)
     return measured.select(
         F.lit(WB_SOURCE).alias("source"), F.lit(WB_SOURCE_FULL).alias("source_full"),
         "commodity_code", "commodity_name", F.lit("").alias("commodity_definition"), "unit",

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from indexlab.operators.measures import (add_measures, base_year_mean, rebase_index,
+from indexlab.operators.measures import (add_measures, add_period_measures, base_year_mean, rebase_index,
                                          yoy_annual, yoy_change, yoy_monthly, yoy_quarterly)
 
 SCHEMA = "code string, time_period string, value double"
@@ -199,3 +199,21 @@ def test_one_hot_group_is_rebuilt_by_several_tasks(spark):
     assert sum(sizes) == len(rows)
     # twenty chunks of 100 copies, hashed over the shuffle partitions
     assert sum(1 for s in sizes if s) > 1 and max(sizes) < 2000
+
+
+def test_panels_without_copies_need_no_collapsing(spark):
+    labels = ([f"{y}M{m:02d}" for y in range(2009, 2013) for m in range(1, 13)] + ["2010M13", "20x0"]
+              + [f"{y}Q{q}" for y in (2010, 2011, 2013) for q in range(1, 5)] + ["2009", "2010", "2012", "2016"])
+    rows = [(code, p, None if (i + n) % 11 == 0 else float((i * 7 + n) % 23))
+            for n, code in enumerate(["a", "b", None]) for i, p in enumerate(labels) if (i * n) % 13 != 5]
+    rows += [("whole", f"{y}M{m:02d}", float(y - 2000 + m)) for y in (2010, 2011) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, SCHEMA)
+
+    def measured(out):
+        return {(r.code, r.time_period): tuple(x if x is None else round(x, 9) for x in r[2:]) for r in out.collect()}
+
+    got = add_period_measures(df)
+    assert got.columns == add_measures(df).columns and got.count() == len(rows)
+    assert measured(got) == measured(add_measures(df))
+    whole = measured(got)["whole", "2011M02"]  # 13 after 12, over a 2010 mean of 16.5
+    assert whole == (13.0, round(100 / 12, 9), round(1300 / 16.5, 9), None)
