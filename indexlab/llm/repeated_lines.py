@@ -21,11 +21,16 @@ GRAM_WORDS = 25
 _DOC = ["_id", "_hash"]
 
 
+def _wide_hash(value: Column | str) -> Column:
+    """Two hashes side by side: among hundreds of billions of lines, single ones meet by chance."""
+    return F.struct(F.xxhash64(value).alias("one"), F.xxhash64(F.lit(1), value).alias("two"))
+
+
 def line_rows(docs: DataFrame) -> DataFrame:
     """``(_id, _hash, line, line_hash, words, start, next)``: lines with words, how many
     words of the document stand before each, and the next such line."""
     lines = (docs.select("_id", "_hash", F.posexplode(F.split("_text", "\n", -1)).alias("line", "at"))
-             .select("_id", "_hash", "line", F.xxhash64("at").alias("line_hash"),
+             .select("_id", "_hash", "line", _wide_hash("at").alias("line_hash"),
                      F.regexp_count("at", F.lit(r"[^ \t-\r]+")).alias("words"))
              .where("words > 0").repartition(*_DOC).distinct())
     by_line = Window.partitionBy(*_DOC).orderBy("line")
@@ -45,22 +50,23 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     def ahead(words: int) -> Window:
         return Window.partitionBy(*_DOC).orderBy("start").rangeBetween(0, words - 1)
 
-    def run_hash(words: int) -> Column:
-        return F.when(F.sum("words").over(ahead(words)) >= words,
-                      F.xxhash64(F.collect_list("line_hash").over(ahead(words))))
+    def long_enough(words: int, hashed: Column) -> Column:
+        return F.when(F.sum("words").over(ahead(words)) >= words, hashed)
 
     def run(**fields: Column | str) -> Column:
         return F.struct(*[(F.col(x) if isinstance(x, str) else x).alias(name) for name, x in fields.items()])
 
     back = Window.partitionBy(*_DOC).orderBy("stop").rangeBetween(1 - RUN_WORDS, 0)
     lines = (line_rows(docs).withColumn("stop", F.col("start") + F.col("words"))
-             .select("*", run_hash(GRAM_WORDS).alias("gram"), run_hash(RUN_WORDS).alias("run"),
+             .select("*", long_enough(GRAM_WORDS, F.xxhash64(F.collect_list("line_hash.one").over(ahead(GRAM_WORDS))))
+                     .alias("gram"),
+                     long_enough(RUN_WORDS, _wide_hash(F.collect_list("line_hash").over(ahead(RUN_WORDS)))).alias("run"),
                      F.max("stop").over(ahead(RUN_WORDS)).alias("end"),
                      F.max(F.struct("line", "next")).over(ahead(RUN_WORDS)).alias("last"))
              .select("*", F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "line")))
                      .over(ahead(GRAM_WORDS)).alias("least"))
              .select("*", F.first(F.struct("line", "start", "least")).over(back).alias("top"),
-                     F.xxhash64(F.collect_list("line_hash").over(back)).alias("back_run")))
+                     _wide_hash(F.collect_list("line_hash").over(back)).alias("back_run")))
     # a run back holds the run ahead from its first line, and with it that line's
     # fingerprint; where the two are the same, one is enough
     longer = F.col("start") - F.col("top.start") >= RUN_WORDS
