@@ -56,3 +56,10 @@ def test_price_branch_reads_only_the_columns_it_uses(spark, data_root):
         cols = re.search(r"FileScan \w+ \[([^\]]*)\]", line).group(1)
         names = {c.split("#")[0] for c in cols.split(",")}
         assert not names & {"rownum", "UNIT_MULT", "TIME_FORMAT", "REF_AREA"}
+
+
+def test_one_shuffle_serves_all_measures_of_a_panel_without_copies(spark):
+    from indexlab.operators.measures import add_period_measures
+
+    panel = spark.createDataFrame([("a", "2010M01", 1.0)], "code string, time_period string, value double")
+    assert _plan(add_period_measures(panel)).count("Exchange") == 1
