@@ -20,7 +20,7 @@ from indexlab.operators.checks import check_yoy
 from indexlab.operators.relational import exclude_codes as drop_excluded_codes
 from indexlab.operators.relational import lookup_join
 from indexlab.operators.reshape import pivot_attributes
-from indexlab.session import fresh_folder
+from indexlab.session import case_sensitive, fresh_folder
 from indexlab.sources.extracts import collect_extracts, read_extracts, snapshot_or_load
 from indexlab.streaming.ingest import latest_rows
 from indexlab.tables import read_table, table_path
@@ -43,8 +43,13 @@ def coded_panel(obs: DataFrame) -> DataFrame:
 
 
 def normalize_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalised label of every distinct (FREQ, TIME_PERIOD)."""
-    pairs = _obs(spark, tables_dir).select("FREQ", "TIME_PERIOD").distinct()
+    """Normalised label of every distinct (FREQ, TIME_PERIOD).
+
+    TIME_PERIOD and time_period differ only in case, which Spark by default refuses to
+    write.  So the result belongs to a session of its own that tells them apart; reading
+    a saved copy needs ``spark.sql.caseSensitive`` too.
+    """
+    pairs = _obs(case_sensitive(spark), tables_dir).select("FREQ", "TIME_PERIOD").distinct()
     # a select, not withColumn: names resolve case-insensitively, and the
     # label must sit beside TIME_PERIOD rather than replace it
     return pairs.select("FREQ", "TIME_PERIOD",

@@ -65,6 +65,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, where names that differ only in case are different columns."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return own
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"

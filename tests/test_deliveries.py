@@ -95,3 +95,15 @@ def test_a_month_that_reads_as_a_year_is_left_out(spark, tmp_path):
     rows = [("A", "USD", "M", "2010-M03", "999"), ("A", "USD", "M", "2010-3", "10"), ("A", "USD", "M", "2010-04", "30")]
     got = coded.coded_prices(spark, observations(spark, tmp_path, rows)).collect()
     assert {(r.source, r.time_period, r.value_2010index) for r in got} == {("IMF", "2010M03", 50.0), ("IMF", "2010M04", 150.0)}
+
+
+def test_period_labels_can_be_saved(spark, tables, tmp_path):
+    """Two of the columns differ only in case."""
+    import pyarrow.parquet as pq
+
+    from indexlab.plans.coded import normalize_period_job
+
+    normalize_period_job(spark, tables).write.parquet(str(tmp_path / "labels"))
+    saved = pq.read_table(tmp_path / "labels")
+    assert saved.column_names == ["FREQ", "TIME_PERIOD", "time_period"] and saved.num_rows > 0
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
