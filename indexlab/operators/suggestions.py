@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indexlab.session import shuffle_tasks
+
 #: Letters of a group, and how many of a text's rarest groups look for a near text.
 GROUP_LETTERS, RAREST = 3, 3
+#: Shares of the known texts; every unknown text meets each share in a task of its own.
+SHARES = 64
 
 
 def _letter_groups(text: str) -> Column:
@@ -29,7 +33,8 @@ def _bounds(unknown: DataFrame, known: DataFrame) -> DataFrame:
     rarest = (unknown.select("kind", "text", F.explode(_letter_groups("text")).alias("group"))
               .join(groups.groupBy("kind", "group").count(), ["kind", "group"])
               .withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= RAREST))
-    near = (rarest.join(groups, ["kind", "group"]).groupBy("kind", "text")
+    tasks, group = shuffle_tasks(known.sparkSession), ["kind", "group"]
+    near = (rarest.repartition(tasks, *group).join(groups.repartition(tasks, *group), group).groupBy("kind", "text")
             .agg(F.min(F.levenshtein("text", "other")).alias("near")))
     # without a common group: as many edits as the longer of the text and the shortest known one has letters
     shortest = known.groupBy("kind").agg(F.min(F.length("other")).alias("shortest"))
@@ -48,8 +53,12 @@ def nearest_known(texts: DataFrame, known: DataFrame) -> DataFrame:
     unknown = (texts.where("text is not null").select("kind", "text").distinct()
                .join(known.withColumnRenamed("other", "text"), ["kind", "text"], "left_anti"))
     lengths = F.sequence(F.greatest(F.length("text") - F.col("bound"), F.lit(0)), F.length("text") + F.col("bound"))
-    pairs = (_bounds(unknown, known).withColumn("_length", F.explode(lengths))
-             .join(known.withColumn("_length", F.length("other")), ["kind", "_length"])
+    # most texts have one of a few lengths, and few rows make very many pairs: deal them out by shares too
+    tasks, together = shuffle_tasks(known.sparkSession), ["kind", "_length", "_share"]
+    wanted = (_bounds(unknown, known).withColumn("_length", F.explode(lengths))
+              .withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    others = known.withColumns({"_length": F.length("other"), "_share": F.pmod(F.hash("other"), F.lit(SHARES))})
+    pairs = (wanted.repartition(tasks, *together).join(others.repartition(tasks, *together), together)
              .withColumn("edits", F.expr("levenshtein(text, other, bound)")).where("edits >= 0"))
     nearest = Window.partitionBy("kind", "text").orderBy("edits")
     suggested = (pairs.withColumn("_rank", F.rank().over(nearest)).where("_rank = 1")

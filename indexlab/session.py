@@ -65,6 +65,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Number of tasks for a shuffle whose rows are then sorted or counted in memory.
+
+    Adaptive execution joins partitions up to a compressed size, and repetitive rows
+    take many times that in memory.  With this number given to ``repartition``, it
+    leaves the partitions as the session set them.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def case_sensitive(spark: SparkSession) -> SparkSession:
     """A new session with the same settings, where names that differ only in case are different columns."""
     own = spark.newSession()

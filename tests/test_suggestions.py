@@ -30,3 +30,12 @@ def test_all_nearest_texts_are_found(spark):
     got = nearest_known(spark.createDataFrame([*texts, *texts, ("p", None)], schema),
                         spark.createDataFrame([*known, *known, ("i", None)], schema)).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_texts_of_one_length_are_compared_by_many_tasks(spark):
+    """Texts made up for the test, all equally long."""
+    known = spark.range(400).selectExpr("'p' AS kind", "lpad(id, 6, 'x') AS text")
+    plan = nearest_known(spark.createDataFrame([("p", "yyyyyy")], "kind string, text string"), known)
+    shuffles = plan._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(kind" in shuffles and "_share" in shuffles
+    assert plan.count() == 400
