@@ -23,8 +23,9 @@ Scale
 -----
 A series holds at most a few rows per period, but copies of a row (repeat
 deliveries) can be arbitrarily many, so nothing here puts all rows of a
-series in one task.  Identical rows are first collapsed into counts by a
-partial (map-side) aggregation.  The counted groups are shuffled once by
+series in one task.  Rows are first dealt out by series, period and the task
+that read them, and identical ones collapsed into counts there: a task may read
+far more rows than it could count in memory.  The counted groups are shuffled once by
 the series key; one sort serves both the base-year window and the ranking
 window.  Row ranks are intervals of the running count, so the row ``L``
 ranks back is found among the ``L`` preceding groups whatever the counts.
@@ -40,6 +41,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexlab.functions.periods import period_frequency, period_start, period_year
+from indexlab.session import shuffle_tasks
 
 #: Rows back to the same period a year earlier, by frequency.
 LAG_ROWS = {"A": 1, "Q": 4, "M": 12}
@@ -71,6 +73,19 @@ def _change(value: Column, earlier: Column) -> Column:
     return F.when(gap_ok, (F.try_divide(value, earlier["value"]) - 1) * 100)
 
 
+def _counted(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Rows of ``columns`` (series keys, period, ...) with their number, each series in one task.
+
+    Copies that one task read are collapsed; those of different tasks still have a row each.
+    """
+    tasks = shuffle_tasks(df.sparkSession)
+    labels = [c for c in columns if c in keys or df.schema[c].dataType.typeName() == "string"]
+    dealt = (df.select(*columns, F.spark_partition_id().alias("__read_by"))
+             .repartition(tasks, *labels, "__read_by"))
+    parts = dealt.groupBy(*columns, "__read_by").agg(F.count(F.lit(1)).alias(_N))
+    return parts.drop("__read_by").repartition(tasks, *keys)
+
+
 def base_year_mean(df: DataFrame, year: int, keys: Sequence[str] | None = None,
                    period: str = "time_period", value: str = "value") -> DataFrame:
     """Mean value of each series over one base year, as column ``base``.
@@ -119,8 +134,8 @@ def add_measures(df: DataFrame, base_years: Sequence[int] = (2010, 2016),
     """
     keys = _keys(df, keys, period, value)
     v = F.col(value)
-    g = (df.groupBy(*[F.col(k) for k in keys], F.col(period), v)
-         .agg(F.count(F.lit(1)).alias(_N)))
+    columns = [*keys, period, value]
+    g = _counted(df, keys, columns).groupBy(*columns).agg(F.sum(_N).alias(_N))
 
     # base-year means over the whole series (every frequency), as windows
     series = Window.partitionBy(*keys)
@@ -192,15 +207,19 @@ def add_measures(df: DataFrame, base_years: Sequence[int] = (2010, 2016),
 
 def add_period_measures(df: DataFrame, base_years: Sequence[int] = (2010, 2016),
                         keys: Sequence[str] | None = None, period: str = "time_period",
-                        value: str = "value") -> DataFrame:
+                        value: str = "value", together: bool = False) -> DataFrame:
     """The measures of :func:`add_measures` for a panel with one row per series and period.
 
     Without copies the calendar bounds a series, so one shuffle by series serves all
-    windows.  Use it after repeat deliveries have been reduced to one row.
+    windows; none is needed if ``df`` already has the rows of each series ``together``
+    in one partition.  Use it after repeat deliveries have been reduced to one row.
     """
     keys = _keys(df, keys, period, value)
     v = F.col(value)
-    rows = df.select(*keys, period, value).repartition(*keys).withColumns({
+    rows = df.select(*keys, period, value)
+    if not together:
+        rows = rows.repartition(shuffle_tasks(df.sparkSession), *keys)
+    rows = rows.withColumns({
         _FREQ: period_frequency(period), _START: period_start(period), _YEAR: period_year(period)})
     rows = rows.withColumn(_VALID, F.col(_START).isNotNull())
     ranked = (Window.partitionBy(*keys, _FREQ, _VALID)

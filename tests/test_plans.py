@@ -63,3 +63,13 @@ def test_one_shuffle_serves_all_measures_of_a_panel_without_copies(spark):
 
     panel = spark.createDataFrame([("a", "2010M01", 1.0)], "code string, time_period string, value double")
     assert _plan(add_period_measures(panel)).count("Exchange") == 1
+
+
+def _reading_stage(df) -> str:
+    """The part of a plan below its lowest shuffle."""
+    return _plan(df).rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("job", [coded.yoy_change], ids=["yoy_change"])
+def test_observations_are_dealt_out_before_they_are_counted(spark, data_root, job):
+    assert "Aggregate" not in _reading_stage(job(spark, os.path.join(data_root, "sf0.001")))
