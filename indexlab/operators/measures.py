@@ -280,8 +280,8 @@ def series_coverage(df: DataFrame, keys: Sequence[str] | None = None,
     keys = _keys(df, keys, period, value)
     start = period_start(period)
     freq = period_frequency(period)
-    g = df.withColumns({_FREQ: freq, _START: start}).groupBy(*keys, _FREQ).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(_START).alias("periods"),
+    g = _counted(df, keys, [*keys, period]).withColumns({_FREQ: freq, _START: start}).groupBy(*keys, _FREQ).agg(
+        F.sum(_N).alias("rows"), F.count_distinct(_START).alias("periods"),
         F.min(_START).alias("first_start"), F.max(_START).alias("last_start"))
     months = (F.year("last_start") - F.year("first_start")) * 12 + (
         F.month("last_start") - F.month("first_start"))

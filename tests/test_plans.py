@@ -70,6 +70,6 @@ def _reading_stage(df) -> str:
     return _plan(df).rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("job", [coded.yoy_change], ids=["yoy_change"])
+@pytest.mark.parametrize("job", [coded.yoy_change, coded.series_coverage], ids=["yoy_change", "series_coverage"])
 def test_observations_are_dealt_out_before_they_are_counted(spark, data_root, job):
     assert "Aggregate" not in _reading_stage(job(spark, os.path.join(data_root, "sf0.001")))
