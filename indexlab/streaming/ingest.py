@@ -18,15 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from indexlab.session import fresh_folder
+from indexlab.session import fresh_folder, shuffle_tasks
 from indexlab.tables import OBSERVATIONS, table_path
 
 SERIES_PERIOD_KEYS = ("dataset_id", "COMMODITY", "UNIT_MEASURE", "FREQ", "TIME_PERIOD")
 LATEST_COLUMNS = (*SERIES_PERIOD_KEYS, "OBS_VALUE", "extracted_at")
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str] = SERIES_PERIOD_KEYS) -> DataFrame:
-    """The latest delivered row per key (greatest time, then greatest value, null lowest)."""
+def latest_rows(df: DataFrame, keys: Sequence[str] = SERIES_PERIOD_KEYS,
+                together: Sequence[str] | None = None) -> DataFrame:
+    """The latest delivered row per key (greatest time, then greatest value, null lowest).
+
+    Few rows share a key, so they are dealt out before they are sorted: a task may read
+    far more than it could sort in memory.  Rows that agree in ``together``, some of the
+    keys, end up in one partition; by default those that agree in all keys.
+    """
+    df = (df.select(*keys, "OBS_VALUE", "extracted_at")
+          .repartition(shuffle_tasks(df.sparkSession), *(together or keys)))
     best = F.max(F.struct("extracted_at", "OBS_VALUE")).alias("__best")
     return df.groupBy(*keys).agg(best).select(
         *keys, F.col("__best.OBS_VALUE").alias("OBS_VALUE"),

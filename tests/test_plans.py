@@ -73,3 +73,10 @@ def _reading_stage(df) -> str:
 @pytest.mark.parametrize("job", [coded.yoy_change, coded.series_coverage], ids=["yoy_change", "series_coverage"])
 def test_observations_are_dealt_out_before_they_are_counted(spark, data_root, job):
     assert "Aggregate" not in _reading_stage(job(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_observations_are_dealt_out_before_the_latest_is_found(spark, data_root):
+    from indexlab.streaming.ingest import latest_rows
+
+    obs = coded._obs(spark, os.path.join(data_root, "sf0.001"))
+    assert "Aggregate" not in _reading_stage(latest_rows(obs))
