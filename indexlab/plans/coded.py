@@ -235,13 +235,13 @@ def usable_series(obs: DataFrame) -> DataFrame:
 
 
 def latest_periods(obs: DataFrame) -> DataFrame:
-    """The latest delivered row of every series and period.
+    """The latest delivered row of every series and period, all of a series in one partition.
 
     Months written with one digit and with two are the same period.
     """
     month = F.regexp_replace("TIME_PERIOD", "^([0-9]{4})-([0-9])$", "$1-0$2")
     return latest_rows(obs.withColumn("TIME_PERIOD", F.when(F.col("FREQ") == "M", month)
-                                      .otherwise(F.col("TIME_PERIOD"))))
+                                      .otherwise(F.col("TIME_PERIOD"))), together=selection.SERIES_KEYS)
 
 
 def coded_prices(spark: SparkSession, tables_dir: str,
@@ -258,7 +258,7 @@ def coded_prices(spark: SparkSession, tables_dir: str,
     """
     obs = _obs(spark, tables_dir)
     panel = coded_panel(latest_periods(usable_series(obs)))
-    measured = measures.add_period_measures(panel, base_years, SERIES)
+    measured = measures.add_period_measures(panel, base_years, SERIES, together=True)
     meta = read_table(spark, tables_dir, "indicator_meta")
     commodity = pivot_attributes(meta, "COMMODITY", ["COMMODITY_SHORT_NAME",
                                                       "COMMODITY_DEFINITION"])

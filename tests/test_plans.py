@@ -80,3 +80,11 @@ def test_observations_are_dealt_out_before_the_latest_is_found(spark, data_root)
 
     obs = coded._obs(spark, os.path.join(data_root, "sf0.001"))
     assert "Aggregate" not in _reading_stage(latest_rows(obs))
+
+
+def test_one_shuffle_serves_the_latest_delivery_and_its_measures(spark, data_root):
+    from indexlab.operators.measures import add_period_measures
+
+    obs = coded._obs(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(add_period_measures(coded.coded_panel(coded.latest_periods(obs)), keys=coded.SERIES, together=True))
+    assert plan.count("Exchange") == 1
