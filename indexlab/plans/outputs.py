@@ -33,9 +33,9 @@ def stacked_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(workbook.workbook_prices(spark, tables_dir).select(*cols)))
 
 
-def _save_prices(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Compute both branches once, save them with descriptors, return the saved table."""
-    stacked_prices(spark, tables_dir).write.mode("overwrite").parquet(f"{path}/panel")
+def _save_prices(spark: SparkSession, tables_dir: str, path: str, columns: list[str]) -> DataFrame:
+    """Compute both branches once, save the named columns, return the saved table."""
+    stacked_prices(spark, tables_dir).select(*columns).write.mode("overwrite").parquet(f"{path}/panel")
     return spark.read.parquet(f"{path}/panel")
 
 
@@ -46,12 +46,12 @@ def combined_prices(spark: SparkSession, tables_dir: str, write_to: str | None =
     in one unit; with it every row leads to its series in the metadata table.
 
     The branches run once: their result is saved as parquet and the prices
-    table, and its CSV copy for the dashboard (nulls empty), are read from
+    table, and its CSV copy for the dashboard (nulls empty, gzip), are read from
     the saved files.
     """
     path = write_to or fresh_folder(spark, "commodity-prices")
-    prices = _save_prices(spark, tables_dir, path).select(*PRICE_COLUMNS)
-    write_csv_table(prices, f"{path}/csv", null_token="")
+    prices = _save_prices(spark, tables_dir, path, PRICE_COLUMNS)
+    write_csv_table(prices, f"{path}/csv", null_token="", compression="gzip")
     return prices
 
 
@@ -74,7 +74,7 @@ def refresh_publisher(spark: SparkSession, tables_dir: str, path: str, cells_tab
 def refresh_publisher_prices(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Publish both publishers' prices, take in the delivered workbooks, return the published table."""
     path = path or fresh_folder(spark, "published-prices")
-    saved = _save_prices(spark, tables_dir, fresh_folder(spark, "all-prices")).select(*PART_COLUMNS)
+    saved = _save_prices(spark, tables_dir, fresh_folder(spark, "all-prices"), PART_COLUMNS)
     publish_parts(saved, path, "source", PART_ORDER)
     refresh_publisher(spark, tables_dir, path, "workbook_deliveries")
     return spark.read.schema(saved.schema).parquet(path).select(*PART_COLUMNS)
@@ -198,7 +198,7 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str, folder: str |
     comp = hierarchy.index_composition(composition.edges(spark, tables_dir),
                                        read_table(spark, tables_dir, "item_names"))
     publish_table(comp, f"{folder}/index_composition", composition.COMPOSITION_DISPLAY, split)
-    panel = _save_prices(spark, tables_dir, f"{folder}/staging")
+    panel = _save_prices(spark, tables_dir, f"{folder}/staging", DESCRIPTOR_COLUMNS + PRICE_COLUMNS[4:])
     publish_table(panel.select(*PRICE_COLUMNS), f"{folder}/commodity_prices", PRICES_DISPLAY, split)
     metadata = metadata_from_panel(spark, panel, read_table(spark, tables_dir, "wb_definitions"))
     publish_table(metadata, f"{folder}/commodity_metadata", METADATA_DISPLAY, split)

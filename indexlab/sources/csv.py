@@ -84,26 +84,28 @@ def _with_header(header: str):
 
 
 def write_csv_table(df: DataFrame, path: str, null_token: str = NULL_TOKEN,
-                    mode: str = "overwrite", sep: str = ",") -> None:
+                    mode: str = "overwrite", sep: str = ",", compression: str = "none") -> None:
     """Write a CSV folder with a header, all text quoted, nulls as a bare ``null_token``.
 
     Final dashboard outputs use an empty ``null_token``; raw snapshots use
     ``NA``.  Lines are formatted by Spark expressions (Spark's CSV writer
     would quote the null token along with the text); each output file gets
     the header line first, added as it streams through Arrow.  A table without
-    rows gets one file that holds the header.
+    rows gets one file that holds the header.  ``compression`` may be ``gzip``, which
+    Spark and the usual CSV readers unpack by themselves.
     """
     header = sep.join('"' + c.replace('"', '""') + '"' for c in df.columns)
-    write_lines(csv_lines(df, null_token, sep), header, path, mode)
+    write_lines(csv_lines(df, null_token, sep), header, path, mode, compression)
 
 
-def write_lines(lines: DataFrame, header: str, path: str, mode: str = "overwrite") -> None:
+def write_lines(lines: DataFrame, header: str, path: str, mode: str = "overwrite",
+                compression: str = "none") -> None:
     """Write a folder of text files from one column of lines, each file with the header line first."""
-    lines.mapInArrow(_with_header(header), "value string").write.mode(mode).option("compression", "none").text(path)
+    lines.mapInArrow(_with_header(header), "value string").write.mode(mode).option("compression", compression).text(path)
     written = lines.sparkSession.read.text(path)
     if written.isEmpty():  # no task had a row to put the header before
         only = lines.sparkSession.range(1).select(F.lit(header).alias("value"))
-        only.write.mode("append").option("compression", "none").text(path)
+        only.write.mode("append").option("compression", compression).text(path)
 
 
 def read_checked_csv(spark: SparkSession, path: str, schema: T.StructType,

@@ -107,3 +107,13 @@ def test_period_labels_can_be_saved(spark, tables, tmp_path):
     saved = pq.read_table(tmp_path / "labels")
     assert saved.column_names == ["FREQ", "TIME_PERIOD", "time_period"] and saved.num_rows > 0
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_csv_copy_of_the_prices_is_compressed_and_whole(spark, data_root, tmp_path):
+    from indexlab.plans.outputs import combined_prices
+
+    prices = combined_prices(spark, f"{data_root}/sf0.001", str(tmp_path))
+    parts = list((tmp_path / "csv").glob("part-*"))
+    assert parts and all(p.suffix == ".gz" for p in parts)
+    assert spark.read.option("header", True).csv(str(tmp_path / "csv")).count() == prices.count()
+    assert spark.read.parquet(str(tmp_path / "panel")).columns == prices.columns
