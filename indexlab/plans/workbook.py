@@ -10,6 +10,7 @@ from indexlab.operators import checks, measures, sheets
 from indexlab.operators.metadata import WB_SOURCE, WB_SOURCE_FULL
 from indexlab.operators.suggestions import nearest_known
 from indexlab.plans import coded
+from indexlab.session import shuffle_tasks
 from indexlab.tables import read_table
 
 BASE_YEARS = (2010, 2016)
@@ -88,12 +89,12 @@ def latest_delivery(panel: DataFrame) -> DataFrame:
     Workbooks are monthly deliveries whose histories overlap and whose
     recent months are revised; the file of the latest month wins, whatever it is
     called (of several in a month, the greatest name); should one file carry the
-    series twice, its greatest value wins, so the choice never depends on row order.  A
-    partial aggregation, so a hot series costs one row per task before the
-    shuffle.
+    series twice, its greatest value wins, so the choice never depends on row order.
+    All rows of a series end up in one partition, as many as its months times the
+    workbooks that hold it.
     """
-    keys = ["header", "commodity_name", "commodity_code", "unit", "time_period"]
-    return panel.groupBy(*keys).agg(F.max_by("value", F.struct(sheets.delivery_month("file"), "file", "value")).alias("value"))
+    dealt = panel.repartition(shuffle_tasks(panel.sparkSession), *WB_SERIES)
+    return dealt.groupBy(*WB_SERIES, "time_period").agg(F.max_by("value", F.struct(sheets.delivery_month("file"), "file", "value")).alias("value"))
 
 
 def workbook_panel(cells: DataFrame, names: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def workbook_prices(spark: SparkSession, tables_dir: str, base_years: tuple[int,
     metadata job to fill in.  ``cells_table`` names the table of workbook cells.
     """
     panel = workbook_panel(read_table(spark, tables_dir, cells_table), _names(spark, tables_dir))
-    measured = measures.add_period_measures(panel, base_years, WB_SERIES)
+    measured = measures.add_period_measures(panel, base_years, WB_SERIES, together=True)
     return measured.select(
         F.lit(WB_SOURCE).alias("source"), F.lit(WB_SOURCE_FULL).alias("source_full"),
         "commodity_code", "commodity_name", F.lit("").alias("commodity_definition"), "unit",

@@ -88,3 +88,12 @@ def test_one_shuffle_serves_the_latest_delivery_and_its_measures(spark, data_roo
     obs = coded._obs(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(add_period_measures(coded.coded_panel(coded.latest_periods(obs)), keys=coded.SERIES, together=True))
     assert plan.count("Exchange") == 1
+
+
+def test_one_shuffle_serves_the_latest_workbook_and_its_measures(spark):
+    from indexlab.operators.measures import add_period_measures
+
+    panel = spark.createDataFrame([], "file string, header string, commodity_name string, commodity_code string, "
+                                      "unit string, time_period string, value double")
+    plan = _plan(add_period_measures(workbook.latest_delivery(panel), keys=workbook.WB_SERIES, together=True))
+    assert plan.count("Exchange") == 1
