@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from indexlab.functions.periods import MONTH_PATTERN, period_year
 from indexlab.functions.values import DECIMAL_PATTERN, clean_unit, clean_value
+from indexlab.session import shuffle_tasks
 
 PRICE_SHEET = "Monthly Prices"
 INDEX_SHEET = "Monthly Indices"
@@ -106,7 +107,9 @@ def promote_header_row(cells: DataFrame, headers: DataFrame, data_row: int,
     grid = periods.join(headers, ["file", "__bucket"]).drop("__bucket")
     body = cells.where((F.col("row") >= data_row) & (F.col("col") >= 2)).select(
         "file", "row", "col", "text")
-    return grid.join(body, ["file", "row", "col"], "left")
+    # few periods and headers make very many rows, so both sides are dealt out anew
+    tasks, cell = shuffle_tasks(cells.sparkSession), ["file", "row", "col"]
+    return grid.repartition(tasks, *cell).join(body.repartition(tasks, *cell), cell, "left")
 
 
 def header_lookup(names: DataFrame) -> DataFrame:
