@@ -7,10 +7,10 @@ has one row, with its parent and its weight there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexlab.session import checkpoint_dir
+from indexlab.session import checkpoint_dir, shuffle_tasks
 
 _WEIGHT = "weight_within_parent_index"
 
@@ -137,25 +137,28 @@ def rebuild_indices(edges: DataFrame, published: DataFrame, folder: str) -> Data
 def change_drivers(edges: DataFrame, levels: DataFrame, folder: str) -> DataFrame:
     """``(source, index_code, time_period, component_code, share, contribution)``.
 
-    ``levels`` has one ``index`` per source, code and month ``YYYYMmm``; it is read twice, so
-    pass a saved table.  An index is a node
+    ``levels`` has one ``index`` per source, code and month ``YYYYMmm``.  An index is a node
     with children, its components the nodes below it without any.  A month uses the
     components with a share and a level both then and a year earlier.  Their
     contributions, in percentage points, add up to the change of the index that they
-    form; they are null if that index was 0.  What is used is written to ``folder``, then summed and
-    joined, so that an index with very many components spreads over tasks.
+    form; they are null if that index was 0.  One shuffle by component finds the level a
+    year earlier and the indices above, what is used
+    is written to ``folder``, and a second one by index and month adds it up, so that even
+    an index with very many components spreads over tasks.
     """
-    known = levels.where("index is not null")
-    earlier = known.select("source", "code", F.col("index").alias("before"), F.concat(
-        (F.substring("time_period", 1, 4).cast("int") + 1).cast("string"), F.substring("time_period", 5, 3)).alias("time_period"))
-    changes = known.join(earlier, ["source", "code", "time_period"]).withColumnRenamed("code", "leaf")
+    tasks = shuffle_tasks(edges.sparkSession)
+    month = F.substring("time_period", 1, 4).cast("int") * 12 + F.substring("time_period", 6, 2).cast("int")
+    year_earlier = Window.partitionBy("source", "leaf").orderBy("_month").rangeBetween(-12, -12)
+    changes = (levels.where("index is not null").withColumnRenamed("code", "leaf").repartition(tasks, "source", "leaf")
+               .withColumn("_month", month).withColumn("before", F.first("index").over(year_earlier))
+               .where("before is not null"))
     shares = (leaf_ancestors(edges).where("distance > 0 and share is not null")
               .join(_nodes(edges).select("source", "node"), ["source", "node"], "left_semi"))
+    key = ["source", "index_code", "time_period"]
     shares.join(changes, ["source", "leaf"]).select(
         "source", F.col("node").alias("index_code"), "time_period", F.col("leaf").alias("component_code"), "share",
         "index", "before").write.parquet(folder)
-    used = edges.sparkSession.read.parquet(folder)
-    key = ["source", "index_code", "time_period"]
-    bases = used.groupBy(*key).agg(F.sum(F.col("share") * F.col("before")).alias("base"))
+    used = edges.sparkSession.read.parquet(folder).repartition(tasks, *key)
+    base = F.sum(F.col("share") * F.col("before")).over(Window.partitionBy(*key))
     gain = 100 * F.col("share") * (F.col("index") - F.col("before"))
-    return used.join(bases, key).select(*key, "component_code", "share", F.try_divide(gain, "base").alias("contribution"))
+    return used.select(*key, "component_code", "share", F.try_divide(gain, base).alias("contribution"))

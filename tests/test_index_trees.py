@@ -91,3 +91,11 @@ def test_every_observation_is_usable_or_rejected(spark, tables, tmp_path):
     both = usable.select("dataset_id", "rownum").unionAll(rejected.select("dataset_id", "rownum").distinct())
     assert both.exceptAll(obs.select("dataset_id", "rownum")).isEmpty()
     assert both.count() == obs.count()
+
+
+def test_one_shuffle_adds_up_what_drives_an_index(spark, tmp_path):
+    levels = [("WB", "RICE", "2019M01", 100.0), ("WB", "RICE", "2020M01", 110.0)]
+    out = change_drivers(spark.createDataFrame(TREES, EDGES), spark.createDataFrame(
+        levels, "source string, code string, time_period string, index double"), str(tmp_path / "used"))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
